@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_values, newest_day_conflicts, running_count
 from strata.operators.reconcile import reconcile, side_summary
-from strata.sources.lake import Lake, _fs
+from strata.sources.lake import Lake, file_system
 from strata.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -160,7 +160,7 @@ def approx_market_key_count(spark: SparkSession, root: str, relative_sd: float =
 
 
 def _bytes_under(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 

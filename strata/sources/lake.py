@@ -29,7 +29,8 @@ from strata.session import warehouse_dir
 _VERSION_PREFIX = "version-"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -52,7 +53,7 @@ class Lake:
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of ``name``, oldest first."""
-        fs, base = _fs(self.spark, self.table_dir(name))
+        fs, base = file_system(self.spark, self.table_dir(name))
         if not fs.exists(base):
             return []
         found = []
@@ -78,7 +79,7 @@ class Lake:
         return self.spark.read.parquet(path)
 
     def read_log(self, name: str) -> DataFrame | None:
-        fs, p = _fs(self.spark, self.log_dir(name))
+        fs, p = file_system(self.spark, self.log_dir(name))
         if not fs.exists(p):
             return None
         return self.spark.read.parquet(self.log_dir(name))
