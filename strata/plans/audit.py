@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from strata.functions.dates import date_key, instant_literal, time_key, utc_instant
 from strata.operators.upsert import CHANGE
 from strata.sources.lake import Lake
+from strata.sources.tables import read_table
 
 AUDIT_TABLE = "load_audit"
 ERROR_TEXT_LIMIT = 500
@@ -111,3 +112,29 @@ def audited_load(
     seq = _append_audit(spark, lake, layer, table_name, now, updated, inserted, None)
     row = audit_log(lake).where(F.col("LoadSeq") == seq).select(*AUDIT_COLUMNS)
     return LoadOutcome(path, updated, inserted, row)
+
+
+def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """One row of surrogate-key health: count, NULLs, distinct, range, repeated keys and gaps.
+
+    Rows are first counted per key (a NULL key is one group), which combines
+    map-side, then summarised in one aggregation.
+    """
+    per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.lit(table_name).alias("TableName"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("Rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("NullKeys"),
+        F.count("_k").alias("DistinctKeys"),
+        F.min("_k").cast("bigint").alias("MinKey"),
+        F.max("_k").cast("bigint").alias("MaxKey"),
+        F.count_if(F.col("_k").isNotNull() & (F.col("_n") >= 2)).alias("Repeated"),
+        F.coalesce(F.max("_k") - F.min("_k") + 1 - F.count("_k"), F.lit(0)).cast("bigint").alias("Gaps"),
+    )
+
+
+def surrogate_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate-key health of the gold rate and statistics tables after loads."""
+    rates = key_audit(read_table(spark, root, "rate_gold", ["ExchangeRateKey"]), "rate_gold", "ExchangeRateKey")
+    stats = key_audit(read_table(spark, root, "stats_gold", ["InstrumentStatisticsKey"]), "stats_gold", "InstrumentStatisticsKey")
+    return rates.unionByName(stats)
