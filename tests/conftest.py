@@ -1,20 +1,14 @@
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 import time
 
 import pytest
 
+from rowcompare import TABLES, assert_same_rows, duck_rows, normalize_rows
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = [
-    "instruments", "borrowers", "lenders", "market_data", "rate_events", "rate_snapshot", "rate_gold",
-    "stats_gold", "stats_silver", "recommendations", "positions", "run_log",
-]
-
 
 def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -48,56 +42,4 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="strata-case-")
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v) if abs(v) < 2**53 else v
-    return v
-
-
-def normalize_rows(rows):
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
-
-
-def duck_rows(sql: str, scale_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scale_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same_rows(df, sql: str, scale_dir: str):
-    cols, expected = duck_rows(sql, scale_dir)
-    got = df.collect()
-    assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
-    a, b = normalize_rows(got), normalize_rows(expected)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+__all__ = ["TABLES", "assert_same_rows", "duck_rows", "normalize_rows", "data_dir"]
