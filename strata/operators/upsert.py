@@ -40,6 +40,18 @@ def _all_present(cols: list[str]) -> Column:
 # ---- exchange rates ------------------------------------------------------
 
 
+def _newest_complete_rates(source: DataFrame) -> DataFrame:
+    """Newest version per currency and issue time among rows with key and version present."""
+    complete = _all_present([*RATE_KEY, RATE_VERSION])
+    best = (
+        source.where(complete)
+        .groupBy(*RATE_KEY)
+        .agg(F.max(F.struct(RATE_VERSION, "Id", "ExchangeRate", "IssueDateKey")).alias("_b"))
+        .select(*RATE_KEY, *[F.col(f"_b.{c}").alias(c) for c in (RATE_VERSION, "Id", "ExchangeRate", "IssueDateKey")])
+    )
+    return best.select(*SILVER_RATE_COLUMNS)
+
+
 def reduce_rate_source(source: DataFrame) -> DataFrame:
     """One row per currency and issue time among rows with key and version present.
 
@@ -48,13 +60,7 @@ def reduce_rate_source(source: DataFrame) -> DataFrame:
     stay.
     """
     complete = _all_present([*RATE_KEY, RATE_VERSION])
-    best = (
-        source.where(complete)
-        .groupBy(*RATE_KEY)
-        .agg(F.max(F.struct(RATE_VERSION, "Id", "ExchangeRate", "IssueDateKey")).alias("_b"))
-        .select(*RATE_KEY, *[F.col(f"_b.{c}").alias(c) for c in (RATE_VERSION, "Id", "ExchangeRate", "IssueDateKey")])
-    )
-    return best.select(*SILVER_RATE_COLUMNS).unionByName(source.where(~complete).select(*SILVER_RATE_COLUMNS))
+    return _newest_complete_rates(source).unionByName(source.where(~complete).select(*SILVER_RATE_COLUMNS))
 
 
 def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert") -> tuple[DataFrame, DataFrame]:
@@ -66,16 +72,22 @@ def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stal
     ``DWHUpdated``; a rate-only difference changes nothing.  Unmatched source
     rows are inserted; with ``on_stale='ignore'`` those whose key already
     exists in the target are dropped instead.
+
+    Plan: the reduced source is one aggregation that feeds both joins
+    unchanged, so its shuffle is planned once and reused; the target is joined
+    row by row for the updates and, column-pruned and pre-aggregated per key,
+    for the insert decision.
     """
     if on_stale not in ("insert", "ignore"):
         raise ValueError("on_stale must be 'insert' or 'ignore'")
-    src = reduce_rate_source(source)
     keyed = _all_present(RATE_KEY)
-    src_complete = src.where(keyed & F.col(RATE_VERSION).isNotNull())
+    best = _newest_complete_rates(source)
+    versionless = source.where(keyed & F.col(RATE_VERSION).isNull()).select(*SILVER_RATE_COLUMNS)
+    unkeyed_source = source.where(~keyed).select(*SILVER_RATE_COLUMNS)
     tgt_keyed = target.where(keyed)
     tgt_unkeyed = target.where(~keyed)
 
-    s = src_complete.select(*RATE_KEY, *[F.col(c).alias(f"_s_{c}") for c in SILVER_RATE_COLUMNS if c not in RATE_KEY])
+    s = best.select(*RATE_KEY, *[F.col(c).alias(f"_s_{c}") for c in SILVER_RATE_COLUMNS if c not in RATE_KEY])
     joined = tgt_keyed.join(s, RATE_KEY, "left")
     matched = F.coalesce(F.col(RATE_VERSION) <= F.col(f"_s_{RATE_VERSION}"), F.lit(False))
     changed = matched & (
@@ -91,10 +103,12 @@ def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stal
     ).unionByName(tgt_unkeyed.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
 
     summary = tgt_keyed.groupBy(*RATE_KEY).agg(F.min(RATE_VERSION).alias("_t_min"), F.count(F.lit(1)).alias("_t_n"))
-    src_keyed = src.where(keyed).join(summary, RATE_KEY, "left")
     is_match = F.coalesce(F.col("_t_min") <= F.col(RATE_VERSION), F.lit(False))
     keep = ~is_match if on_stale == "insert" else (~is_match & F.col("_t_n").isNull())
-    inserts = src_keyed.where(keep).select(*SILVER_RATE_COLUMNS).unionByName(src.where(~keyed).select(*SILVER_RATE_COLUMNS))
+    # Joined separately so the reduced source keeps its key partitioning (no second shuffle).
+    fresh = best.join(summary, RATE_KEY, "left").where(keep).select(*SILVER_RATE_COLUMNS)
+    fresh_versionless = versionless.join(summary, RATE_KEY, "left").where(keep).select(*SILVER_RATE_COLUMNS)
+    inserts = fresh.unionByName(fresh_versionless).unionByName(unkeyed_source)
     return existing.select(*GOLD_RATE_COLUMNS, CHANGE), inserts
 
 
@@ -156,6 +170,16 @@ def currency_key(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 
 
+def _newest_complete_statistics(source: DataFrame) -> DataFrame:
+    complete = _all_present(STATS_KEY7)
+    return (
+        source.where(complete)
+        .groupBy(*STATS_KEY7, currency_key(F.col("Currency")).alias("_ck"))
+        .agg(F.max(F.struct("Value", "Currency")).alias("_b"))
+        .select(*STATS_KEY7, F.col("_b.Currency").alias("Currency"), F.col("_b.Value").alias("Value"))
+    )
+
+
 def reduce_statistics_source(source: DataFrame) -> DataFrame:
     """One row per eight-column key among rows with all seven strict parts present.
 
@@ -163,13 +187,7 @@ def reduce_statistics_source(source: DataFrame) -> DataFrame:
     with a NULL strict part all stay.
     """
     complete = _all_present(STATS_KEY7)
-    best = (
-        source.where(complete)
-        .groupBy(*STATS_KEY7, currency_key(F.col("Currency")).alias("_ck"))
-        .agg(F.max(F.struct("Value", "Currency")).alias("_b"))
-        .select(*STATS_KEY7, F.col("_b.Currency").alias("Currency"), F.col("_b.Value").alias("Value"))
-    )
-    return best.unionByName(source.where(~complete).select(*SILVER_STATS_COLUMNS))
+    return _newest_complete_statistics(source).unionByName(source.where(~complete).select(*SILVER_STATS_COLUMNS))
 
 
 def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
@@ -177,19 +195,20 @@ def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -
 
     Every target row whose eight-column key equals a reduced source row's
     takes its ``Value`` and ``Currency`` and a new ``DWHUpdated``, changed or
-    not.
+    not.  One full outer join on the key yields both: target rows (matched or
+    not) and reduced source rows no target row matched, which are the inserts.
     """
-    src = reduce_statistics_source(source)
     complete = _all_present(STATS_KEY7)
-    src_complete = src.where(complete).withColumn("_ck", currency_key(F.col("Currency")))
+    best = _newest_complete_statistics(source).withColumn("_ck", currency_key(F.col("Currency")))
     tgt_keyed = target.where(complete).withColumn("_ck", currency_key(F.col("Currency")))
     tgt_unkeyed = target.where(~complete)
     join_key = [*STATS_KEY7, "_ck"]
 
-    s = src_complete.select(*join_key, F.col("Currency").alias("_s_Currency"), F.col("Value").alias("_s_Value"), F.lit(True).alias("_hit"))
-    joined = tgt_keyed.join(s, join_key, "left")
+    s = best.select(*join_key, F.col("Currency").alias("_s_Currency"), F.col("Value").alias("_s_Value"), F.lit(True).alias("_hit"))
+    t = tgt_keyed.withColumn("_in_target", F.lit(True))
+    joined = t.join(s, join_key, "full")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    existing = joined.select(
+    existing = joined.where(F.col("_in_target")).select(
         "InstrumentStatisticsKey",
         *STATS_KEY7,
         F.when(hit, F.col("_s_Currency")).otherwise(F.col("Currency")).alias("Currency"),
@@ -199,7 +218,11 @@ def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -
         F.when(hit, now).otherwise(F.col("DWHUpdated")).alias("DWHUpdated"),
         F.when(hit, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     ).unionByName(tgt_unkeyed.select(*GOLD_STATS_COLUMNS, F.lit("kept").alias(CHANGE)))
-    return existing.select(*GOLD_STATS_COLUMNS, CHANGE), statistics_inserts(target, source, reduced=src)
+    new_keys = joined.where(F.col("_in_target").isNull()).select(
+        *STATS_KEY7, F.col("_s_Currency").alias("Currency"), F.col("_s_Value").alias("Value")
+    )
+    inserts = new_keys.unionByName(source.where(~complete).select(*SILVER_STATS_COLUMNS))
+    return existing.select(*GOLD_STATS_COLUMNS, CHANGE), inserts
 
 
 def composite_statistics_upsert(target: DataFrame, source: DataFrame, now: Column) -> DataFrame:
