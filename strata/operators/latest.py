@@ -10,8 +10,9 @@ Plan: two aggregations and no joins or windows.  The first groups by key and
 ordering value and keeps, per measure, the count and maximum of the non-null
 values (map-side partial aggregation collapses repeated reports before the
 shuffle, so a hot instrument costs one row per date).  The second groups by
-key and keeps, per measure, the greatest ``struct(order, count, value)``
-among entries with a non-null value.  Both shuffles are keyed by the
+key and keeps, per measure, the extreme ordering value with the count and
+value found there (``max_by``/``min_by`` on primitive columns, so both
+levels are hash aggregations).  Both shuffles are keyed by the
 instrument and provider, so no single task receives a key's raw rows.
 """
 
@@ -49,32 +50,56 @@ def latest_values(
         *[F.count(c).alias(f"_n_{c}") for c in measures],
         *[F.max(c).alias(f"_v_{c}") for c in measures],
     )
-    pick = F.max if descending else F.min
-    per_key = per_day.groupBy(*keys).agg(
-        *[
-            pick(F.when(F.col(f"_n_{c}") > 0, F.struct(F.col(order).alias("o"), F.col(f"_n_{c}").alias("n"), F.col(f"_v_{c}").alias("v")))).alias(f"_b_{c}")
-            for c in measures
+    # After the first aggregation each key holds at most one row per ordering
+    # value, so max_by/min_by pick a unique row; the row with a NULL ordering
+    # value (at most one per key) is carried separately because *_by skip it.
+    extreme, pick_by = (F.max, F.max_by) if descending else (F.min, F.min_by)
+    aggs = []
+    for c in measures:
+        n, v, o = F.col(f"_n_{c}"), F.col(f"_v_{c}"), F.col(order)
+        dated = (n > 0) & o.isNotNull()
+        undated = (n > 0) & o.isNull()
+        aggs += [
+            extreme(F.when(dated, o)).alias(f"_o_{c}"),
+            pick_by(F.when(dated, n), F.when(dated, o)).alias(f"_dn_{c}"),
+            pick_by(F.when(dated, v), F.when(dated, o)).alias(f"_dv_{c}"),
+            F.max(F.when(undated, n)).alias(f"_un_{c}"),
+            F.max(F.when(undated, v)).alias(f"_uv_{c}"),
         ]
-    )
+    per_key = per_day.groupBy(*keys).agg(*aggs)
     present = _key_present(keys)
     cols = [F.col(k) for k in keys]
     for c in measures:
-        best = F.col(f"_b_{c}")
-        won = present & (best.getField("n") == 1) if ties == "null" else present & best.isNotNull()
-        cols.append(F.when(won, best.getField("v")).alias(c))
-        cols.append(F.when(won, best.getField("o")).alias(f"{c}{date_suffix}"))
+        has_dated = F.col(f"_o_{c}").isNotNull()
+        # Newest first: a dated report beats an undated one.  Oldest first: the undated one comes first.
+        use_dated = has_dated if descending else has_dated & F.col(f"_un_{c}").isNull()
+        n = F.when(use_dated, F.col(f"_dn_{c}")).otherwise(F.col(f"_un_{c}"))
+        v = F.when(use_dated, F.col(f"_dv_{c}")).otherwise(F.col(f"_uv_{c}"))
+        won = present & (n == 1) if ties == "null" else present & n.isNotNull()
+        cols.append(F.when(won, v).alias(c))
+        cols.append(F.when(won & use_dated, F.col(f"_o_{c}")).alias(f"{c}{date_suffix}"))
     return per_key.select(*cols)
 
 
 def running_count(df: DataFrame, keys: list[str], order: str, measure: str) -> DataFrame:
     """Per key, the number of non-null reports at or after each report's position, newest first.
 
-    The default RANGE frame of an ordered window gives rows sharing an ordering
-    value one count; NULL orders rank below every value and equal each other.
+    Rows sharing an ordering value share one count; NULL orders rank below
+    every value and equal each other.  Reports are first counted per key and
+    ordering value, the running sum is taken over those counts (a window per
+    key over at most one row per date, however many rows the key has), and
+    the sums are joined back to the rows on key and ordering value, so a hot
+    key is spread over its dates rather than sorted in one task.
     """
-    rows = df.where(F.col(measure).isNotNull() & _key_present(keys))
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(*keys, order, F.col(measure).alias("Value"), F.count(F.lit(1)).over(w).alias("RunningCount"))
+    rows = df.where(F.col(measure).isNotNull() & _key_present(keys)).select(*keys, order, F.col(measure).alias("Value"))
+    counts = rows.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_n"))
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(order).alias("_r_o"), F.sum("_n").over(newest_first).alias("RunningCount"))
+    cond = F.col(f"_r_{keys[0]}") == F.col(keys[0])
+    for k in keys[1:]:
+        cond = cond & (F.col(f"_r_{k}") == F.col(k))
+    cond = cond & F.col("_r_o").eqNullSafe(F.col(order))
+    return rows.join(running, cond).select(*keys, order, "Value", F.col("RunningCount").cast("bigint").alias("RunningCount"))
 
 
 def newest_day_conflicts(df: DataFrame, keys: list[str], order: str, measures: list[str], measure_col: str = "Measure") -> DataFrame:
