@@ -45,6 +45,7 @@ from strata.operators.upsert import (
     versioned_rate_upsert,
 )
 from strata.plans.audit import audited_load
+from strata.sources.events import read_event_hours
 from strata.sources.lake import Lake
 from strata.sources.tables import lake_table_name, read_table, snapshot_name
 
@@ -248,36 +249,43 @@ def infer_body_paths(bodies: DataFrame) -> DataFrame:
     text = body_text(F.col("Body"))
     level = bodies.where(is_json_object(text)).select(F.lit("").alias("prefix"), F.try_parse_json(text).alias("v")).where(F.col("v").isNotNull())
     leaves = None
-    for _ in range(64):
-        name = f"_strata_level_{id(level)}"
-        level.createOrReplaceTempView(name)
-        exploded = spark.sql(
-            f"SELECT concat(x.prefix, e.key) AS path, e.value AS v, schema_of_variant(e.value) AS t "
-            f"FROM {name} x, LATERAL variant_explode(x.v) e"
-        )
-        spark.catalog.dropTempView(name)
-        exploded = exploded.persist()
-        is_object = F.col("t").startswith("OBJECT")
-        leaf = exploded.where(~is_object & (F.col("t") != "VOID")).select(
-            "path",
-            F.when(F.col("t") == "STRING", "string")
-            .when(F.col("t") == "BOOLEAN", "boolean")
-            .when(F.col("t").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"), "number")
-            .when(F.col("t").startswith("ARRAY"), "array")
-            .otherwise(F.lower("t"))
-            .alias("json_type"),
+    cached = []
+    try:
+        for _ in range(64):
+            name = f"_strata_level_{id(level)}"
+            level.createOrReplaceTempView(name)
+            exploded = spark.sql(
+                f"SELECT concat(x.prefix, e.key) AS path, e.value AS v, schema_of_variant(e.value) AS t "
+                f"FROM {name} x, LATERAL variant_explode(x.v) e"
+            ).persist()
+            spark.catalog.dropTempView(name)
+            cached.append(exploded)
+            is_object = F.col("t").startswith("OBJECT")
+            leaf = exploded.where(~is_object & (F.col("t") != "VOID")).select(
+                "path",
+                F.when(F.col("t") == "STRING", "string")
+                .when(F.col("t") == "BOOLEAN", "boolean")
+                .when(F.col("t").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"), "number")
+                .when(F.col("t").startswith("ARRAY"), "array")
+                .otherwise(F.lower("t"))
+                .alias("json_type"),
+            )
+            leaves = leaf if leaves is None else leaves.unionByName(leaf)
+            level = exploded.where(is_object).select(F.concat(F.col("path"), F.lit(".")).alias("prefix"), "v")
+            if level.isEmpty():
+                break
+        else:
+            raise ValueError("JSON bodies nest deeper than 64 levels")
+        types = F.collect_set("json_type")
+        summary = leaves.groupBy(F.col("path").alias("Path")).agg(
+            F.when(F.size(types) == 1, F.element_at(types, 1)).otherwise(F.lit("mixed")).alias("JsonType"),
+            F.count(F.lit(1)).alias("Bodies"),
         )
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        level = exploded.where(is_object).select(F.concat(F.col("path"), F.lit(".")).alias("prefix"), "v")
-        if level.isEmpty():
-            break
-    else:
-        raise ValueError("JSON bodies nest deeper than 64 levels")
-    types = F.collect_set("json_type")
-    return leaves.groupBy(F.col("path").alias("Path")).agg(
-        F.when(F.size(types) == 1, F.element_at(types, 1)).otherwise(F.lit("mixed")).alias("JsonType"),
-        F.count(F.lit(1)).alias("Bodies"),
-    )
+        # One row per distinct leaf path: the size of the schema, not of the data.
+        return spark.createDataFrame(summary.collect(), summary.schema)
+    finally:
+        for frame in cached:
+            frame.unpersist()
 
 
 def event_body_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -518,6 +526,13 @@ def load_rate_snapshot(spark: SparkSession, root: str, env: str = "", lake_root:
 # ---- end to end ----------------------------------------------------------
 
 
+def hour_counts(events: DataFrame, start: dt.datetime, end: dt.datetime) -> dict[str, int]:
+    """Landed rows per hour folder from ``start`` to ``end`` (one small row per hour)."""
+    key = hour_folder_key(F.col("FilePath"))
+    rows = events_in_hours(events, start, end).groupBy(key.alias("_hour")).count().collect()
+    return {r["_hour"]: int(r["count"]) for r in rows}
+
+
 def save_checkpoint(spark: SparkSession, lake: Lake, bronze_table: str, moment) -> None:
     """Append the next ingest checkpoint: the date and hour of ``moment``."""
     at = utc_instant(moment)
@@ -581,12 +596,16 @@ def catch_up_event_hours(
     now=SAMPLE_CATCH_UP_NOW,
     lake_root: str | None = None,
     scope: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """Process pending hours one after another, saving the checkpoint after each.
 
     The log row of an hour is its checkpoint: a restarted run reads the log
     and resumes after the last hour it holds, so no hour is counted twice.
-    Returns the log rows of this run's pending hours.
+    With ``landing_root`` each hour's Avro folders are read on their own; from
+    the landed-message table, the remaining hours are counted in one scan
+    (their rows, one per hour, reach the driver) and then checkpointed in
+    order.  Returns the log rows of this run's pending hours.
     """
     lake = Lake(spark, lake_root)
     hours = pending_hour_list(checkpoint_date, checkpoint_hour, now)
@@ -596,13 +615,16 @@ def catch_up_event_hours(
     last = None
     if done is not None:
         last = done.where(F.col("Scope") == scope).agg(F.max("Step")).first()[0]
-    events = read_table(spark, root, EVENTS, ["FilePath"])
-    for step, hour in enumerate(hours, start=1):
-        if last is not None and step <= last:
-            continue
-        rows = events.where(hour_folder_key(F.col("FilePath")) == _hour_key(hour)).count()
-        entry = spark.createDataFrame([(scope, step, hour, rows)], schema)
-        lake.append(entry, CATCH_UP_LOG)
+    todo = [(step, hour) for step, hour in enumerate(hours, start=1) if last is None or step > last]
+    if todo:
+        counts = hour_counts(read_table(spark, root, EVENTS, ["FilePath"]), todo[0][1], todo[-1][1]) if landing_root is None else None
+        for step, hour in todo:
+            if counts is not None:
+                rows = counts.get(_hour_key(hour), 0)
+            else:
+                landed = read_event_hours(spark, landing_root, [hour])
+                rows = landed.count() if landed is not None else 0
+            lake.append(spark.createDataFrame([(scope, step, hour, rows)], schema), CATCH_UP_LOG)
     result = lake.read_log(CATCH_UP_LOG)
     if result is None:
         return spark.createDataFrame([], schema).drop("Scope")
