@@ -136,6 +136,14 @@ def hour_frame(spark: SparkSession, start: dt.datetime, hours: int) -> DataFrame
     )
 
 
+def hour_windows(hours: list[dt.datetime]) -> list[tuple[str, str, str, int, int]]:
+    """Pending hours grouped per day: (year, month, day, first hour, hour count)."""
+    windows: dict[tuple[str, str, str], list[int]] = {}
+    for h in hours:
+        windows.setdefault((f"{h.year:04d}", f"{h.month:02d}", f"{h.day:02d}"), []).append(h.hour)
+    return [(y, m, d, min(hs), len(hs)) for (y, m, d), hs in sorted(windows.items())]
+
+
 def events_in_hours(events: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Landed rows whose folder (any partition) is an hour from ``start`` to ``end``.
 

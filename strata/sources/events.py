@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from strata.functions.dates import utc_instant
 from strata.sources.lake import file_system
@@ -39,13 +40,32 @@ def existing_hour_folders(spark: SparkSession, root: str, hours: list[dt.datetim
     return sorted(found)
 
 
-def read_event_hours(spark: SparkSession, root: str, hours: list[dt.datetime]) -> DataFrame | None:
+# The message envelope every landed file carries; other envelope fields may come and go.
+ENVELOPE_SCHEMA = StructType([StructField("Body", BinaryType())])
+
+
+def read_event_hours(
+    spark: SparkSession, root: str, hours: list[dt.datetime], schema: StructType | None = ENVELOPE_SCHEMA
+) -> DataFrame | None:
     """One Avro scan over the existing pending folders, with each row's ``FilePath``.
 
+    The declared envelope ``schema`` makes every folder read alike even when
+    files differ in their other fields; ``schema=None`` takes the files' own.
     Returns None when no pending folder exists.
     """
     folders = existing_hour_folders(spark, root, hours)
     if not folders:
         return None
-    df = spark.read.format(AVRO_FORMAT).option("recursiveFileLookup", "true").load(folders)
+    reader = spark.read.format(AVRO_FORMAT).option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(folders)
     return df.select("*", F.col("_metadata.file_path").alias("FilePath"))
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Union by column name, keeping duplicates and filling columns a batch lacks with NULL."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -129,6 +129,10 @@ class Lake:
         self.register(name, path)
         return path
 
+    def create_empty(self, name: str, schema) -> str:
+        """Publish a typed empty version of ``name`` (a table that exists before its first load)."""
+        return self.publish(self.spark.createDataFrame([], schema), name)
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.log_dir(name))
 

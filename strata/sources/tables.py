@@ -20,12 +20,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one table; naming ``columns`` keeps the Parquet read schema narrow."""
-    df = spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None, env: str | None = None) -> DataFrame:
+    """Scan one table; naming ``columns`` keeps the Parquet read schema narrow.
+
+    ``env`` reads that environment's copy (``<env>_<name>``).
+    """
+    df = spark.read.parquet(table_path(root, lake_table_name(name, env)))
     return df.select(*columns) if columns else df
 
 
+def read_catalog_table(spark: SparkSession, name: str, env: str | None = None, style: str = "lake") -> DataFrame:
+    """A catalog table in an environment: ``style='lake'`` gives ``<env>_<name>``,
+    ``style='warehouse'`` gives ``<Env>WH.<name>``."""
+    if style not in ("lake", "warehouse"):
+        raise ValueError("style must be 'lake' or 'warehouse'")
+    return spark.table(lake_table_name(name, env) if style == "lake" else warehouse_table_name(name, env))
+
+
 def _check_env(env: str | None) -> str:
     env = (env or "").strip()
     if env and not _IDENTIFIER.match(env):

@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from strata.functions.dates import instant_literal
 from strata.operators.upsert import CHANGE, versioned_rate_upsert
 from strata.plans.rates import bronze_rows, conform, newest_versions
-from strata.sources.events import AVRO_FORMAT
+from strata.sources.events import AVRO_FORMAT, ENVELOPE_SCHEMA
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 from strata.streaming.common import checkpoint_location, file_stream, run_available, stream_id
@@ -31,8 +31,6 @@ LANDED_SCHEMA = StructType(
         StructField("Body", BinaryType()),
     ]
 )
-# An Avro landing file carries the message envelope; the path comes from the file itself.
-ENVELOPE_SCHEMA = StructType([StructField("Body", BinaryType())])
 
 BRONZE_STREAM = "bronze_exchangerateevents_stream"
 GOLD_STREAM = "gold_snpexchangerate_stream"

@@ -113,3 +113,23 @@ def test_ingest_with_no_pending_rows_leaves_bronze(spark, scratch_dir):
     lake_root = f"{scratch_dir}/lake"
     empty = rates.ingest_rate_events(spark, "/nonexistent", "2024-01-03", 0, "2024-01-02T00:00:00Z", lake_root=lake_root)
     assert empty.count() == 0 and empty.columns == rates.BRONZE_COLUMNS
+
+
+def test_avro_folders_with_different_envelopes_and_stream_equals_batch(spark, scratch_dir):
+    from strata.streaming.events import avro_events_stream, stream_to_bronze
+
+    root = f"{scratch_dir}/landing"
+    first = spark.createDataFrame([(body(Id="1", CurrencyCode="USD"),)], "Body binary")
+    second = spark.createDataFrame([(body(Id="2", CurrencyCode="EUR"), "extra")], "Body binary, Source string")
+    first.coalesce(1).write.format(AVRO_FORMAT).save(f"{root}/0/2024/01/01/01")
+    second.coalesce(1).write.format(AVRO_FORMAT).save(f"{root}/1/2024/01/01/02")
+    hours = [dt.datetime(2024, 1, 1, h, tzinfo=UTC) for h in (1, 2)]
+    batch = rates.bronze_rows(read_event_hours(spark, root, hours))
+    streamed = stream_to_bronze(spark, avro_events_stream(spark, root), f"{scratch_dir}/bronze", f"{scratch_dir}/ck")
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert sorted(r.Id for r in batch.collect()) == ["1", "2"]
+
+
+def test_hour_windows_group_pending_hours_per_day():
+    hours = rates.pending_hour_list("2024-01-01", 22, "2024-01-02T01:30:00Z")
+    assert rates.hour_windows(hours) == [("2024", "01", "01", 22, 2), ("2024", "01", "02", 0, 3)]

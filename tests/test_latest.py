@@ -92,3 +92,15 @@ def test_stream_merge_equals_batch(spark, scratch_dir):
     # A restart over the same files reads nothing new and changes nothing.
     again = stream_latest_market_values(spark, landing, lake_root=lake, glob="*.parquet")
     assert normalize_rows(again.collect()) == expected
+
+
+def test_latest_equals_running_count_of_one_on_newest_day(spark):
+    rows = [(f"i{i % 5}", i % 2, (i * 7) % 9 + 1 if i % 11 else None, float(i % 3) if i % 4 else None) for i in range(400)]
+    df = frame(spark, rows)
+    latest = {(r.k, r.p): (r.v, r.vLastUpdate) for r in latest_values(df, ["k", "p"], "d", ["v"]).collect()}
+    counted = running_count(df, ["k", "p"], "d", "v").collect()
+    expected = {}
+    for key in latest:
+        top = [r for r in counted if (r.k, r.p) == key and r.RunningCount == min(x.RunningCount for x in counted if (x.k, x.p) == key)]
+        expected[key] = (top[0].Value, top[0].d) if len(top) == 1 else (None, None)
+    assert latest == {k: expected.get(k, (None, None)) for k in latest}
