@@ -8,7 +8,6 @@ runs, and answer all logged statistics requests in one distributed job.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from strata.functions.dates import instant_literal, utc_date, utc_instant
+from strata.functions.dates import instant_literal, utc_date
 from strata.functions.params import ERROR_TEXT_LIMIT, PARAM_COUNT, format_parameters, logged_action, logged_param
 from strata.operators import reports
 from strata.sources.lake import Lake

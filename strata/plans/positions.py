@@ -9,8 +9,6 @@ Cut-offs are literals, so the predicates reach the Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (

@@ -34,13 +34,10 @@ from strata.functions.payloads import BODY_FIELDS, body_text, decode_body, flatt
 from strata.functions.text import TOKEN_STRIP
 from strata.operators.reconcile import reconcile, side_summary
 from strata.operators.upsert import (
-    GOLD_RATE_COLUMNS,
     RATE_KEY,
-    SILVER_RATE_COLUMNS,
     change_counts,
     rate_inserts,
     rate_upsert_parts,
-    reduce_rate_source,
     stale_rates,
     versioned_rate_upsert,
 )
