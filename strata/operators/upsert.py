@@ -37,6 +37,26 @@ def _all_present(cols: list[str]) -> Column:
     return cond
 
 
+# Source key sets up to this size are broadcast so gold rows of untouched keys skip the shuffle.
+BROADCAST_SOURCE_KEYS = 1_000_000
+
+
+def split_by_source_keys(target: DataFrame, keys: DataFrame, on: list[str], limit: int = BROADCAST_SOURCE_KEYS) -> tuple[DataFrame, DataFrame | None]:
+    """Target rows whose key occurs in ``keys``, and the rest, without shuffling the target.
+
+    When the distinct source keys number at most ``limit`` (counted first, so
+    the broadcast has a proven size), both halves are broadcast semi/anti
+    joins: the untouched rows stream straight to the output.  Above the limit
+    the whole target is returned as touched (a shuffle join handles it) and
+    the second value is None.
+    """
+    distinct = keys.select(*on).distinct()
+    if distinct.limit(limit + 1).count() > limit:
+        return target, None
+    small = F.broadcast(distinct)
+    return target.join(small, on, "left_semi"), target.join(small, on, "left_anti")
+
+
 # ---- exchange rates ------------------------------------------------------
 
 
@@ -63,7 +83,9 @@ def reduce_rate_source(source: DataFrame) -> DataFrame:
     return _newest_complete_rates(source).unionByName(source.where(~complete).select(*SILVER_RATE_COLUMNS))
 
 
-def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert") -> tuple[DataFrame, DataFrame]:
+def rate_upsert_parts(
+    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS
+) -> tuple[DataFrame, DataFrame]:
     """The rewritten target rows (with ``_change``) and the source rows to insert, before keys.
 
     A target row matches the reduced source row of its currency and issue time
@@ -73,10 +95,11 @@ def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stal
     rows are inserted; with ``on_stale='ignore'`` those whose key already
     exists in the target are dropped instead.
 
-    Plan: the reduced source is one aggregation that feeds both joins
-    unchanged, so its shuffle is planned once and reused; the target is joined
-    row by row for the updates and, column-pruned and pre-aggregated per key,
-    for the insert decision.
+    Plan: gold rows whose key the source does not hold pass through without
+    a shuffle (``split_by_source_keys``); the reduced source is one
+    aggregation that feeds both joins unchanged, so its shuffle is planned
+    once and reused; the touched target rows are joined row by row for the
+    updates and, pre-aggregated per key, for the insert decision.
     """
     if on_stale not in ("insert", "ignore"):
         raise ValueError("on_stale must be 'insert' or 'ignore'")
@@ -84,8 +107,9 @@ def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stal
     best = _newest_complete_rates(source)
     versionless = source.where(keyed & F.col(RATE_VERSION).isNull()).select(*SILVER_RATE_COLUMNS)
     unkeyed_source = source.where(~keyed).select(*SILVER_RATE_COLUMNS)
-    tgt_keyed = target.where(keyed)
     tgt_unkeyed = target.where(~keyed)
+    source_keys = source.where(keyed).select(*RATE_KEY)
+    tgt_keyed, untouched = split_by_source_keys(target.where(keyed), source_keys, RATE_KEY, key_limit)
 
     s = best.select(*RATE_KEY, *[F.col(c).alias(f"_s_{c}") for c in SILVER_RATE_COLUMNS if c not in RATE_KEY])
     joined = tgt_keyed.join(s, RATE_KEY, "left")
@@ -101,6 +125,8 @@ def rate_upsert_parts(target: DataFrame, source: DataFrame, now: Column, on_stal
         F.when(changed, now).otherwise(F.col("DWHUpdated")).alias("DWHUpdated"),
         F.when(changed, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     ).unionByName(tgt_unkeyed.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
+    if untouched is not None:
+        existing = existing.unionByName(untouched.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
 
     summary = tgt_keyed.groupBy(*RATE_KEY).agg(F.min(RATE_VERSION).alias("_t_min"), F.count(F.lit(1)).alias("_t_n"))
     is_match = F.coalesce(F.col("_t_min") <= F.col(RATE_VERSION), F.lit(False))
@@ -116,13 +142,15 @@ def rate_insert_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ("CurrencyCode", "IssueDate", "CreatedDate", "Id", "ExchangeRate")]
 
 
-def versioned_rate_upsert(target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert") -> DataFrame:
+def versioned_rate_upsert(
+    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS
+) -> DataFrame:
     """Gold rates after a versioned upsert, with a ``_change`` column (see ``rate_upsert_parts``).
 
     Inserted rows get the keys ``max(key, 0)+1 …`` in currency, issue time,
     version, ``Id`` and rate order, with both stamps at ``now``.
     """
-    existing, inserts = rate_upsert_parts(target, source, now, on_stale)
+    existing, inserts = rate_upsert_parts(target, source, now, on_stale, key_limit)
     base = max_key(target, "ExchangeRateKey")
     new_rows = assign_dense_keys(inserts, "ExchangeRateKey", base, rate_insert_order()).select(
         *[F.col(c) for c in GOLD_RATE_COLUMNS if c not in ("DWHCreated", "DWHUpdated")],
@@ -190,19 +218,24 @@ def reduce_statistics_source(source: DataFrame) -> DataFrame:
     return _newest_complete_statistics(source).unionByName(source.where(~complete).select(*SILVER_STATS_COLUMNS))
 
 
-def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+def statistics_upsert_parts(
+    target: DataFrame, source: DataFrame, now: Column, key_limit: int = BROADCAST_SOURCE_KEYS
+) -> tuple[DataFrame, DataFrame]:
     """The rewritten target rows (with ``_change``) and the source rows to insert, before keys.
 
     Every target row whose eight-column key equals a reduced source row's
     takes its ``Value`` and ``Currency`` and a new ``DWHUpdated``, changed or
     not.  One full outer join on the key yields both: target rows (matched or
     not) and reduced source rows no target row matched, which are the inserts.
+    Gold rows of keys the source does not hold skip the join (see
+    ``split_by_source_keys``).
     """
     complete = _all_present(STATS_KEY7)
     best = _newest_complete_statistics(source).withColumn("_ck", currency_key(F.col("Currency")))
-    tgt_keyed = target.where(complete).withColumn("_ck", currency_key(F.col("Currency")))
-    tgt_unkeyed = target.where(~complete)
     join_key = [*STATS_KEY7, "_ck"]
+    tgt_complete = target.where(complete).withColumn("_ck", currency_key(F.col("Currency")))
+    tgt_keyed, untouched = split_by_source_keys(tgt_complete, best, join_key, key_limit)
+    tgt_unkeyed = target.where(~complete)
 
     s = best.select(*join_key, F.col("Currency").alias("_s_Currency"), F.col("Value").alias("_s_Value"), F.lit(True).alias("_hit"))
     t = tgt_keyed.withColumn("_in_target", F.lit(True))
@@ -218,6 +251,8 @@ def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -
         F.when(hit, now).otherwise(F.col("DWHUpdated")).alias("DWHUpdated"),
         F.when(hit, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     ).unionByName(tgt_unkeyed.select(*GOLD_STATS_COLUMNS, F.lit("kept").alias(CHANGE)))
+    if untouched is not None:
+        existing = existing.unionByName(untouched.select(*GOLD_STATS_COLUMNS, F.lit("kept").alias(CHANGE)))
     new_keys = joined.where(F.col("_in_target").isNull()).select(
         *STATS_KEY7, F.col("_s_Currency").alias("Currency"), F.col("_s_Value").alias("Value")
     )
@@ -225,14 +260,14 @@ def statistics_upsert_parts(target: DataFrame, source: DataFrame, now: Column) -
     return existing.select(*GOLD_STATS_COLUMNS, CHANGE), inserts
 
 
-def composite_statistics_upsert(target: DataFrame, source: DataFrame, now: Column) -> DataFrame:
+def composite_statistics_upsert(target: DataFrame, source: DataFrame, now: Column, key_limit: int = BROADCAST_SOURCE_KEYS) -> DataFrame:
     """Gold statistics after the upsert, with a ``_change`` column (see ``statistics_upsert_parts``).
 
     Unmatched source rows are inserted with keys ``max(key, 0)+1 …`` in
     eight-column key then ``Value`` order, a NULL ``CompositeBbgid`` and both
     stamps at ``now``.
     """
-    existing, inserts = statistics_upsert_parts(target, source, now)
+    existing, inserts = statistics_upsert_parts(target, source, now, key_limit)
     return existing.unionByName(keyed_statistics_inserts(target, inserts, now).withColumn(CHANGE, F.lit("inserted")))
 
 

@@ -135,3 +135,19 @@ def test_null_type_is_inserted(spark):
 def test_duplicate_new_key_keeps_greatest_value(spark):
     _, _, inserted = stats_changes(spark, stats_gold(spark, "USD"), [stats_row("EUR", "1"), stats_row("EUR", "2")])
     assert [(r.Value, r.InstrumentStatisticsKey, r.CompositeBbgid) for r in inserted] == [(Decimal("2.000000"), 4, None)]
+
+
+def test_broadcast_and_shuffle_paths_agree(spark):
+    from conftest import data_dir, normalize_rows
+    from strata.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    now = instant_literal(NOW)
+    gold_rates, silver_rates = read_table(spark, root, "rate_gold"), read_table(spark, root, "rate_snapshot")
+    small = versioned_rate_upsert(gold_rates, silver_rates, now).collect()
+    large = versioned_rate_upsert(gold_rates, silver_rates, now, key_limit=0).collect()
+    assert normalize_rows(small) == normalize_rows(large)
+    gold_stats, silver_stats = read_table(spark, root, "stats_gold"), read_table(spark, root, "stats_silver")
+    small = composite_statistics_upsert(gold_stats, silver_stats, now).collect()
+    large = composite_statistics_upsert(gold_stats, silver_stats, now, key_limit=0).collect()
+    assert normalize_rows(small) == normalize_rows(large)
