@@ -84,8 +84,11 @@ def stream_gold_rate_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target = lake.read(table) if lake.exists(table) else read_table(spark, root, "rate_gold")
-        silver = newest_versions(conform(bronze_rows(batch)))
-        lake.publish_version(versioned_rate_upsert(target, silver, stamp).drop(CHANGE), table, batch_id)
+        silver = newest_versions(conform(bronze_rows(batch))).persist()
+        try:
+            lake.publish_version(versioned_rate_upsert(target, silver, stamp).drop(CHANGE), table, batch_id)
+        finally:
+            silver.unpersist()
 
     writer = landed_events_stream(spark, root, glob).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_location(spark, "gold-rates", ident)

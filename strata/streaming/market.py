@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from strata.operators.upsert import split_by_source_keys
 from strata.plans.market import KEYS, MEASURES, ORDER
 from strata.sources.lake import Lake
 from strata.streaming.common import checkpoint_location, file_stream, run_available, stream_id
@@ -60,8 +61,21 @@ def _merge_position(old: Column, new: Column) -> Column:
 
 
 def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The new state: batch positions merged into the state rows of their keys.
+
+    State rows of keys the batch does not hold are passed through untouched
+    (a broadcast anti-join when the batch's key set is small); rows with a
+    NULL key part always take the null-safe merge.
+    """
     if state is None:
         return batch
+    keyed = F.col(KEYS[0]).isNotNull() & F.col(KEYS[1]).isNotNull()
+    touched, untouched = split_by_source_keys(state.where(keyed), batch.where(keyed), KEYS)
+    merged = _merge_rows(touched.unionByName(state.where(~keyed)), batch)
+    return merged if untouched is None else merged.unionByName(untouched)
+
+
+def _merge_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
     s = state.select(*[F.col(k).alias(f"_s_{k}") for k in KEYS], *[F.col(c).alias(f"_s_{c}") for c in MEASURES])
     cond = F.col("_s_InstrumentId").eqNullSafe(F.col("InstrumentId")) & F.col("_s_ProviderKey").eqNullSafe(F.col("ProviderKey"))
     joined = s.join(batch, cond, "full")
@@ -93,8 +107,12 @@ def stream_latest_market_values(
     table = f"{STATE_TABLE}_{ident}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = lake.read(table) if lake.exists(table) else None
-        lake.publish_version(merge_state(state, batch_positions(batch)), table, batch_id)
+        positions = batch_positions(batch).persist()
+        try:
+            state = lake.read(table) if lake.exists(table) else None
+            lake.publish_version(merge_state(state, positions), table, batch_id)
+        finally:
+            positions.unpersist()
 
     stream = file_stream(spark, root, MARKET_SCHEMA, glob=glob, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location(spark, "latest-market", ident)))

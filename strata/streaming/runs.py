@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.upsert import split_by_source_keys
 from strata.plans.gateway import RUN_LOG_SCHEMA, SUMMARY_COLUMNS
 from strata.sources.lake import Lake
 from strata.streaming.common import checkpoint_location, file_stream, run_available, stream_id
@@ -52,9 +53,18 @@ def stream_run_summary(spark: SparkSession, root: str, lake_root: str | None = N
     table = f"{SUMMARY_TABLE}_{ident}"
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        fresh = summary_from_states(changed)
+        fresh = summary_from_states(changed).persist()
+        try:
+            _publish(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def _publish(fresh: DataFrame, batch_id: int) -> None:
         if lake.exists(table):
-            fresh = lake.read(table).join(fresh.select("RunId"), "RunId", "left_anti").unionByName(fresh)
+            _, untouched = split_by_source_keys(lake.read(table), fresh, ["RunId"])
+            if untouched is None:
+                untouched = lake.read(table).join(fresh.select("RunId"), "RunId", "left_anti")
+            fresh = untouched.unionByName(fresh)
         lake.publish_version(fresh.select(*SUMMARY_COLUMNS), table, batch_id)
 
     stream = file_stream(spark, root, RUN_LOG_SCHEMA, glob=glob)
