@@ -234,15 +234,29 @@ def ingest_rate_events(
     checkpoint_hour: int = SAMPLE_CHECKPOINT_HOUR,
     now=SAMPLE_NOW,
     lake_root: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
-    """Catch-up batch: decode the pending hours' events and replace the bronze table with them."""
-    rng = pending_range(checkpoint_date, checkpoint_hour, now)
-    if rng is None:
+    """Catch-up batch: decode the pending hours' events and replace the bronze table with them.
+
+    With ``landing_root`` the pending Avro hour folders under it are read
+    (absent hours skipped); otherwise the landed-message table under ``root``.
+    """
+    landed = pending_events(spark, root, checkpoint_date, checkpoint_hour, now, landing_root)
+    if landed is None:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    landed = events_in_hours(read_table(spark, root, EVENTS, ["FilePath", "Body"]), *rng)
     return ingest(spark, Lake(spark, lake_root), landed)
 
 
+def pending_events(spark: SparkSession, root: str, checkpoint_date, checkpoint_hour: int, now, landing_root: str | None = None) -> DataFrame | None:
+    """Landed rows of the pending hours, or None when no hour is pending or no folder exists."""
+    rng = pending_range(checkpoint_date, checkpoint_hour, now)
+    if rng is None:
+        return None
+    if landing_root is not None:
+        return read_event_hours(spark, landing_root, pending_hour_list(checkpoint_date, checkpoint_hour, now))
+    return events_in_hours(read_table(spark, root, EVENTS, ["FilePath", "Body"]), *rng)
+
+
 def infer_body_paths(bodies: DataFrame) -> DataFrame:
     """Every leaf path of the JSON-object bodies with its JSON type and carrying-body count.
 
@@ -568,6 +582,7 @@ def events_to_gold_rates(
     now=SAMPLE_NOW,
     lake_root: str | None = None,
     resume: bool = False,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """Catch up pending hours, build silver, upsert gold with an audited load, then advance the checkpoint.
 
@@ -581,10 +596,8 @@ def events_to_gold_rates(
         saved = saved_checkpoint(lake, BRONZE_EVENTS)
         if saved is not None:
             checkpoint_date, checkpoint_hour = saved
-    rng = pending_range(checkpoint_date, checkpoint_hour, now)
-    events = read_table(spark, root, EVENTS, ["FilePath", "Body"])
-    landed = events_in_hours(events, *rng) if rng else events.limit(0)
-    bronze = ingest(spark, lake, landed)
+    landed = pending_events(spark, root, checkpoint_date, checkpoint_hour, now, landing_root)
+    bronze = ingest(spark, lake, landed) if landed is not None else spark.createDataFrame([], BRONZE_SCHEMA)
     silver = newest_versions(conform(bronze))
     silver_path = lake.publish(silver, SILVER)
     target = read_table(spark, root, "rate_gold")

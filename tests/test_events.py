@@ -133,3 +133,14 @@ def test_avro_folders_with_different_envelopes_and_stream_equals_batch(spark, sc
 def test_hour_windows_group_pending_hours_per_day():
     hours = rates.pending_hour_list("2024-01-01", 22, "2024-01-02T01:30:00Z")
     assert rates.hour_windows(hours) == [("2024", "01", "01", 22, 2), ("2024", "01", "02", 0, 3)]
+
+
+def test_catch_up_from_avro_folders(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    for h in (22, 1):
+        day = 1 if h == 22 else 2
+        rows = [(body(Id=f"{h}-{i}", CurrencyCode="USD", CreatedDate="2024-01-01T00:00:00Z",
+                      Data={"IssueDate": "2024-01-01T00:00:00Z", "ExchangeRate": 1.5}),) for i in range(2)]
+        spark.createDataFrame(rows, "Body binary").coalesce(1).write.format(AVRO_FORMAT).save(f"{root}/0/2024/01/{day:02d}/{h:02d}")
+    bronze = rates.ingest_rate_events(spark, "/unused", "2024-01-01", 22, "2024-01-02T01:30:00Z", lake_root=f"{scratch_dir}/lake", landing_root=root)
+    assert sorted((r.DayEventFolder, r.HourEventFolder) for r in bronze.collect()) == [("01", "22"), ("01", "22"), ("02", "01"), ("02", "01")]

@@ -93,3 +93,14 @@ def test_run_summary_takes_start_and_end_rows(spark):
     assert (rows["A"].Caller, rows["A"].Outcome, rows["A"].ReturnedRows) == ("c1", "Success", 5)
     assert (rows["B"].StartedAt, rows["B"].Caller, rows["B"].Outcome) == (None, "c2", "Failure")
     assert (rows["C"].Outcome, rows["C"].StartedAt is not None) == (None, True)
+
+
+def test_snapshot_reload_by_environment(spark, scratch_dir):
+    from strata.plans import rates
+
+    root = f"{scratch_dir}/tables"
+    schema = "IssueDate timestamp, IssueDateKey int, CreatedDate timestamp, CurrencyCode string, Id string, ExchangeRate decimal(18,6)"
+    spark.createDataFrame([(None, 1, None, "USD", "a", None)] * 2, schema).write.parquet(f"{root}/Sales_rate_snapshot.parquet")
+    out = rates.load_rate_snapshot(spark, root, env="SALES", lake_root=f"{scratch_dir}/lake")
+    assert out.count() == 2 and out.schema.simpleString() == spark.read.parquet(f"{root}/Sales_rate_snapshot.parquet").schema.simpleString()
+    assert Lake(spark, f"{scratch_dir}/lake").exists("sales_bronze_exchangerate")
