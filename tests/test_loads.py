@@ -104,3 +104,22 @@ def test_snapshot_reload_by_environment(spark, scratch_dir):
     out = rates.load_rate_snapshot(spark, root, env="SALES", lake_root=f"{scratch_dir}/lake")
     assert out.count() == 2 and out.schema.simpleString() == spark.read.parquet(f"{root}/Sales_rate_snapshot.parquet").schema.simpleString()
     assert Lake(spark, f"{scratch_dir}/lake").exists("sales_bronze_exchangerate")
+
+
+def test_jdbc_extract_splits_by_key_and_keeps_every_row(spark, scratch_dir):
+    import uuid
+
+    from strata.plans.warehouse import extract_warehouse_table
+    from strata.sources.warehouse import read_query
+
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    # Made-up instrument rows in an embedded in-memory database, NULL key included.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]}"
+    rows = [(f"id{i}", i if i % 10 else None, f"BBG{i}", None) for i in range(50)]
+    df = spark.createDataFrame(rows, "InstrumentId string, InstrumentKey bigint, CompositeBbgid string, Isin string")
+    df.write.format("jdbc").option("url", url + ";create=true").option("dbtable", "INSTR").option("driver", driver).save()
+    out = extract_warehouse_table(spark, url, "INSTR", num_partitions=7, driver=driver, lake_root=f"{scratch_dir}/lake")
+    assert sorted(out.collect()) == sorted(df.collect())
+    assert read_query(spark, url, 'SELECT COUNT(*) AS N FROM INSTR', driver=driver).first()[0] == 50
+    with pytest.raises(Exception):
+        extract_warehouse_table(spark, url, "MISSING", driver=driver, lake_root=f"{scratch_dir}/lake")
