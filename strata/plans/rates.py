@@ -37,6 +37,7 @@ from strata.operators.upsert import (
     RATE_KEY,
     change_counts,
     rate_inserts,
+    reduce_rate_source,
     rate_upsert_parts,
     stale_rates,
     versioned_rate_upsert,
@@ -494,6 +495,29 @@ def stale_rate_rows(spark: SparkSession, root: str) -> DataFrame:
     return stale_rates(target, source)
 
 
+def ignored_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Source rates the upsert leaves unchanged although their rate differs from gold.
+
+    A matched gold row is only rewritten when its ``Id`` or version differs, so
+    a correction that changes only the rate is ignored.  These are the reduced
+    source rows matching a gold row on currency, issue time, version and ``Id``
+    (NULL as '') with a different (or NULL-versus-value) rate.
+    """
+    target, source = rate_tables(spark, root)
+    reduced = reduce_rate_source(source).where(
+        F.col("CurrencyCode").isNotNull() & F.col("IssueDate").isNotNull() & F.col("CreatedDate").isNotNull()
+    )
+    gold = target.select(
+        "ExchangeRateKey", *RATE_KEY, F.col("CreatedDate").alias("_g_created"), F.col("Id").alias("_g_id"), F.col("ExchangeRate").alias("GoldRate")
+    )
+    same_version = (F.col("_g_created") == F.col("CreatedDate")) & (F.coalesce(F.col("_g_id"), F.lit("")) == F.coalesce(F.col("Id"), F.lit("")))
+    return (
+        reduced.join(gold, RATE_KEY)
+        .where(same_version & ~F.col("GoldRate").eqNullSafe(F.col("ExchangeRate")))
+        .select("ExchangeRateKey", "CurrencyCode", "IssueDate", "CreatedDate", "Id", "GoldRate", F.col("ExchangeRate").alias("SourceRate"))
+    )
+
+
 def duplicate_gold_rate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Gold currency and issue times held by more than one row, with their surrogate keys."""
     gold = read_table(spark, root, "rate_gold", ["ExchangeRateKey", "CurrencyCode", "IssueDate", "CreatedDate"])
