@@ -47,9 +47,12 @@ def is_json_object(text: Column) -> Column:
 
 
 def decode_body(body: Column, schema: StructType = EVENT_BODY_SCHEMA) -> Column:
-    """Parse the body to a struct of the declared schema; NULL for a body that is not a JSON object."""
-    text = body_text(body)
-    return F.when(is_json_object(text), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+    """Parse the body to a struct of the declared schema in one pass.
+
+    A body that is not a JSON object (invalid, truncated, empty, NULL, an
+    array or a scalar) yields NULL in every field.
+    """
+    return F.from_json(body_text(body), schema, {"mode": "PERMISSIVE"})
 
 
 def flatten(decoded: Column, mapping: dict[str, str] = BODY_FIELDS) -> list[Column]:
