@@ -320,6 +320,7 @@ def ingest_rate_events_inferred(
     checkpoint_hour: int = SAMPLE_CHECKPOINT_HOUR,
     now=SAMPLE_NOW,
     lake_root: str | None = None,
+    landing_root: str | None = None,
 ) -> DataFrame:
     """Catch-up batch whose body fields and types are inferred from the batch's bodies.
 
@@ -327,11 +328,8 @@ def ingest_rate_events_inferred(
     type (``mixed`` paths as text); a path no body carries becomes a NULL text
     column.  The batch then replaces the bronze table.
     """
-    rng = pending_range(checkpoint_date, checkpoint_hour, now)
-    if rng is None:
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    landed = events_in_hours(read_table(spark, root, EVENTS, ["FilePath", "Body"]), *rng)
-    if landed.isEmpty():
+    landed = pending_events(spark, root, checkpoint_date, checkpoint_hour, now, landing_root)
+    if landed is None or landed.isEmpty():
         return spark.createDataFrame([], BRONZE_SCHEMA)
     inferred = {r.Path: r.JsonType for r in infer_body_paths(landed).where(F.col("Path").isin(list(BODY_FIELDS))).collect()}
     spark_type = {"string": "string", "number": "double", "boolean": "boolean"}

@@ -144,3 +144,14 @@ def test_catch_up_from_avro_folders(spark, scratch_dir):
         spark.createDataFrame(rows, "Body binary").coalesce(1).write.format(AVRO_FORMAT).save(f"{root}/0/2024/01/{day:02d}/{h:02d}")
     bronze = rates.ingest_rate_events(spark, "/unused", "2024-01-01", 22, "2024-01-02T01:30:00Z", lake_root=f"{scratch_dir}/lake", landing_root=root)
     assert sorted((r.DayEventFolder, r.HourEventFolder) for r in bronze.collect()) == [("01", "22"), ("01", "22"), ("02", "01"), ("02", "01")]
+
+
+def test_inferred_ingest_skips_absent_hours_and_types_missing_rate_as_text(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    for h in (5, 7):
+        rows = [(body(Id=f"{h}", CurrencyCode="USD", CreatedDate="2024-01-01", Data={"IssueDate": "2024-01-01"}),)]
+        spark.createDataFrame(rows, "Body binary").coalesce(1).write.format(AVRO_FORMAT).save(f"{root}/0/2024/01/01/{h:02d}")
+    out = rates.ingest_rate_events_inferred(spark, "/unused", "2024-01-01", 5, "2024-01-01T06:10:00Z", lake_root=f"{scratch_dir}/lake", landing_root=root)
+    rows = out.collect()
+    assert sorted(r.HourEventFolder for r in rows) == ["05", "07"]
+    assert dict(out.dtypes)["ExchangeRate"] == "string" and all(r.ExchangeRate is None for r in rows)
