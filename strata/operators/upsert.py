@@ -225,9 +225,10 @@ def statistics_upsert_parts(
 
     Every target row whose eight-column key equals a reduced source row's
     takes its ``Value`` and ``Currency`` and a new ``DWHUpdated``, changed or
-    not.  One full outer join on the key yields both: target rows (matched or
-    not) and reduced source rows no target row matched, which are the inserts.
-    Gold rows of keys the source does not hold skip the join (see
+    not.  Target rows take a left join to the reduced source (a hot key's
+    partition can be split by adaptive skew handling); the inserts are the
+    reduced source rows anti-joined to the target's distinct keys.  Gold rows
+    of keys the source does not hold skip both joins (see
     ``split_by_source_keys``).
     """
     complete = _all_present(STATS_KEY7)
@@ -238,10 +239,9 @@ def statistics_upsert_parts(
     tgt_unkeyed = target.where(~complete)
 
     s = best.select(*join_key, F.col("Currency").alias("_s_Currency"), F.col("Value").alias("_s_Value"), F.lit(True).alias("_hit"))
-    t = tgt_keyed.withColumn("_in_target", F.lit(True))
-    joined = t.join(s, join_key, "full")
+    joined = tgt_keyed.join(s, join_key, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    existing = joined.where(F.col("_in_target")).select(
+    existing = joined.select(
         "InstrumentStatisticsKey",
         *STATS_KEY7,
         F.when(hit, F.col("_s_Currency")).otherwise(F.col("Currency")).alias("Currency"),
@@ -253,9 +253,9 @@ def statistics_upsert_parts(
     ).unionByName(tgt_unkeyed.select(*GOLD_STATS_COLUMNS, F.lit("kept").alias(CHANGE)))
     if untouched is not None:
         existing = existing.unionByName(untouched.select(*GOLD_STATS_COLUMNS, F.lit("kept").alias(CHANGE)))
-    new_keys = joined.where(F.col("_in_target").isNull()).select(
-        *STATS_KEY7, F.col("_s_Currency").alias("Currency"), F.col("_s_Value").alias("Value")
-    )
+    # Distinct target keys collapse repeated business keys before the anti-join.
+    target_keys = tgt_keyed.select(*join_key).distinct()
+    new_keys = best.join(target_keys, join_key, "left_anti").select(*SILVER_STATS_COLUMNS)
     inserts = new_keys.unionByName(source.where(~complete).select(*SILVER_STATS_COLUMNS))
     return existing.select(*GOLD_STATS_COLUMNS, CHANGE), inserts
 
