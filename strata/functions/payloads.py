@@ -47,12 +47,15 @@ def is_json_object(text: Column) -> Column:
 
 
 def decode_body(body: Column, schema: StructType = EVENT_BODY_SCHEMA) -> Column:
-    """Parse the body to a struct of the declared schema in one pass.
+    """Parse the body to a struct of the declared schema.
 
     A body that is not a JSON object (invalid, truncated, empty, NULL, an
-    array or a scalar) yields NULL in every field.
+    array or a scalar) yields NULL in every field.  The object check is
+    needed: on a truncated body ``from_json`` alone keeps the fields read
+    before the break.
     """
-    return F.from_json(body_text(body), schema, {"mode": "PERMISSIVE"})
+    text = body_text(body)
+    return F.when(is_json_object(text), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
 
 
 def flatten(decoded: Column, mapping: dict[str, str] = BODY_FIELDS) -> list[Column]:

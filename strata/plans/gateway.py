@@ -149,8 +149,7 @@ def report_request_tokens(spark: SparkSession, root: str) -> DataFrame:
 def report_period_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Year and month bounds of each logged request whose year and month tokens are all valid."""
     checked = checked_requests(spark, root)
-    valid = F.col("_refused").isNull() | (F.col("_refused") == "ids")
-    return checked.where(valid).select(
+    return checked.where(F.col("_periods_valid")).select(
         "RunId", *[F.col(c).cast("int").alias(c) for c in ("MinYear", "MaxYear", "MinMonth", "MaxMonth")]
     )
 

@@ -155,3 +155,11 @@ def test_inferred_ingest_skips_absent_hours_and_types_missing_rate_as_text(spark
     rows = out.collect()
     assert sorted(r.HourEventFolder for r in rows) == ["05", "07"]
     assert dict(out.dtypes)["ExchangeRate"] == "string" and all(r.ExchangeRate is None for r in rows)
+
+
+def test_truncated_body_yields_no_fields(spark):
+    # Made-up body cut off after complete leading fields.
+    cut = b'{"Id": "a", "CurrencyCode": "USD", "CreatedDate": "2024-01-21T11:23:49Z", "Data": {"Issu'
+    landed = spark.createDataFrame([(cut, "r/0/2024/01/21/11/f.avro")], "Body binary, FilePath string")
+    row = rates.bronze_rows(landed).first()
+    assert (row.Id, row.CurrencyCode, row.CreatedDate, row.HourEventFolder) == (None, None, None, "11")

@@ -63,12 +63,12 @@ def test_trailing_space_and_case_ignored_but_not_accents(spark):
 
 def test_request_table_matches_single_requests(spark, stats):
     requests = spark.createDataFrame(
-        [("r1", "A,B", "2023", "2023-1,2023-12"), ("r2", "", "2023", None), ("r3", "A", None, "2023-13"), ("r4", "C,c", None, None)],
+        [("r1", "A,B", "2023", "2023-1,2023-12"), ("r2", "", "2023", None), ("r3", "", None, "2023-13,2022-11"), ("r4", "C,c", None, None)],
         "RunId string, P1 string, P2 string, P3 string",
     )
     checked = reports.request_checks(requests, "P1", "P2", "P3")
-    refused = {r.RunId: r._refused for r in checked.collect()}
-    assert refused == {"r1": None, "r2": "ids", "r3": "months", "r4": None}
+    refused = {r.RunId: (r._refused, r._periods_valid) for r in checked.collect()}
+    assert refused == {"r1": (None, True), "r2": ("ids", True), "r3": ("ids", False), "r4": (None, True)}
     answered = reports.answer_requests(stats, checked, "RunId")
     for run_id, p1, p2, p3 in [("r1", "A,B", "2023", "2023-1,2023-12"), ("r4", "C,c", None, None)]:
         single = reports.statistics_report_strict(stats, p1, p2, p3)
