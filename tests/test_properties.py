@@ -85,3 +85,18 @@ def test_checkpoint_advances_only_after_gold_succeeds(spark, scratch_dir, monkey
     assert rates.saved_checkpoint(lake, rates.BRONZE_EVENTS) is None
     rates.events_to_gold_rates(spark, root, lake_root=lake_root)
     assert rates.saved_checkpoint(lake, rates.BRONZE_EVENTS) == (dt.date(2024, 3, 30), 5)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from strata.operators.latest import running_count
+
+    # One instrument holds a third of the rows, spread over dates with repeats.
+    rows = [("hot", 1, dt.date(2024, 1, 1 + i % 28), float(i % 7)) for i in range(3000)]
+    rows += [(f"k{i % 600}", i % 3, dt.date(2024, 1, 1 + i % 28), float(i % 5) if i % 9 else None) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, p bigint, d date, v double").repartition(16)
+    got = {(r.k, r.p): (r.v, r.vLastUpdate) for r in latest_values(df, ["k", "p"], "d", ["v"]).collect()}
+    assert got == brute_force_latest(rows)
+    counts = running_count(df, ["k", "p"], "d", "v").where(F.col("k") == "hot").groupBy("d").agg(F.max("RunningCount").alias("n")).collect()
+    newest_first = sorted(((r.d, r.n) for r in counts), reverse=True)
+    assert newest_first[0][1] == sum(1 for k, _, d, v in rows if k == "hot" and d == newest_first[0][0])
+    assert newest_first[-1][1] == 3000
