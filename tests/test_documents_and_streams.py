@@ -89,3 +89,25 @@ def test_run_summary_stream_handles_end_before_start(spark, scratch_dir):
     streamed = stream_run_summary(spark, landing, lake_root=lake_root, glob="*.parquet")
     batch = gateway.summarize_runs(spark.read.schema(gateway.RUN_LOG_SCHEMA).parquet(landing))
     assert normalize_rows(streamed.collect()) == normalize_rows(batch.collect())
+
+
+def test_statistics_stream_restart_applies_each_batch_once(spark, scratch_dir):
+    from decimal import Decimal
+
+    from strata.streaming.statistics import SILVER_STATISTICS_SCHEMA, stream_statistics_upsert
+
+    root, lake_root = f"{scratch_dir}/tables", f"{scratch_dir}/lake"
+    gold_schema = (
+        "InstrumentStatisticsKey bigint, InstrumentId string, InstrumentKey bigint, YearFrom int, MonthFrom int, YearTo int, MonthTo int, "
+        "Type string, Currency string, Value decimal(18,6), CompositeBbgid string, DWHCreated timestamp, DWHUpdated timestamp"
+    )
+    stamp = dt.datetime(2020, 1, 1, tzinfo=UTC)
+    spark.createDataFrame([(1, "I", 1, 2024, 1, 2024, 2, "T", None, Decimal("1"), "B", stamp, stamp)], gold_schema).write.parquet(
+        f"{root}/stats_gold.parquet"
+    )
+    silver = [("I", 1, 2024, 1, 2024, 2, "T", "", Decimal("5")), ("J", 2, 2024, 1, 2024, 2, "T", "USD", Decimal("7")), ("K", 3, 2024, 1, 2024, 2, None, None, None)]
+    spark.createDataFrame(silver, SILVER_STATISTICS_SCHEMA).coalesce(1).write.parquet(f"{root}/stats_silver_1.parquet")
+    first = sorted((r.InstrumentStatisticsKey, r.InstrumentId, r.Value) for r in stream_statistics_upsert(spark, root, lake_root=lake_root).collect())
+    assert first == [(1, "I", Decimal("5.000000")), (2, "J", Decimal("7.000000")), (3, "K", None)]
+    again = sorted((r.InstrumentStatisticsKey, r.InstrumentId, r.Value) for r in stream_statistics_upsert(spark, root, lake_root=lake_root).collect())
+    assert again == first
