@@ -106,7 +106,15 @@ def test_statistics_stream_restart_applies_each_batch_once(spark, scratch_dir):
         f"{root}/stats_gold.parquet"
     )
     silver = [("I", 1, 2024, 1, 2024, 2, "T", "", Decimal("5")), ("J", 2, 2024, 1, 2024, 2, "T", "USD", Decimal("7")), ("K", 3, 2024, 1, 2024, 2, None, None, None)]
-    spark.createDataFrame(silver, SILVER_STATISTICS_SCHEMA).coalesce(1).write.parquet(f"{root}/stats_silver_1.parquet")
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    arrow_schema = pa.schema(
+        [("InstrumentId", pa.string()), ("InstrumentKey", pa.int64()), ("YearFrom", pa.int32()), ("MonthFrom", pa.int32()),
+         ("YearTo", pa.int32()), ("MonthTo", pa.int32()), ("Type", pa.string()), ("Currency", pa.string()), ("Value", pa.decimal128(18, 6))]
+    )
+    pq.write_table(pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in silver], schema=arrow_schema), f"{root}/stats_silver_1.parquet")
+    assert SILVER_STATISTICS_SCHEMA.names == arrow_schema.names
     first = sorted((r.InstrumentStatisticsKey, r.InstrumentId, r.Value) for r in stream_statistics_upsert(spark, root, lake_root=lake_root).collect())
     assert first == [(1, "I", Decimal("5.000000")), (2, "J", Decimal("7.000000")), (3, "K", None)]
     again = sorted((r.InstrumentStatisticsKey, r.InstrumentId, r.Value) for r in stream_statistics_upsert(spark, root, lake_root=lake_root).collect())
