@@ -19,6 +19,7 @@ retention decision left to the operator.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -27,6 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import warehouse_dir
 
 _VERSION_PREFIX = "version-"
+_last_stamp = 0
+_stamp_lock = threading.Lock()
+
+
+def _next_stamp() -> int:
+    """Milliseconds since the epoch, strictly increasing within this process."""
+    global _last_stamp
+    with _stamp_lock:
+        _last_stamp = max(int(time.time() * 1000), _last_stamp + 1)
+        return _last_stamp
 
 
 def file_system(spark: SparkSession, path: str):
@@ -86,8 +97,7 @@ class Lake:
 
     # ---- writes ----------------------------------------------------------
     def new_version_path(self, name: str, tag: str | None = None) -> str:
-        stamp = f"{int(time.time() * 1000):015d}"
-        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{stamp}-{tag or uuid.uuid4().hex[:12]}"
+        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{_next_stamp():015d}-{tag or uuid.uuid4().hex[:12]}"
 
     def publish(
         self,

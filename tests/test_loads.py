@@ -123,3 +123,11 @@ def test_jdbc_extract_splits_by_key_and_keeps_every_row(spark, scratch_dir):
     assert read_query(spark, url, 'SELECT COUNT(*) AS N FROM INSTR', driver=driver).first()[0] == 50
     with pytest.raises(Exception):
         extract_warehouse_table(spark, url, "MISSING", driver=driver, lake_root=f"{scratch_dir}/lake")
+
+
+def test_back_to_back_publishes_keep_their_order(spark, scratch_dir):
+    lake = Lake(spark, f"{scratch_dir}/lake")
+    for n in range(1, 6):
+        lake.publish(spark.range(n), "quick")
+    assert lake.read("quick").count() == 5
+    assert len(lake.versions("quick")) == 5
