@@ -584,12 +584,13 @@ def save_checkpoint(spark: SparkSession, lake: Lake, bronze_table: str, moment)
 
 
 def saved_checkpoint(lake: Lake, bronze_table: str) -> tuple[dt.date, int] | None:
+    """The most recently saved checkpoint (date, hour) of ``bronze_table``, or None."""
     log_df = lake.read_log(CHECKPOINTS)
     if log_df is None:
         return None
     row = (
         log_df.where(F.col("BronzeTable") == bronze_table)
-        .orderBy(F.col("DateEventLoaded").desc(), F.col("HourEventFolder").desc())
+        .orderBy(F.col("SavedAt").desc(), F.col("DateEventLoaded").desc(), F.col("HourEventFolder").desc())
         .select("DateEventLoaded", "HourEventFolder")
         .first()
     )
