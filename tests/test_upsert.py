@@ -93,9 +93,10 @@ def test_repeated_upsert_inserts_nothing(spark):
     assert second.where(F.col("_change") != "kept").count() == 0
 
 
-def test_dense_keys_are_unique_dense_and_ordered(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_dense_keys_are_unique_dense_and_ordered(spark, single_task_rows):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(9)
-    keyed = assign_dense_keys(df, "k", 100, [F.col("v")]).collect()
+    keyed = assign_dense_keys(df, "k", 100, [F.col("v")], single_task_rows=single_task_rows).collect()
     assert sorted(r.k for r in keyed) == list(range(101, 5101))
     assert all(r.k == 101 + r.v for r in keyed)
 
