@@ -100,3 +100,85 @@ def test_hot_key_holding_a_third_of_rows(spark):
     newest_first = sorted(((r.d, r.n) for r in counts), reverse=True)
     assert newest_first[0][1] == sum(1 for k, _, d, v in rows if k == "hot" and d == newest_first[0][0])
     assert newest_first[-1][1] == 3000
+
+
+def model_rate_upsert(target, source, on_stale):
+    """Plain-Python statement of the versioned upsert, for comparison.
+
+    Rows are (key, currency, issue, created, id, rate); keys of new rows are
+    left out of the comparison except for their count and range.
+    """
+    complete = [s for s in source if None not in (s[0], s[1], s[2])]
+    best = {}
+    for cur, issue, created, rid, rate in complete:
+        rank = (created, rid is not None, rid or "", rate is not None, rate if rate is not None else 0)
+        if (cur, issue) not in best or rank > best[(cur, issue)][0]:
+            best[(cur, issue)] = (rank, (cur, issue, created, rid, rate))
+    reduced = [v for _, v in best.values()] + [s for s in source if None in (s[0], s[1], s[2])]
+    out, updated = [], 0
+    for key, cur, issue, created, rid, rate in target:
+        s = best.get((cur, issue), (None, None))[1] if cur is not None and issue is not None else None
+        if s is not None and created is not None and created <= s[2] and ((rid or "") != (s[3] or "") or created != s[2]):
+            out.append((key, cur, issue, s[2], s[3], s[4], "updated"))
+            updated += 1
+        else:
+            out.append((key, cur, issue, created, rid, rate, "kept"))
+    inserts = []
+    for cur, issue, created, rid, rate in reduced:
+        same_key = [t for t in target if cur is not None and issue is not None and t[1] == cur and t[2] == issue]
+        matched = created is not None and any(t[3] is not None and t[3] <= created for t in same_key)
+        if not matched and not (on_stale == "ignore" and same_key):
+            inserts.append((cur, issue, created, rid, rate))
+    return out, inserts
+
+
+rate_row = st.tuples(
+    st.sampled_from(["USD", "EUR", None]),
+    st.sampled_from([1, 2]),
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.sampled_from(["a", "b", "", None]),
+    st.sampled_from([1.0, 2.0, None]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(rate_row, max_size=6), st.lists(rate_row, max_size=8), st.sampled_from(["insert", "ignore"]))
+def test_versioned_upsert_equals_model(spark, gold_rows, source_rows, on_stale):
+    from decimal import Decimal
+
+    from strata.functions.dates import instant_literal
+    from strata.operators.upsert import versioned_rate_upsert
+
+    utc = dt.timezone.utc
+
+    def ts(n, hours=False):
+        return None if n is None else dt.datetime(2024, 1, 1, n if hours else 0, 0 if hours else n, tzinfo=utc)
+
+    def dec(x):
+        return None if x is None else Decimal(str(x))
+
+    silver = "IssueDate timestamp, IssueDateKey int, CreatedDate timestamp, CurrencyCode string, Id string, ExchangeRate decimal(18,6)"
+    gold_schema = "ExchangeRateKey bigint, " + silver + ", DWHCreated timestamp, DWHUpdated timestamp"
+    stamp = ts(1)
+    target = [(i + 1, cur, issue, created, rid, rate) for i, (cur, issue, created, rid, rate) in enumerate(gold_rows)]
+    gold = spark.createDataFrame(
+        [(k, ts(issue, True), 1, ts(created), cur, rid, dec(rate), stamp, stamp) for k, cur, issue, created, rid, rate in target], gold_schema
+    )
+    src = spark.createDataFrame([(ts(issue, True), 1, ts(created), cur, rid, dec(rate)) for cur, issue, created, rid, rate in source_rows], silver)
+    rows = versioned_rate_upsert(gold, src, instant_literal("2025-01-01T00:00:00Z"), on_stale).collect()
+
+    def back(r):
+        issue = r.IssueDate.hour if r.IssueDate is not None else None
+        created = r.CreatedDate.minute if r.CreatedDate is not None else None
+        rate = float(r.ExchangeRate) if r.ExchangeRate is not None else None
+        return r.CurrencyCode, issue, created, r.Id, rate
+
+    expected_existing, expected_inserts = model_rate_upsert(target, [(c, i, cr, rid, rt) for c, i, cr, rid, rt in source_rows], on_stale)
+    existing = sorted((r.ExchangeRateKey, *back(r), r._change) for r in rows if r._change != "inserted")
+    assert existing == sorted(expected_existing, key=lambda x: x[0])
+    new = [r for r in rows if r._change == "inserted"]
+    def key_of(x):
+        return tuple((v is None, v) for v in x)
+
+    assert sorted((back(r) for r in new), key=key_of) == sorted(expected_inserts, key=key_of)
+    assert sorted(r.ExchangeRateKey for r in new) == list(range(len(target) + 1, len(target) + len(new) + 1))
