@@ -182,3 +182,61 @@ def test_versioned_upsert_equals_model(spark, gold_rows, source_rows, on_stale):
 
     assert sorted((back(r) for r in new), key=key_of) == sorted(expected_inserts, key=key_of)
     assert sorted(r.ExchangeRateKey for r in new) == list(range(len(target) + 1, len(target) + len(new) + 1))
+
+
+def model_statistics_upsert(target, source):
+    """Plain-Python statement of the composite-key upsert (rows: key, instrument, type, currency, value)."""
+    def bkey(inst, typ, cur):
+        return (inst, typ, cur or "")
+
+    best = {}
+    for inst, typ, cur, value in source:
+        if inst is None or typ is None:
+            continue
+        rank = (value is not None, value if value is not None else 0, cur is not None, cur or "")
+        k = bkey(inst, typ, cur)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, (inst, typ, cur, value))
+    existing = []
+    for key, inst, typ, cur, value in target:
+        hit = best.get(bkey(inst, typ, cur)) if inst is not None and typ is not None else None
+        existing.append((key, inst, typ, hit[1][2], hit[1][3], "updated") if hit else (key, inst, typ, cur, value, "kept"))
+    target_keys = {bkey(i, t, c) for _, i, t, c, _ in target if i is not None and t is not None}
+    inserts = [v for k, (_, v) in best.items() if k not in target_keys] + [s for s in source if s[0] is None or s[1] is None]
+    return existing, inserts
+
+
+stats_row = st.tuples(st.sampled_from(["I", "J", None]), st.sampled_from(["T", None]), st.sampled_from(["USD", "", None]), st.sampled_from([1.0, 2.0, None]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(stats_row, max_size=6), st.lists(stats_row, max_size=8))
+def test_statistics_upsert_equals_model(spark, gold_rows, source_rows):
+    from decimal import Decimal
+
+    from strata.functions.dates import instant_literal
+    from strata.operators.upsert import composite_statistics_upsert
+
+    def dec(x):
+        return None if x is None else Decimal(str(x))
+
+    stamp = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    silver = "InstrumentId string, InstrumentKey bigint, YearFrom int, MonthFrom int, YearTo int, MonthTo int, Type string, Currency string, Value decimal(18,6)"
+    gold_schema = "InstrumentStatisticsKey bigint, " + silver + ", CompositeBbgid string, DWHCreated timestamp, DWHUpdated timestamp"
+    target = [(i + 1, inst, typ, cur, value) for i, (inst, typ, cur, value) in enumerate(gold_rows)]
+    gold = spark.createDataFrame([(k, inst, 1, 2024, 1, 2024, 2, typ, cur, dec(v), "B", stamp, stamp) for k, inst, typ, cur, v in target], gold_schema)
+    src = spark.createDataFrame([(inst, 1, 2024, 1, 2024, 2, typ, cur, dec(v)) for inst, typ, cur, v in source_rows], silver)
+    rows = composite_statistics_upsert(gold, src, instant_literal("2025-01-01T00:00:00Z")).collect()
+
+    def back(r):
+        return r.InstrumentId, r.Type, r.Currency, float(r.Value) if r.Value is not None else None
+
+    def order(x):
+        return tuple((v is None, v) for v in x)
+
+    expected_existing, expected_inserts = model_statistics_upsert(target, source_rows)
+    existing = sorted(((r.InstrumentStatisticsKey, *back(r), r._change) for r in rows if r._change != "inserted"), key=order)
+    assert existing == sorted(expected_existing, key=order)
+    new = [r for r in rows if r._change == "inserted"]
+    assert sorted((back(r) for r in new), key=order) == sorted(expected_inserts, key=order)
+    assert sorted(r.InstrumentStatisticsKey for r in new) == list(range(len(target) + 1, len(target) + len(new) + 1))
