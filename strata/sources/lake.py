@@ -7,8 +7,8 @@ interrupted write leaves a folder without it, and readers never see it: the
 current version is the newest folder that carries the marker.  Replacing a
 table is therefore atomic from a reader's view, and a failed load leaves the
 previous version in place.  The table is also registered in the session
-catalog (``CREATE TABLE … LOCATION`` then ``ALTER TABLE … SET LOCATION`` and
-``REFRESH``) for SQL users.
+catalog, in database ``strata_lake`` (``CREATE TABLE … LOCATION`` then
+``ALTER TABLE … SET LOCATION`` and ``REFRESH``), for SQL users.
 
 Append-only logs (load audit, ingest checkpoints) are written with
 ``mode('append')`` into ``<root>/<table>/log``.
@@ -50,7 +50,7 @@ def file_system(spark: SparkSession, path: str):
 class Lake:
     """A folder of versioned Parquet tables on any Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "strata_lake"):
         self.spark = spark
         self.root = (root or warehouse_dir(spark) + "/strata_lake").rstrip("/")
         self.database = database
@@ -148,11 +148,16 @@ class Lake:
 
     # ---- catalog ---------------------------------------------------------
     def catalog_name(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+        return f"{self.database}.{name}"
 
     def register(self, name: str, path: str) -> None:
-        """Point the catalog table at ``path`` and refresh cached file listings."""
+        """Point the catalog table at ``path`` and refresh cached file listings.
+
+        Tables live in their own database, so a temporary view of the same
+        name elsewhere in the session cannot shadow them.
+        """
         spark = self.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         qualified = self.catalog_name(name)
         if spark.catalog.tableExists(qualified):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")

@@ -20,7 +20,10 @@ def test_publish_replaces_and_keeps_previous_on_failure(spark, scratch_dir):
     with pytest.raises(Exception):
         lake.publish(failing, "t")
     assert lake.read("t").count() == 5
-    assert spark.table("t").count() == 5
+    assert spark.table("strata_lake.t").count() == 5
+    spark.range(1).createOrReplaceTempView("t")
+    lake.publish(spark.range(6), "t")
+    assert spark.table("strata_lake.t").count() == 6
 
 
 def test_audited_load_success_and_failure(spark, scratch_dir):
