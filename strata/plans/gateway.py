@@ -46,6 +46,7 @@ SUMMARY_COLUMNS = ["RunId", "Caller", "ActionId", "StartedAt", "Outcome", "Retur
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The report-gateway run log."""
     return read_table(spark, root, RUN_LOG)
 
 
@@ -127,6 +128,7 @@ def statistics_requests(log: DataFrame) -> DataFrame:
 
 
 def checked_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged statistics requests with their refusal reason and period bounds."""
     return reports.request_checks(statistics_requests(run_log(spark, root)), "Param1", "Param2", "Param3")
 
 

@@ -41,6 +41,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def market_data(spark: SparkSession, root: str) -> DataFrame:
+    """The market-data table."""
     return read_table(spark, root, "market_data")
 
 

@@ -49,6 +49,7 @@ POSITION_SCHEMA = StructType(
 
 
 def positions(spark: SparkSession, root: str) -> DataFrame:
+    """The position documents."""
     return read_table(spark, root, "positions")
 
 

@@ -16,10 +16,12 @@ COLUMNS = ["LoanId", "BorrowerKey", "LenderKey", "InstrumentId", "Recommendation
 
 
 def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The rerate recommendation fact."""
     return read_table(spark, root, "recommendations", COLUMNS)
 
 
 def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The borrower, lender and instrument dimensions by name."""
     return {name: read_table(spark, root, name) for name in ("borrowers", "lenders", "instruments")}
 
 
