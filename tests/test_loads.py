@@ -134,3 +134,26 @@ def test_back_to_back_publishes_keep_their_order(spark, scratch_dir):
         lake.publish(spark.range(n), "quick")
     assert lake.read("quick").count() == 5
     assert len(lake.versions("quick")) == 5
+
+
+def _rows_per_file(spark, path, columns):
+    df = spark.read.parquet(path).select(F.input_file_name().alias("_f"), *columns)
+    files = {}
+    for row in df.collect():
+        files.setdefault(row["_f"], []).append(tuple(row[c] for c in columns))
+    return files
+
+
+def test_compaction_writes_fewer_sorted_files(spark, scratch_dir):
+    from conftest import data_dir
+    from strata.plans import market
+
+    lake_root = f"{scratch_dir}/lake"
+    out = market.compact_market_data(spark, data_dir("sf0.01"), lake_root=lake_root, target_file_bytes=100_000)
+    path = Lake(spark, lake_root).current("market_data")
+    files = _rows_per_file(spark, path, ["InstrumentId", "ProviderKey", "MarketDate"])
+    assert 1 < len(files) <= 10
+    for rows in files.values():
+        keyed = [tuple((v is not None, v) for v in r) for r in rows]
+        assert keyed == sorted(keyed)
+    assert out.count() == spark.read.parquet(f"{data_dir('sf0.01')}/market_data.parquet").count()
