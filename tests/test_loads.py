@@ -157,3 +157,28 @@ def test_compaction_writes_fewer_sorted_files(spark, scratch_dir):
         keyed = [tuple((v is not None, v) for v in r) for r in rows]
         assert keyed == sorted(keyed)
     assert out.count() == spark.read.parquet(f"{data_dir('sf0.01')}/market_data.parquet").count()
+
+
+def test_snapshot_reload_is_compacted_and_sorted(spark, scratch_dir):
+    from conftest import data_dir
+    from strata.plans import rates
+
+    lake_root = f"{scratch_dir}/lake"
+    out = rates.load_rate_snapshot(spark, data_dir("sf0.01"), lake_root=lake_root)
+    files = _rows_per_file(spark, Lake(spark, lake_root).current("bronze_exchangerate"), ["CurrencyCode", "IssueDate"])
+    assert len(files) == 1
+    rows = [tuple((v is not None, v) for v in r) for r in next(iter(files.values()))]
+    assert rows == sorted(rows) and len(rows) == out.count()
+
+
+def test_quarantine_passes_only_valid_rows_to_silver(spark, scratch_dir):
+    from conftest import data_dir
+    from strata.plans import rates
+
+    lake_root = f"{scratch_dir}/lake"
+    rejected = rates.quarantine_rate_events(spark, data_dir("sf0.01"), lake_root=lake_root)
+    silver = Lake(spark, lake_root).read(rates.SILVER_VALIDATED)
+    assert rejected.count() > 0
+    assert silver.where(F.col("CurrencyCode").isNull() | F.col("IssueDate").isNull() | F.col("CreatedDate").isNull()
+                        | F.col("ExchangeRate").isNull() | F.col("Id").isNull()).count() == 0
+    assert silver.groupBy("CurrencyCode", "IssueDate").count().where(F.col("count") > 1).count() == 0
