@@ -163,3 +163,19 @@ def test_truncated_body_yields_no_fields(spark):
     landed = spark.createDataFrame([(cut, "r/0/2024/01/21/11/f.avro")], "Body binary, FilePath string")
     row = rates.bronze_rows(landed).first()
     assert (row.Id, row.CurrencyCode, row.CreatedDate, row.HourEventFolder) == (None, None, None, "11")
+
+
+def test_catch_up_resumes_after_the_last_saved_hour(spark, scratch_dir):
+    from conftest import data_dir
+
+    root, lake_root = data_dir("sf0.01"), f"{scratch_dir}/lake"
+    # A first run that stopped after the hours up to 2024-03-29 21:00 ...
+    first = rates.catch_up_event_hours(spark, root, "2024-03-29", 18, "2024-03-29T20:10:00Z", lake_root=lake_root, scope="desk")
+    assert [r.Step for r in first.orderBy("Step").collect()] == [1, 2, 3, 4]
+    # ... and the restart over the full range, which resumes at step 5.
+    final = rates.catch_up_event_hours(spark, root, "2024-03-29", 18, "2024-03-30T01:30:00Z", lake_root=lake_root, scope="desk").orderBy("Step").collect()
+    assert [r.Step for r in final] == list(range(1, 10))
+    assert len({r.HourStart for r in final}) == 9
+    landed = spark.read.parquet(f"{root}/rate_events.parquet")
+    expected = landed.where(F.col("FilePath").rlike("/2024/03/29/18/")).count()
+    assert final[0].Rows == expected
