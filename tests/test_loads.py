@@ -182,3 +182,15 @@ def test_quarantine_passes_only_valid_rows_to_silver(spark, scratch_dir):
     assert silver.where(F.col("CurrencyCode").isNull() | F.col("IssueDate").isNull() | F.col("CreatedDate").isNull()
                         | F.col("ExchangeRate").isNull() | F.col("Id").isNull()).count() == 0
     assert silver.groupBy("CurrencyCode", "IssueDate").count().where(F.col("count") > 1).count() == 0
+
+
+def test_environment_naming():
+    from strata.sources.tables import lake_table_name, snapshot_name, warehouse_table_name
+
+    assert lake_table_name("exchangerate", "Sales") == "sales_exchangerate"
+    assert lake_table_name("exchangerate", "  ") == "exchangerate"
+    assert snapshot_name("rate_snapshot", "sales") == "Sales_rate_snapshot"
+    assert warehouse_table_name("factinstrumentstatistics", "") == "MainWH.factinstrumentstatistics"
+    assert warehouse_table_name("factinstrumentstatistics", "uat") == "UatWH.factinstrumentstatistics"
+    with pytest.raises(ValueError):
+        lake_table_name("t", "sales; drop")
