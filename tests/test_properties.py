@@ -240,3 +240,32 @@ def test_statistics_upsert_equals_model(spark, gold_rows, source_rows):
     new = [r for r in rows if r._change == "inserted"]
     assert sorted((back(r) for r in new), key=order) == sorted(expected_inserts, key=order)
     assert sorted(r.InstrumentStatisticsKey for r in new) == list(range(len(target) + 1, len(target) + len(new) + 1))
+
+
+instant = st.tuples(
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 12, 31)),
+    st.sampled_from(["", "Z", "+02:00", "-05:30", "+00:00"]),
+    st.sampled_from(["seconds", "millis", "date"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(instant, min_size=1, max_size=40))
+def test_instant_parsing_equals_python(spark, values):
+    from strata.functions.dates import date_key, parse_instant
+
+    texts, expected = [], []
+    for moment, zone, form in values:
+        if form == "date":
+            text = moment.strftime("%Y-%m-%d")
+            aware = dt.datetime(moment.year, moment.month, moment.day, tzinfo=dt.timezone.utc)
+        else:
+            base = moment.strftime("%Y-%m-%dT%H:%M:%S") + (f".{moment.microsecond // 1000:03d}" if form == "millis" else "")
+            text = base + zone
+            aware = dt.datetime.fromisoformat(base.replace("Z", "") + (zone.replace("Z", "+00:00") or "+00:00"))
+        texts.append((text,))
+        expected.append(aware.astimezone(dt.timezone.utc))
+    df = spark.createDataFrame(texts, "s string").select(parse_instant(F.col("s")).alias("t"))
+    got = df.select("t", date_key(F.col("t")).alias("k")).collect()
+    assert [r.t.replace(tzinfo=dt.timezone.utc) for r in got] == expected
+    assert [r.k for r in got] == [int(e.strftime("%Y%m%d")) for e in expected]
