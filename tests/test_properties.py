@@ -269,3 +269,39 @@ def test_instant_parsing_equals_python(spark, values):
     got = df.select("t", date_key(F.col("t")).alias("k")).collect()
     assert [r.t.replace(tzinfo=dt.timezone.utc) for r in got] == expected
     assert [r.k for r in got] == [int(e.strftime("%Y%m%d")) for e in expected]
+
+
+period_row = st.tuples(st.sampled_from(["A", "b", "C ", None]), st.one_of(st.none(), st.integers(2021, 2024)), st.one_of(st.none(), st.integers(1, 12)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(period_row, min_size=1, max_size=15),
+    st.lists(st.sampled_from(["a", "C", " b "]), max_size=2),
+    st.lists(st.integers(2021, 2024), max_size=2),
+    st.lists(st.tuples(st.integers(2021, 2024), st.integers(1, 12)), max_size=2),
+)
+def test_statistics_report_equals_brute_force(spark, rows, ids, years, months):
+    from strata.operators.reports import statistics_report
+
+    schema = "Row int, InstrumentId string, YearFrom int, MonthFrom int, YearTo int, MonthTo int, Type string"
+    df = spark.createDataFrame([(i, inst, y, m, y, m, "T") for i, (inst, y, m) in enumerate(rows)], schema)
+    id_text = ",".join(ids) or None
+    year_text = ",".join(str(y) for y in years) or None
+    month_text = ",".join(f"{y}-{m}" for y, m in months) or None
+    got = sorted(r.Row for r in statistics_report(df, id_text, year_text, month_text).collect())
+
+    folded = {t.strip(" \t\r\n").rstrip(" ").lower() for t in ids if t.strip()}
+    all_years = years + [y for y, _ in months]
+    month_numbers = [m for _, m in months]
+
+    def keep(inst, y, m):
+        if folded and (inst is None or inst.rstrip(" ").lower() not in folded):
+            return False
+        if all_years and (y is None or not min(all_years) <= y <= max(all_years)):
+            return False
+        if month_numbers and (m is None or not min(month_numbers) <= m <= max(month_numbers)):
+            return False
+        return True
+
+    assert got == [i for i, (inst, y, m) in enumerate(rows) if keep(inst, y, m)]
