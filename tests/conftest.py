@@ -4,16 +4,10 @@ import time
 
 import pytest
 
-from rowcompare import TABLES, assert_same_rows, duck_rows, normalize_rows
-
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -40,6 +34,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="strata-case-")
-
-
-__all__ = ["TABLES", "assert_same_rows", "duck_rows", "normalize_rows", "data_dir"]

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import os
 
 TABLES = [
     "instruments", "borrowers", "lenders", "market_data", "rate_events", "rate_snapshot", "rate_gold",
@@ -10,6 +11,10 @@ TABLES = [
 ]
 
 
+def data_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import normalize_rows
+from rowcompare import normalize_rows
 from strata.plans import gateway, positions
 from strata.streaming.events import LANDED_SCHEMA, stream_rate_events
 from strata.streaming.runs import stream_run_summary

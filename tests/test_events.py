@@ -166,7 +166,7 @@ def test_truncated_body_yields_no_fields(spark):
 
 
 def test_catch_up_resumes_after_the_last_saved_hour(spark, scratch_dir):
-    from conftest import data_dir
+    from rowcompare import data_dir
 
     root, lake_root = data_dir("sf0.01"), f"{scratch_dir}/lake"
     # A first run that stopped after the hours up to 2024-03-29 21:00 ...

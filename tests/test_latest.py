@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import normalize_rows
+from rowcompare import normalize_rows
 from strata.operators.latest import latest_values, newest_day_conflicts, running_count
 
 SCHEMA = "k string, p bigint, d date, v double"

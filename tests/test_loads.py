@@ -145,7 +145,7 @@ def _rows_per_file(spark, path, columns):
 
 
 def test_compaction_writes_fewer_sorted_files(spark, scratch_dir):
-    from conftest import data_dir
+    from rowcompare import data_dir
     from strata.plans import market
 
     lake_root = f"{scratch_dir}/lake"
@@ -160,7 +160,7 @@ def test_compaction_writes_fewer_sorted_files(spark, scratch_dir):
 
 
 def test_snapshot_reload_is_compacted_and_sorted(spark, scratch_dir):
-    from conftest import data_dir
+    from rowcompare import data_dir
     from strata.plans import rates
 
     lake_root = f"{scratch_dir}/lake"
@@ -172,7 +172,7 @@ def test_snapshot_reload_is_compacted_and_sorted(spark, scratch_dir):
 
 
 def test_quarantine_passes_only_valid_rows_to_silver(spark, scratch_dir):
-    from conftest import data_dir
+    from rowcompare import data_dir
     from strata.plans import rates
 
     lake_root = f"{scratch_dir}/lake"

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from strata.operators.latest import latest_values
 from strata.plans import market, rates
 

@@ -139,7 +139,7 @@ def test_duplicate_new_key_keeps_greatest_value(spark):
 
 
 def test_broadcast_and_shuffle_paths_agree(spark):
-    from conftest import data_dir, normalize_rows
+    from rowcompare import data_dir, normalize_rows
     from strata.sources.tables import read_table
 
     root = data_dir("sf0.01")
