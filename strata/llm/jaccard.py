@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact Jaccard join of word shingles by a token-group matrix.
 
 1. Documents with equal shingle sets form one class, which takes part once.
-2. Classes that share a minimum hash are compared with the smallest of them.
+2. Classes that share minimum hashes are compared with a few of their kind.
    Links found so partition most similar documents into groups.
 3. Every class emits its rarest shingles, just enough that two linked classes
    must share several.  The matrix holds these shingles by group.  A class
@@ -29,6 +29,8 @@ from strata.llm.tokens import mix, split_words, text_slices, windows
 MATCHES = 3
 #: Minimum hashes per document; more of them leave less to the matrix.
 MIN_HASHES = 4
+#: Classes that each class is compared with for each of its minimum hashes.
+HUBS = 3
 #: Counters of the frequency sketch that orders shingles from rare to common.
 SKETCH_SLOTS = 1 << 22
 _PART = 1 << 16
@@ -65,7 +67,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     profiles = stored(_profiles(documents, words))
     classes = stored(profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("lows").alias("lows")).where("id is not null"))
 
-    links = stored(_linked(documents, _same_minimum(classes), words, percent))
+    links = stored(_linked(documents, _alike(classes, percent), words, percent))
     groups = connected_components(links)
     opened = _opened(_emitted(documents, words, percent), classes, groups, percent)
     copies = profiles.join(classes.select("set_key", "n_shingles", "id"), ["set_key", "n_shingles"]).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
@@ -76,6 +78,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
+def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Of several rows with one doc_id one stays.  Rows without doc_id all stay.
+    """
+    groups = stored(near_duplicates(documents, words, percent).where("doc_id is not null"))
+    fate = groups.groupBy("doc_id").agg(F.count("*").alias("copies"), F.min("component_id").alias("component_id"))
+    touched = stored(fate.where("copies > 1 or doc_id != component_id"))
+    again = touched.where("doc_id = component_id").select("doc_id")
+    single = documents.join(sized(touched.select("doc_id")), "doc_id", "left_anti")
+    return single.unionByName(documents.join(sized(again), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+
+
 def _profiles(documents: DataFrame, words: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,11 +111,22 @@ def _longs(values: list[int] | np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
-def _same_minimum(classes: DataFrame) -> DataFrame:
-    """Pairs of each class and the smallest class with the same minimum hash."""
+def _alike(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share most minimum hashes.
+
+    Each class meets ``HUBS`` classes drawn by hash from those that share one of
+    its minimum hashes, so a large group of near copies holds together although
+    its members are not all similar to one another.
+    """
     lows = classes.select("id", F.posexplode("lows").alias("which", "low"))
-    smallest = lows.groupBy("which", "low").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    return lows.join(smallest, ["which", "low"]).where("id != a").select("a", F.col("id").alias("b")).distinct()
+    hubs = F.array(*(F.min_by("id", F.xxhash64("id", "which", F.lit(draw))) for draw in range(HUBS)))
+    drawn = lows.groupBy("which", "low").agg(hubs.alias("hubs"), F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    met = lows.join(drawn, ["which", "low"]).select("id", F.explode(F.array_distinct("hubs")).alias("hub")).where("id != hub")
+    pairs = met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    sides = [classes.select(F.col("id").alias(x), F.col("lows").alias(f"{x}_lows"), F.col("n_shingles").alias(f"{x}_size")) for x in "ab"]
+    agreeing = F.size(F.filter(F.zip_with("a_lows", "b_lows", lambda x, y: x == y), lambda same: same))
+    fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(fits & (agreeing * 2 >= MIN_HASHES)).select("a", "b")
 
 
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

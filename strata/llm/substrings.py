@@ -27,10 +27,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.shared import sized, stored
 from strata.llm.tokens import mix, rows_of, span_hashes, split_words, text_slices, windows
 
+_COUNTS = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -100,7 +102,7 @@ def window_names(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nd
 
 
 def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
-    """Return (doc_id, n_words, n_removed, kept) for every row of ``documents``.
+    """Return (row, n_words, n_removed, kept) for every row of ``documents``; ``row`` holds its columns.
 
     Words are split at ASCII white space.  A window is ``size`` consecutive
     words of one document; words covered by a window that also starts in a
@@ -109,7 +111,9 @@ def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     doc_id count as one document.  Rows without doc_id lose nothing and make no
     other row lose anything.
     """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    carried = F.struct(*(documents[name] for name in documents.columns if name != "text")).alias("row")
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"), carried)
+    documents = rows.drop("row")
     key = ["doc_id", "text_key"]
     digests = stored(documents.where("doc_id is not null and text is not null").select(*key, F.md5("text").alias("digest")))
     copies = digests.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
@@ -123,7 +127,9 @@ def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     cuts = stored(repeats.mapInArrow(_cuts(size), "doc_id long, text_key long, cuts array<int>"))
     cuts = cuts.unionByName(copies.select(*key, F.array(F.lit(0), F.lit(-1)).alias("cuts")))
     cuts = sized(stored(cuts))
-    return documents.join(cuts, key, "left").select("doc_id", "text", "cuts").mapInArrow(_without(size), "doc_id long, n_words long, n_removed long, kept string")
+    rows = rows.join(cuts, key, "left").select("row", "text", "cuts")
+    kept = rows.mapInArrow(_without(size), StructType([*rows.schema.fields[:2], *_COUNTS.fields]))
+    return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).drop("text")
 
 
 def _shared_names(documents: DataFrame, size: int) -> DataFrame:
@@ -198,12 +204,12 @@ def _without(size: int):
                 counts.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
                 kept.append(b" ".join(compress(words, keep) if removed[-1] else words))
-            yield pa.record_batch([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+            yield pa.record_batch([batch["row"], batch["text"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["row", "text", *_COUNTS.names])
 
     return cut
 
 
 def repeated_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document once words of repeated 13-word windows are gone, as a digest."""
-    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=13)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), size=13)
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,7 +8,8 @@ import pytest
 from strata.llm.jaccard import near_duplicates
 from strata.llm.substrings import remove_repeats
 
-SCHEMA = "doc_id long, text string, lang string, component_id string, names string"
+#: The last columns clash with names that the jobs use themselves.
+SCHEMA = "doc_id long, text string, lang string, component_id string, text_key string"
 
 
 def made_up_texts(seed=3):
@@ -84,7 +85,7 @@ def test_removed_words_equal_those_of_all_windows(spark, size):
     rows = made_up_texts(size)
     got = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5), size).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == brute_removal(rows, size)
+    assert {r.row.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == brute_removal(rows, size)
 
 
 def test_tables_without_rows_or_ids(spark):
@@ -93,4 +94,4 @@ def test_tables_without_rows_or_ids(spark):
     same = " ".join("abcdefghijklmnopqrs")
     rows = spark.createDataFrame([(None, same, "", "", ""), (7, same, "", "", ""), (8, None, "", "", "")], SCHEMA)
     assert {(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()} == {(None, None), (7, 7), (8, 8)}
-    assert {(r.doc_id, r.n_removed) for r in remove_repeats(rows).collect()} == {(None, 0), (7, 0), (8, 0)}
+    assert {(r.row.doc_id, r.n_removed) for r in remove_repeats(rows).collect()} == {(None, 0), (7, 0), (8, 0)}
