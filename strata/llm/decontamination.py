@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import rows_of, split_words, text_slices, windows
+from strata.llm.tokens import rows_of, small_batches, split_words, text_slices, windows
 
 #: Items of one index; a larger benchmark is searched index by index.
 INDEX_ITEMS = 512
@@ -132,7 +132,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search_with(index: Index):
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for start, _, data, offsets in text_slices(batch["text"]) if len(index.terms) else ():
                 words = split_words(data, offsets, lower=True)

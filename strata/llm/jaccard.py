@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shared import sized, stored
-from strata.llm.tokens import mix, split_words, text_slices, windows
+from strata.llm.tokens import mix, small_batches, split_words, text_slices, windows
 
 #: Linked documents share at least so many of the shingles they emit.
 MATCHES = 3
@@ -93,7 +93,7 @@ def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 def _profiles(documents: DataFrame, words: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, lows = [], [], []
             for own in shingle_sets(batch["text"], words):
                 sizes.append(len(own))
@@ -132,7 +132,7 @@ def _alike(classes: DataFrame, percent: int) -> DataFrame:
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for i, own in enumerate(shingle_sets(batch["text"], words)):
                 yield pa.record_batch([batch["doc_id"].slice(i, 1), pa.ListArray.from_arrays(np.array([0, len(own)], np.int32), _longs(own))], ["id", "shingles"])
 
@@ -148,7 +148,7 @@ def _frequencies(documents: DataFrame, words: int) -> np.ndarray:
     """A sketch of fixed size: for each slot of shingle hashes, the scaled logarithm of its count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_SLOTS, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, _, data, offsets in text_slices(batch["text"]):
                 found = split_words(data, offsets, lower=True)
                 slots, times = np.unique(_slots(windows(found.hashes, found.first, words)[0]), return_counts=True)
@@ -180,7 +180,7 @@ def _emitted(documents: DataFrame, words: int, percent: int) -> DataFrame:
     levels = _frequencies(documents, words)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, keys, sizes = [], [], []
             for own in shingle_sets(batch["text"], words):
                 if not (size := len(own)):

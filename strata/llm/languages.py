@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import mix, text_slices
+from strata.llm.tokens import mix, small_batches, text_slices
 
 #: An n-gram belongs to a language if it makes up so much of its text ...
 LEAST_SHARE = 2e-6
@@ -53,7 +53,7 @@ def fit(documents: DataFrame) -> Filters:
     """Count the n-grams of all rows (text, lang) whose lang is not null, and build the filters."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             langs = np.array(batch["lang"].to_pylist(), object)
             for lang in set(langs):
                 for _, _, data, offsets in text_slices(batch["text"].filter(pa.array(langs == lang))):
@@ -92,7 +92,7 @@ def predict(documents: DataFrame, filters: Filters) -> DataFrame:
     that is first by name; so do texts too short for an n-gram, with score 0.
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names, scores = [], []
             for start, _, data, offsets in text_slices(batch["text"]):
                 first, second = _slots(_ngrams(data))

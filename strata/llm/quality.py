@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import mix, rows_of, split_words, text_slices
+from strata.llm.tokens import mix, rows_of, small_batches, split_words, text_slices
 
 #: About so many rated rows are drawn, by a hash of doc_id, to fit the model.
 SAMPLE_ROWS = 20_000
@@ -92,7 +92,7 @@ def fit(documents: DataFrame, ratings: DataFrame, rows: int = SAMPLE_ROWS) -> Mo
     drawn = F.broadcast(ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [(index.astype(np.int32).tobytes(), value.astype(np.float32).tobytes()) for index, value in text_features(batch["text"])]
             yield pa.record_batch([batch["doc_id"], batch["grade"], *(pa.array([row[i] for row in packed], pa.binary()) for i in (0, 1))], ["doc_id", "grade", "features", "values"])
 
@@ -109,7 +109,7 @@ def grade(documents: DataFrame, model: Model) -> DataFrame:
     are judged by their form alone.
     """
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             position = np.array([model.weights[index] @ value for index, value in text_features(batch["text"])]).reshape(-1, 1)
             chances = 1 / (1 + np.exp(-np.clip(position - model.thresholds, -40, 40)))
             yield pa.record_batch([batch["doc_id"], pa.array(chances.sum(1)), pa.array(list(chances), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "at_least"])

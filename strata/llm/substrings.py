@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm.shared import sized, stored
-from strata.llm.tokens import mix, rows_of, span_hashes, split_words, text_slices, windows
+from strata.llm.tokens import mix, rows_of, small_batches, span_hashes, split_words, text_slices, windows
 
 _COUNTS = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -140,7 +140,7 @@ def _shared_names(documents: DataFrame, size: int) -> DataFrame:
     which opens a few windows in vain.
     """
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for start, end, data, offsets in text_slices(batch["text"]):
                 words = split_words(data, offsets)
                 found, _, begins = window_names(words.hashes, words.first, size)
@@ -161,7 +161,7 @@ def _shared_names(documents: DataFrame, size: int) -> DataFrame:
 
 def _opened(size: int):
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for start, end, data, offsets in text_slices(batch["text"]):
                 words = split_words(data, offsets)
                 found, whole, begins = window_names(words.hashes, words.first, size)
@@ -192,7 +192,7 @@ def _cuts(size: int):
 def _without(size: int):
     """Cut the stretches out; an end of -1 stands for the whole text of a copy."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, removed, kept = [], [], []
             for text, cuts in zip(batch["text"], batch["cuts"], strict=True):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []

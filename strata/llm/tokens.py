@@ -21,6 +21,13 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cut batches into short ones, so that what is made from a batch of texts stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 class Words(NamedTuple):
     """Words of a slice of texts, in order."""
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.shared import stored
+from strata.llm.tokens import small_batches
 
 #: About so many labelled rows are drawn, by a hash of doc_id, to fit the model.
 SAMPLE_ROWS = 50_000
@@ -34,7 +35,7 @@ PUNCTUATION = QUOTES + ".,;:!?()[]{}*_-–—…<>/\\|#@&%+=~^"
 REPORTING = frozenset("said says called wrote quoted quote word term slur sagte nannte schrieb wort zitat dit écrit mot terme citation dijo llamó escribió palabra cita".split())
 ADDRESSING = frozenset("you your you're u du dich dein ihr euch tu toi vous tú te usted ustedes".split())
 #: At most so many words are remembered as harmless by a worker.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 _STEM, _WORD = 0, 1
 
 
@@ -211,7 +212,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _features(draft)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.record_batch([batch["toxic"], *map(pa.array, features(batch["text"].to_pylist()).T)], ["toxic", "a", "b", "c"])
 
     table = np.array(sample.mapInArrow(measured, "toxic int, a double, b double, c double").collect(), float)
@@ -222,7 +223,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``score`` (0 to 1) for the whole text of each row; null and empty texts get that of a text without terms."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _features(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             x = features(batch["text"].to_pylist())
             scores = 1 / (1 + np.exp(-np.clip(model.weights[0] + x @ np.array(model.weights[1:]), -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
