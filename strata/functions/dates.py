@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date or date-time, optionally with Z or a +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# An ISO-8601 date or date-time, optionally with Z or an offset (+hh:mm, +hhmm or +hh).
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_HAS_ZONE = r"(Z|[T ]\d{2}:.*[+-]\d{2}(:?\d{2})?|\d{4}-\d{2}-\d{2}[+-]\d{2}(:?\d{2})?)$"
+_OFFSET = r"([+-]\d{2}):?(\d{2})?$"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 DAY_SECONDS = 86400
@@ -27,12 +28,16 @@ def parse_instant(text: Column) -> Column:
 
     A missing zone is read as UTC and a bare date as midnight UTC.
     """
+    accepted = text.rlike(ISO_INSTANT)
+    text = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")  # the cast wants seconds
+    minutes = F.regexp_extract(text, r"[+-]\d{2}:?(\d{2})$", 1)
     zoned = (
         F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(_HAS_ZONE), text)
+        .when(text.endswith("Z"), text)
+        .when(text.rlike(_HAS_ZONE), F.concat(F.regexp_replace(text, _OFFSET, "$1:"), F.when(minutes == "", "00").otherwise(minutes)))
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
+    return F.when(accepted, zoned.try_cast("timestamp"))
 
 
 def is_iso_instant(text: Column) -> Column:

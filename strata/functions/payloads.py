@@ -21,7 +21,7 @@ EVENT_BODY_SCHEMA = StructType(
         StructField("CreatedDate", StringType()),
         StructField(
             "Data",
-            StructType([StructField("IssueDate", StringType()), StructField("ExchangeRate", RATE_TYPE)]),
+            StructType([StructField("IssueDate", StringType()), StructField("ExchangeRate", StringType())]),
         ),
     ]
 )
@@ -42,8 +42,13 @@ def body_text(body: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True for text holding a JSON object; False for NULL, empty, invalid or non-object JSON."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True for text holding one JSON object and nothing else; False for NULL, empty, invalid or other JSON.
+
+    The keys are read without looking past the object, so the text must also be
+    the only element of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def decode_body(body: Column, schema: StructType = EVENT_BODY_SCHEMA) -> Column:
@@ -65,5 +70,8 @@ def flatten(decoded: Column, mapping: dict[str, str] = BODY_FIELDS) -> list[Colu
         c = decoded
         for part in path.split("."):
             c = c.getField(part)
+        if alias == "ExchangeRate":
+            # Read as text first: the JSON reader takes "1,5" for 15.
+            c = c.try_cast(RATE_TYPE)
         out.append(c.alias(alias))
     return out

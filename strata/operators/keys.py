@@ -1,7 +1,6 @@
 """Dense surrogate keys and key maxima.
 
-New rows get the keys ``base+1 … base+n`` in a stated order.  Small sets
-(counted first) use one ordered window.  For larger ones a global
+New rows get the keys ``base+1 … base+n`` in a stated order.  A global
 ``row_number()`` would move every row to one partition, so instead the rows
 are range-partitioned and sorted by the order, materialised with a reliable
 checkpoint so the sampled range boundaries cannot move between the two passes
@@ -19,24 +18,13 @@ from strata.session import checkpoint_dir
 
 
 def max_key(df: DataFrame, key: str) -> int:
-    """Highest key in ``df``, or 0 for an empty table."""
+    """Highest key in ``df``; 0 for an empty table or if no key is positive."""
     value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+    return max(int(value), 0) if value is not None else 0
 
 
-# Insert sets of at most this many rows (counted first) are numbered by one ordered window in a single task.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def assign_dense_keys(df: DataFrame, key: str, base: int, order: list[Column], single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Add ``key`` numbering the rows ``base+1 …`` in ``order`` (dense, unique).
-
-    A set proven to hold at most ``single_task_rows`` rows is numbered by one
-    ``row_number()`` window (one task, no checkpoint); larger sets take the
-    range-partitioned, checkpointed path below.
-    """
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        return df.withColumn(key, (F.lit(base) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
+def assign_dense_keys(df: DataFrame, key: str, base: int, order: list[Column]) -> DataFrame:
+    """Add ``key`` numbering the rows ``base+1 …`` in ``order`` (dense, unique)."""
     checkpoint_dir(df.sparkSession)
     fixed = df.orderBy(*order).checkpoint(eager=True)
     tagged = fixed.select(

@@ -9,6 +9,7 @@ than a rewrite, and a crash can never leave two rows flagged.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -80,30 +81,28 @@ def _append_audit(spark: SparkSession, lake: Lake, layer: str, table_name: str,
 def audited_load(
     lake: Lake,
     table: str,
-    changes: DataFrame,
+    changes: Callable[[], DataFrame],
     *,
     layer: str,
     table_name: str,
     now,
+    tag: str | None = None,
 ) -> LoadOutcome:
-    """Publish ``changes`` (minus ``_change``) as the new ``table`` and audit the load.
+    """Publish what ``changes`` returns (minus ``_change``) as the new ``table`` and audit the load.
 
     The new version becomes current only if the whole write commits.  Updated
     and inserted counts are observed during the write itself.  On failure the
     current version is untouched, an audit row with zero counts, error flag 1
     and the first 500 characters of the error is appended, and the error is
-    raised again.
+    raised again.  ``changes`` is called here because building the rows already
+    reads the sources, which can fail too.
     """
-    spark = changes.sparkSession
+    spark = lake.spark
     utc_instant(now)
     observation = Observation(f"load_{table}")
-    observed = changes.observe(
-        observation,
-        F.count_if(F.col(CHANGE) == "updated").alias("updated"),
-        F.count_if(F.col(CHANGE) == "inserted").alias("inserted"),
-    )
+    counts = [F.count_if(F.col(CHANGE) == change).alias(change) for change in ("updated", "inserted")]
     try:
-        path = lake.publish(observed.drop(CHANGE), table)
+        path = lake.publish(changes().observe(observation, *counts).drop(CHANGE), table, tag=tag)
         metrics = observation.get
     except Exception as err:
         _append_audit(spark, lake, layer, table_name, now, 0, 0, str(err)[:ERROR_TEXT_LIMIT])

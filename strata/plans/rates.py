@@ -149,7 +149,7 @@ def events_in_hours(events: DataFrame, start: dt.datetime, end: dt.datetime) ->
     pending range is one range predicate on the path's folder key.
     """
     key = hour_folder_key(F.col("FilePath"))
-    return events.where((key >= _hour_key(start)) & (key <= _hour_key(end)))
+    return events.where((key >= _hour_key(start)) & (key <= _hour_key(end)) & folder_hour(F.col("FilePath")).isNotNull())
 
 
 def pending_event_hours(
@@ -448,10 +448,10 @@ def rate_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "rate_gold"), read_table(spark, root, "rate_snapshot")
 
 
-def load_gold_rates(lake: Lake, target: DataFrame, source: DataFrame, now, on_stale: str = "insert", table: str = GOLD):
+def load_gold_rates(lake: Lake, target: DataFrame, source: DataFrame, now, on_stale: str = "insert", table: str = GOLD, tag: str | None = None):
     """Upsert ``source`` into ``target``, publish it all-or-nothing and audit the load."""
-    changes = versioned_rate_upsert(target, source, instant_literal(now), on_stale)
-    return audited_load(lake, table, changes, layer=GOLD_LAYER, table_name=GOLD_AUDIT_NAME, now=now)
+    changes = lambda: versioned_rate_upsert(target, source, instant_literal(now), on_stale)
+    return audited_load(lake, table, changes, tag=tag, layer=GOLD_LAYER, table_name=GOLD_AUDIT_NAME, now=now)
 
 
 def upsert_exchange_rates(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None) -> DataFrame:
@@ -609,10 +609,10 @@ def events_to_gold_rates(
 ) -> DataFrame:
     """Catch up pending hours, build silver, upsert gold with an audited load, then advance the checkpoint.
 
-    With ``resume=True`` the start comes from the last saved checkpoint when
-    there is one.  The checkpoint is saved only after gold and its audit row
-    are written, so a rerun after a failure reads the same hours again and
-    yields the same gold table.
+    With ``resume=True`` the start comes from the last saved checkpoint, and the
+    target is the gold table of the last load, when there is one.  The
+    checkpoint is saved after gold.  A gold version is named by the hour it
+    reaches, so a run that stopped between the two is not applied twice.
     """
     lake = Lake(spark, lake_root)
     if resume:
@@ -623,8 +623,13 @@ def events_to_gold_rates(
     bronze = ingest(spark, lake, landed) if landed is not None else spark.createDataFrame([], BRONZE_SCHEMA)
     silver = newest_versions(conform(bronze))
     silver_path = lake.publish(silver, SILVER)
-    target = read_table(spark, root, "rate_gold")
-    outcome = load_gold_rates(lake, target, spark.read.parquet(silver_path), now)
+    current = lake.current(GOLD) if resume else None
+    tag = f"until{utc_instant(now):%Y%m%d%H}"
+    if current is not None and current.endswith(tag):
+        save_checkpoint(spark, lake, BRONZE_EVENTS, now)
+        return spark.read.parquet(current)
+    target = read_table(spark, root, "rate_gold") if current is None else spark.read.parquet(current)
+    outcome = load_gold_rates(lake, target, spark.read.parquet(silver_path), now, tag=tag)
     save_checkpoint(spark, lake, BRONZE_EVENTS, now)
     return spark.read.parquet(outcome.path)
 

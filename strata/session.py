@@ -30,8 +30,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test), a folder under the warehouse
-    directory is used and registered with the SparkContext.
+    When the session names none (a local test), it is always the same folder
+    under the warehouse directory, so streams find their progress again.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -39,11 +39,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     fallback = warehouse_dir(spark) + "/_checkpoints"
-    sc.setCheckpointDir(fallback)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(fallback)
     return fallback
 
 

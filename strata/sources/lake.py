@@ -121,7 +121,13 @@ class Lake:
             out = out.repartition(files)
         path = self.new_version_path(name, tag)
         out.write.mode("errorifexists").parquet(path)
-        self.register(name, path)
+        try:
+            self.register(name, path)
+        except Exception:
+            # Without this the version just written would count as current although the load failed.
+            fs, written = file_system(self.spark, path)
+            fs.delete(written, True)
+            raise
         return path
 
     def publish_version(self, df: DataFrame, name: str, version: int) -> str | None:

@@ -1,7 +1,7 @@
 """Shared plumbing for the file-stream jobs: sources, checkpoints and runs.
 
-A stream reads new files of one table under a folder (``pathGlobFilter``
-selects the table's files), with a declared schema.  Progress is kept in a
+A stream reads new files of one table with a declared schema.  The table may
+be one file or a folder of part files; the pattern selects either by name.  Progress is kept in a
 checkpoint folder under the session's shared checkpoint directory, named
 from the source so that each source has its own.  ``maxFileAge`` is raised so
 files landing late, or carrying old modification times, are still read once.
@@ -34,13 +34,11 @@ def file_stream(
     recursive: bool = False,
 ) -> DataFrame:
     reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(f"{folder}/{glob}" if glob else folder)
 
 
 def checkpoint_location(spark: SparkSession, job: str, ident: str) -> str:

@@ -29,12 +29,12 @@ def test_publish_replaces_and_keeps_previous_on_failure(spark, scratch_dir):
 def test_audited_load_success_and_failure(spark, scratch_dir):
     lake = Lake(spark, f"{scratch_dir}/lake")
     changes = spark.createDataFrame([(1, "kept"), (2, "updated"), (3, "inserted"), (4, "inserted")], "k int, _change string")
-    ok = audited_load(lake, "gold", changes, layer="Gold", table_name="MainWH.t", now="2024-01-01T00:05:07Z")
+    ok = audited_load(lake, "gold", lambda: changes, layer="Gold", table_name="MainWH.t", now="2024-01-01T00:05:07Z")
     row = ok.audit.first()
     assert (row.UpdatedRows, row.InsertedRows, row.IndLastUpdate, row.IndError, row.DateKey, row.TimeKey) == (1, 2, 1, 0, 20240101, 507)
     failing = changes.select(F.when(F.col("k") == 3, F.raise_error(F.lit("x" * 900))).otherwise(F.col("k")).alias("k"), "_change")
     with pytest.raises(Exception):
-        audited_load(lake, "gold", failing, layer="Gold", table_name="MainWH.t", now="2024-01-02T00:00:00Z")
+        audited_load(lake, "gold", lambda: failing, layer="Gold", table_name="MainWH.t", now="2024-01-02T00:00:00Z")
     assert lake.read("gold").count() == 4
     log = audit_log(lake).orderBy("LoadedAt").collect()
     assert [(r.IndLastUpdate, r.IndError, r.UpdatedRows) for r in log] == [(0, 0, 1), (1, 1, 0)]
