@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -33,6 +33,8 @@ MIN_HASHES = 4
 HUBS = 3
 #: Counters of the frequency sketch that orders shingles from rare to common.
 SKETCH_SLOTS = 1 << 22
+#: Sets of a group that are stored and compared together.
+BLOCK = 64
 _PART = 1 << 16
 _SEEDS = mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -69,9 +71,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     links = stored(_linked(documents, _alike(classes, percent), words, percent))
     groups = connected_components(links)
-    opened = _opened(_emitted(documents, words, percent), classes, groups, percent)
+    opened = _linked_in_groups(documents, _emitted(documents, words, percent), classes, groups, words, percent)
     copies = profiles.join(classes.select("set_key", "n_shingles", "id"), ["set_key", "n_shingles"]).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    components = connected_components(links.unionByName(_linked(documents, opened, words, percent)).unionByName(copies))
+    components = connected_components(links.unionByName(opened).unionByName(copies))
     return (
         profiles.join(components, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -129,19 +131,31 @@ def _alike(classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(fits & (agreeing * 2 >= MIN_HASHES)).select("a", "b")
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose shingle sets are similar enough."""
+def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingle sets (id, shingles) of the documents named in the only column of ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             for i, own in enumerate(shingle_sets(batch["text"], words)):
                 yield pa.record_batch([batch["doc_id"].slice(i, 1), pa.ListArray.from_arrays(np.array([0, len(own)], np.int32), _longs(own))], ["id", "shingles"])
 
+    wanted = stored(wanted.distinct().toDF("doc_id"))
+    return stored(documents.join(sized(wanted), "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"))
+
+
+def _similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether the sets share ``percent`` per cent of their union."""
+    sizes = F.size(one) + F.size(other)
+    return (100 * F.least(F.size(one), F.size(other)) >= percent * F.greatest(F.size(one), F.size(other))) & (
+        (100 + percent) * F.size(F.array_intersect(one, other)) >= percent * sizes
+    )
+
+
+def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets are similar enough."""
     pairs = stored(pairs)
-    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    found = stored(documents.join(sized(wanted), "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"))
+    found = _sets(documents, pairs.select("a").union(pairs.select("b")), words)
     both = pairs.join(found.toDF("a", "left_set"), "a").join(found.toDF("b", "right_set"), "b")
-    shared = F.size(F.array_intersect("left_set", "right_set"))
-    return both.where(100 * shared >= percent * (F.size("left_set") + F.size("right_set") - shared)).select("a", "b")
+    return both.where(_similar(F.col("left_set"), F.col("right_set"), percent)).select("a", "b")
 
 
 def _frequencies(documents: DataFrame, words: int) -> np.ndarray:
@@ -197,8 +211,12 @@ def _emitted(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(emit, "shingle long, set_key long, n_shingles long")
 
 
-def _opened(emitted: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a class and a member of another group that the bound lets it open."""
+def _linked_in_groups(documents: DataFrame, emitted: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of classes with members of other groups.
+
+    A group is stored in blocks of about ``BLOCK`` sets.  A class that the bound
+    lets open a group is compared with each block as a whole.
+    """
     spread = emitted.groupBy("shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high").select("shingle")
     grouped = classes.join(groups, F.col("id") == F.col("node"), "left").select("set_key", "n_shingles", "id", F.coalesce("component", "id").alias("grp"))
     rows = stored(emitted.join(spread, "shingle").distinct().join(grouped, ["set_key", "n_shingles"]).select("shingle", "id", "n_shingles", "grp"))
@@ -209,9 +227,16 @@ def _opened(emitted: DataFrame, classes: DataFrame, groups: DataFrame, percent:
         .where((F.col("grp") > F.col("other")) & (100 * F.col("n_shingles") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_shingles")))
         .groupBy("id", "n_shingles", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
     )
-    members = grouped.select(F.col("id").alias("b"), F.col("n_shingles").alias("size"), F.col("grp").alias("other"))
-    near = (100 * F.col("n_shingles") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("n_shingles"))
-    return opened.join(members, "other").where(near).select(F.col("id").alias("a"), "b").distinct()
+    opened = stored(opened.select(F.col("id").alias("a"), "other"))
+    members = grouped.select("id", F.col("grp").alias("other")).join(opened.select("other").distinct(), "other", "left_semi")
+    members = stored(members)
+    found = _sets(documents, opened.select("a").union(members.select("id")), words)
+    blocks = members.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    stores = members.join(blocks, "other").select("id", "other", block).join(found, "id").groupBy("other", "block").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
+    compared = opened.join(found.toDF("a", "own"), "a").join(stores, "other")
+    links = F.filter("members", lambda member: _similar(member["shingles"], F.col("own"), percent))
+    return compared.select("a", F.explode(F.transform(links, lambda member: member["id"])).alias("b"))
 
 
 def shingle_join(spark: SparkSession, sf_dir: str) -> DataFrame:
