@@ -2,11 +2,11 @@
 
 1. Documents with equal shingle sets form one class, which takes part once.
 2. Classes that share minimum hashes are compared with a few of their kind.
-   Links found so partition most similar documents into groups.
+   This partitions similar documents into groups and finds most links.
 3. Every class emits its rarest shingles, just enough that two linked classes
    must share several.  The matrix holds these shingles by group.  A class
-   opens another group only if it shares enough of them with the group as a
-   whole, which bounds its overlap with each member.
+   opens a group only if it shares enough of them with the group as a whole,
+   which bounds its overlap with each member.
 4. Opened members are compared exactly, and all links are united.
 
 Steps 1 to 3 only save work; a link of two documents cannot be missed.
@@ -69,9 +69,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     profiles = stored(_profiles(documents, words))
     classes = stored(profiles.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("lows").alias("lows")).where("id is not null"))
 
-    links = stored(_linked(documents, _alike(classes, percent), words, percent))
-    groups = connected_components(links)
-    opened = _linked_in_groups(documents, _emitted(documents, words, percent), classes, groups, words, percent)
+    alike = stored(_alike(classes, percent))
+    links = stored(_linked(documents, alike, words, percent))
+    linked, groups = connected_components(links).toDF("id", "component"), connected_components(alike).toDF("id", "grp")
+    classes = stored(classes.drop("lows").join(linked, "id", "left").join(groups, "id", "left").withColumns({name: F.coalesce(name, "id") for name in ("component", "grp")}))
+    opened = _linked_in_groups(documents, _emitted(documents, words, percent), classes, words, percent)
     copies = profiles.join(classes.select("set_key", "n_shingles", "id"), ["set_key", "n_shingles"]).where("doc_id != id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(links.unionByName(opened).unionByName(copies))
     return (
@@ -211,30 +213,35 @@ def _emitted(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(emit, "shingle long, set_key long, n_shingles long")
 
 
-def _linked_in_groups(documents: DataFrame, emitted: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links of classes with members of other groups.
+def _linked_in_groups(documents: DataFrame, emitted: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join further classes, found by opening groups of similar ones.
 
-    A group is stored in blocks of about ``BLOCK`` sets.  A class that the bound
-    lets open a group is compared with each block as a whole.
+    ``classes`` has the group (grp) of each class, and the component that links
+    have joined it to so far.  A group is stored in blocks of about ``BLOCK``
+    sets, either of one component or of classes without a link.  A class is
+    compared with all blocks of the groups that the bound lets it open, its own
+    group included, but for those of its own component.
     """
     spread = emitted.groupBy("shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high").select("shingle")
-    grouped = classes.join(groups, F.col("id") == F.col("node"), "left").select("set_key", "n_shingles", "id", F.coalesce("component", "id").alias("grp"))
-    rows = stored(emitted.join(spread, "shingle").distinct().join(grouped, ["set_key", "n_shingles"]).select("shingle", "id", "n_shingles", "grp"))
-    matrix = rows.groupBy("shingle", "grp").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")).withColumnRenamed("grp", "other")
+    rows = stored(emitted.join(spread, "shingle").distinct().join(classes, ["set_key", "n_shingles"]).drop("set_key"))
+    ends = [F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), (F.min("component") != F.max("component")).alias("mixed")]
+    matrix = rows.groupBy("shingle", "grp").agg(*ends).withColumnRenamed("grp", "other")
+    fits = (100 * F.col("n_shingles") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_shingles"))
     needed = F.least(F.lit(MATCHES), F.ceil(F.col("n_shingles") * percent / 100))
-    opened = (
-        rows.join(matrix, "shingle")
-        .where((F.col("grp") > F.col("other")) & (100 * F.col("n_shingles") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_shingles")))
-        .groupBy("id", "n_shingles", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
-    )
-    opened = stored(opened.select(F.col("id").alias("a"), "other"))
-    members = grouped.select("id", F.col("grp").alias("other")).join(opened.select("other").distinct(), "other", "left_semi")
-    members = stored(members)
+    opened = rows.join(matrix, "shingle").where(fits & ((F.col("grp") > F.col("other")) | ((F.col("grp") == F.col("other")) & F.col("mixed"))))
+    opened = opened.groupBy("id", "n_shingles", "component", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
+    opened = stored(opened.select(F.col("id").alias("a"), F.col("component").alias("joined"), "other"))
+
+    sizes = classes.groupBy("component").agg(F.count("*").alias("size"))
+    members = classes.select("id", "component", F.col("grp").alias("other")).join(opened.select("other").distinct(), "other", "left_semi").join(sizes, "component")
+    members = stored(members.select("id", "other", "size", F.when(F.col("size") > 1, F.col("component")).alias("home")))
+    single = members.where("home is null").groupBy("other").agg(F.count("*").alias("single"))
+    blocks = F.ceil(F.when(F.col("home").isNull(), F.col("single")).otherwise(F.col("size")) / BLOCK)
+    placed = members.join(single, "other", "left").select("id", "other", "home", F.pmod(F.xxhash64("id"), blocks).alias("block"))
+
     found = _sets(documents, opened.select("a").union(members.select("id")), words)
-    blocks = members.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    stores = members.join(blocks, "other").select("id", "other", block).join(found, "id").groupBy("other", "block").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-    compared = opened.join(found.toDF("a", "own"), "a").join(stores, "other")
+    stores = placed.join(found, "id").groupBy("other", "home", "block").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
+    compared = opened.join(found.toDF("a", "own"), "a").join(stores, "other").where("home is null or home != joined")
     links = F.filter("members", lambda member: _similar(member["shingles"], F.col("own"), percent))
     return compared.select("a", F.explode(F.transform(links, lambda member: member["id"])).alias("b"))
 
