@@ -33,8 +33,10 @@ MIN_HASHES = 4
 HUBS = 3
 #: Counters of the frequency sketch that orders shingles from rare to common.
 SKETCH_SLOTS = 1 << 22
-#: Sets of a group that are stored and compared together.
-BLOCK = 64
+#: Shingles of a group that are stored and compared together; each set counts as 64 more.
+BLOCK = 1 << 16
+_WEIGHT = "n_shingles + 64"
+_COLUMNS = 1 << 12
 _PART = 1 << 16
 _SEEDS = mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -217,10 +219,11 @@ def _linked_in_groups(documents: DataFrame, emitted: DataFrame, classes: DataFra
     """Links that join further classes, found by opening groups of similar ones.
 
     ``classes`` has the group (grp) of each class, and the component that links
-    have joined it to so far.  A group is stored in blocks of about ``BLOCK``
-    sets, either of one component or of classes without a link.  A class is
-    compared with all blocks of the groups that the bound lets it open, its own
-    group included, but for those of its own component.
+    have joined it to so far.  The sets of a group, and those of the classes
+    that the bound lets open it, are packed into blocks of limited size.  Each
+    task compares two blocks.  A large component has blocks of its own (its
+    home), which are not compared with each other.  Links are returned between
+    components.
     """
     spread = emitted.groupBy("shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high").select("shingle")
     rows = stored(emitted.join(spread, "shingle").distinct().join(classes, ["set_key", "n_shingles"]).drop("set_key"))
@@ -229,21 +232,63 @@ def _linked_in_groups(documents: DataFrame, emitted: DataFrame, classes: DataFra
     fits = (100 * F.col("n_shingles") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_shingles"))
     needed = F.least(F.lit(MATCHES), F.ceil(F.col("n_shingles") * percent / 100))
     opened = rows.join(matrix, "shingle").where(fits & ((F.col("grp") > F.col("other")) | ((F.col("grp") == F.col("other")) & F.col("mixed"))))
-    opened = opened.groupBy("id", "n_shingles", "component", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
-    opened = stored(opened.select(F.col("id").alias("a"), F.col("component").alias("joined"), "other"))
-
-    sizes = classes.groupBy("component").agg(F.count("*").alias("size"))
-    members = classes.select("id", "component", F.col("grp").alias("other")).join(opened.select("other").distinct(), "other", "left_semi").join(sizes, "component")
-    members = stored(members.select("id", "other", "size", F.when(F.col("size") > 1, F.col("component")).alias("home")))
-    single = members.where("home is null").groupBy("other").agg(F.count("*").alias("single"))
-    blocks = F.ceil(F.when(F.col("home").isNull(), F.col("single")).otherwise(F.col("size")) / BLOCK)
-    placed = members.join(single, "other", "left").select("id", "other", "home", F.pmod(F.xxhash64("id"), blocks).alias("block"))
-
-    found = _sets(documents, opened.select("a").union(members.select("id")), words)
-    stores = placed.join(found, "id").groupBy("other", "home", "block").agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-    compared = opened.join(found.toDF("a", "own"), "a").join(stores, "other").where("home is null or home != joined")
-    links = F.filter("members", lambda member: _similar(member["shingles"], F.col("own"), percent))
-    return compared.select("a", F.explode(F.transform(links, lambda member: member["id"])).alias("b"))
+    opened = opened.groupBy("id", "n_shingles", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed)
+    opened = stored(opened.select("id", "other"))
+
+    weights = classes.groupBy("component").agg(F.sum(F.expr(_WEIGHT)).alias("weight"))
+    home = F.when(F.col("weight") > BLOCK, F.col("component").cast("string")).otherwise("")
+    classes = stored(classes.join(weights, "component").select("id", "n_shingles", "component", "grp", home.alias("home")))
+    openers = opened.join(classes.drop("grp"), "id")
+    members = classes.withColumnRenamed("grp", "other").join(opened.select("other").distinct(), "other", "left_semi")
+    sets = _sets(documents, openers.select("id").union(members.select("id")), words)
+    sides = [_blocks(openers, sets, "a"), _blocks(members, sets, "b")]
+    cells = sides[0].drop("a_sets").join(sides[1].drop("b_sets"), "other").where("a_home = '' or a_home != b_home")
+    for name, side in zip("ab", sides):
+        cells = cells.join(side, ["other", f"{name}_home", f"{name}_block"])
+
+    def compare(cell: pa.Table) -> pa.Table:
+        (a, a_sizes, a_sets), (b, b_sizes, b_sets) = (_unpacked(cell[name]) for name in ("a_sets", "b_sets"))
+        common = _common(a_sets, a_sizes, b_sets, b_sizes)
+        similar = 100 * common >= percent * (a_sizes[:, None] + b_sizes - common)
+        one, other = np.nonzero(similar & (a[:, None] != b))
+        found = np.unique(np.stack((a[one], b[other])), axis=1)
+        return pa.table({"a": found[0], "b": found[1]})
+
+    return cells.groupBy("other", "a_home", "a_block", "b_home", "b_block").applyInArrow(compare, "a long, b long")
+
+
+def _blocks(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Pack the sets of the classes ``rows`` into blocks for each group (other) and home."""
+    counts = rows.groupBy("other", "home").agg(F.ceil(F.sum(F.expr(_WEIGHT)) / BLOCK).alias("blocks"))
+    placed = rows.join(counts, ["other", "home"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    packed = placed.join(sets, "id").groupBy("other", "home", "block").agg(F.collect_list(F.struct("component", "shingles")))
+    return stored(packed.toDF("other", f"{name}_home", f"{name}_block", f"{name}_sets"))
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Components, set sizes and joined shingles of a block."""
+    components, sets = column.combine_chunks().flatten().flatten()
+    return components.to_numpy(), sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().to_numpy()
+
+
+def _common(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """Count the shingles that each set of one block shares with each set of another, as a product of matrices."""
+    shared = np.intersect1d(a, b)
+    total = np.zeros((len(a_sizes), len(b_sizes)), np.int64)
+    if not len(shared):
+        return total
+    places = []
+    for shingles, sizes in ((a, a_sizes), (b, b_sizes)):
+        column = np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)
+        known = shared[column] == shingles
+        places.append((np.repeat(np.arange(len(sizes)), sizes)[known], column[known], len(sizes)))
+    for start in range(0, len(shared), _COLUMNS):
+        one, other = (np.zeros((count, _COLUMNS), np.float32) for _, _, count in places)
+        for matrix, (row, column, _) in zip((one, other), places):
+            here = (column >= start) & (column < start + _COLUMNS)
+            matrix[row[here], column[here] - start] = 1
+        total += (one @ other.T).astype(np.int64)
+    return total
 
 
 def shingle_join(spark: SparkSession, sf_dir: str) -> DataFrame:
