@@ -259,6 +259,15 @@ def latest_logged_call(log: DataFrame, action_ids: list[int], accepted_only: boo
     return row[0], list(row[1:])
 
 
+def latest_statistics_report(spark: SparkSession, root: str) -> DataFrame:
+    """The strict statistics report for the most recent request of the run log that it accepts.
+
+    A log without such a request raises an error, as a request without IDs does.
+    """
+    latest = latest_logged_call(run_log(spark, root), [STATISTICS_ACTION])
+    return _strict_statistics(spark, root, *(latest[1][:3] if latest else []))
+
+
 def logged_statistics_report(
     spark: SparkSession,
     root: str,

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowcompare import data_dir
 from strata.operators import reports
+from strata.plans import gateway, statistics
 
 SCHEMA = "Row int, InstrumentId string, CompositeBbgid string, YearFrom int, MonthFrom int, YearTo int, MonthTo int, Type string, Value decimal(18,6), Currency string"
 
@@ -74,3 +76,17 @@ def test_request_table_matches_single_requests(spark, stats):
         single = reports.statistics_report_strict(stats, p1, p2, p3)
         mine = answered.where(F.col("RunId") == run_id).drop("RunId")
         assert sorted(mine.collect()) == sorted(single.collect())
+
+
+def test_latest_logged_request_is_answered(spark):
+    root = data_dir("sf0.01")
+    last = gateway.checked_requests(spark, root).where("_refused is null").join(gateway.run_log(spark, root).where("Status = 'Triggered'").select("RunId", "Timestamp"), "RunId")
+    run = last.orderBy("Timestamp", "RunId", ascending=False).first()["RunId"]
+    answer = gateway.latest_statistics_report(spark, root)
+    expected = gateway.statistics_report_batch(spark, root).where(f"RunId = '{run}'").select(answer.columns)
+    assert sorted(map(repr, answer.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_strict_job_needs_ids(spark):
+    with pytest.raises(ValueError):
+        statistics.statistics_report_strict(spark, data_dir("sf0.001"), None)
