@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from strata.functions.dates import instant_literal, utc_date
 from strata.functions.params import ERROR_TEXT_LIMIT, PARAM_COUNT, format_parameters, logged_action, logged_param
 from strata.operators import reports
+from strata.operators.keys import running_total
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 
@@ -310,3 +311,15 @@ def logged_report_any_action(
         action_id, logged = latest
         params = params if params is not None else logged
     return run_logged_report(spark, root, action_id, caller, params or [], now, run_id, lake_root)
+
+
+def runs_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many gateway runs are in progress from each instant at which one starts or ends."""
+    at = F.col("Timestamp")
+    runs = read_table(spark, root, RUN_LOG, ["RunId", "Timestamp", "Status"]).groupBy("RunId").agg(
+        F.min(F.when(F.col("Status") == "Triggered", at)).alias("start"),
+        F.min(F.when(F.col("Status").isin("Success", "Failure"), at)).alias("end"),
+    )
+    moments = runs.where("end > start").select(F.explode(F.create_map(F.lit(True), "start", F.lit(False), "end")).alias("starts", "Instant"))
+    changes = moments.groupBy("Instant").agg(F.count_if("starts").alias("Started"), F.count_if(~F.col("starts")).alias("Ended"))
+    return running_total(changes.withColumn("change", F.col("Started") - F.col("Ended")), "change", "InProgress", "Instant").drop("change")

@@ -114,25 +114,57 @@ def position_change_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def entity_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Long and short value of each entity's positions at the latest known price of their instruments.
+
+    Positions are summed per entity and instrument before they meet the prices.
+    """
+    days = read_table(spark, root, "market_data", ["InstrumentId", "MarketDate", "Price"]).where("Price is not null")
+    days = days.groupBy("InstrumentId", "MarketDate").agg(F.max("Price").alias("Price"))
+    undated = F.lit(-(1 << 40))
+    prices = days.groupBy("InstrumentId").agg(F.max_by("Price", F.coalesce(F.unix_date("MarketDate").cast("long"), undated)).alias("Price"))
+
+    quantity = F.col("Quantity")
+    held = read_table(spark, root, "positions", ["MinorCodeEntityId", "InstrumentId", "Quantity"]).groupBy("MinorCodeEntityId", "InstrumentId").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(quantity.isNull()).alias("uncounted"),
+        F.sum(F.when(quantity > 0, quantity)).alias("long"),
+        F.sum(F.when(quantity < 0, quantity)).alias("short"),
+    )
+    total = lambda side: F.coalesce(F.sum(F.col(side) * F.col("Price")), F.lit(0.0))
+    return held.join(prices, "InstrumentId", "left").groupBy("MinorCodeEntityId").agg(
+        F.sum("documents").alias("Positions"),
+        F.count("InstrumentId").alias("Instruments"),
+        F.sum(F.when(F.col("Price").isNull(), F.col("documents")).otherwise(F.col("uncounted"))).alias("Unpriced"),
+        total("long").alias("LongValue"),
+        total("short").alias("ShortValue"),
+    )
+
+
 # ---- exported documents --------------------------------------------------
 
 
+#: The positions schema with dates as text, which takes in both forms of date.
+DOCUMENT_SCHEMA = StructType(
+    [
+        StructField(f.name, StringType()) if isinstance(f.dataType, TimestampType)
+        else StructField(f.name, StructType([StructField("Date", StringType()), StructField("UserName", StringType())])) if f.dataType == AUDIT
+        else f
+        for f in POSITION_SCHEMA.fields
+    ]
+)
+
+
 def read_position_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Exported JSON position documents read with the declared positions schema.
+    """Exported JSON position documents read with the declared positions schema."""
+    return typed_documents(spark.read.schema(DOCUMENT_SCHEMA).option("mode", "PERMISSIVE").json(path))
 
-    Date fields may be ISO instants or ``{"$date": …}`` wrappers; both read
-    as the same instant.  Dates are first read as text so either form parses.
-    """
-    as_text = StructType(
-        [
-            StructField(f.name, StringType()) if isinstance(f.dataType, TimestampType)
-            else StructField(f.name, StructType([StructField("Date", StringType()), StructField("UserName", StringType())])) if f.dataType == AUDIT
-            else f
-            for f in POSITION_SCHEMA.fields
-        ]
-    )
-    raw = spark.read.schema(as_text).option("mode", "PERMISSIVE").json(path)
 
+def typed_documents(raw: DataFrame, *others: str) -> DataFrame:
+    """Documents read with ``DOCUMENT_SCHEMA``, with instants for their dates; ``others`` as they are.
+
+    Dates may be ISO instants or ``{"$date": …}`` wrappers; both give the same instant.
+    """
     def instant(c: F.Column) -> F.Column:
         wrapped = F.get_json_object(c, "$.$date")
         return parse_instant(F.when(F.ltrim(c).startswith("{"), wrapped).otherwise(c))
@@ -147,6 +179,7 @@ def read_position_exports(spark: SparkSession, path: str) -> DataFrame:
         audit("CreateAudit").alias("CreateAudit"),
         audit("UpdateAudit").alias("UpdateAudit"),
         "Tags",
+        *others,
     )
 
 

@@ -32,8 +32,10 @@ from strata.functions.dates import (
 from strata.functions.paths import folder_hour, folder_parts, hour_folder_key
 from strata.functions.payloads import BODY_FIELDS, body_text, decode_body, flatten, is_json_object
 from strata.functions.text import TOKEN_STRIP
+from strata.operators.keys import assign_dense_keys
 from strata.operators.reconcile import reconcile, side_summary
 from strata.operators.upsert import (
+    CHANGE,
     RATE_KEY,
     change_counts,
     rate_inserts,
@@ -43,9 +45,9 @@ from strata.operators.upsert import (
     versioned_rate_upsert,
 )
 from strata.plans.audit import audited_load
-from strata.sources.events import read_event_hours
+from strata.sources.events import read_event_hours, union_batches
 from strata.sources.lake import Lake
-from strata.sources.tables import lake_table_name, read_table, snapshot_name
+from strata.sources.tables import lake_table_name, read_table, snapshot_name, warehouse_table_name
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +87,10 @@ BRONZE_SCHEMA = StructType(
         StructField("HourEventFolder", StringType()),
     ]
 )
+GOLD_SCHEMA = (
+    "ExchangeRateKey bigint, IssueDate timestamp, IssueDateKey int, CreatedDate timestamp, CurrencyCode string, "
+    "Id string, ExchangeRate decimal(18,6), DWHCreated timestamp, DWHUpdated timestamp"
+)
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
 
@@ -187,8 +193,8 @@ def bronze_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def conform(decoded: DataFrame) -> DataFrame:
-    """Typed silver columns from decoded text: instants, the issue-date key, text kept as sent."""
+def conform(decoded: DataFrame, *others: str) -> DataFrame:
+    """Typed silver columns from decoded text: instants, the issue-date key, text kept as sent; ``others`` as they are."""
     issue = parse_instant(F.col("IssueDate"))
     return decoded.select(
         issue.alias("IssueDate"),
@@ -197,6 +203,7 @@ def conform(decoded: DataFrame) -> DataFrame:
         "CurrencyCode",
         "Id",
         "ExchangeRate",
+        *others,
     )
 
 
@@ -564,6 +571,56 @@ def load_rate_snapshot(spark: SparkSession, root: str, env: str = "", lake_root:
     return spark.read.parquet(compacted)
 
 
+def all_rate_versions(spark: SparkSession, root: str, env: str = "") -> DataFrame:
+    """The rates of the snapshot and of every landed event, with the FilePath of the latter."""
+    snapshot = read_table(spark, root, snapshot_name("rate_snapshot", env))
+    events = read_table(spark, root, EVENTS, ["FilePath", "Body"], env=env)
+    decoded = events.select("FilePath", *flatten(decode_body(F.col("Body")), BODY_FIELDS))
+    return union_batches([snapshot, conform(decoded, "FilePath")])
+
+
+def rate_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every exchange rate, numbered, with the time during which it was valid.
+
+    Versions are numbered over all rates at once, so a rate with very many of
+    them is spread over several tasks.
+    """
+    moment = [*RATE_KEY, "CreatedDate"]
+    versions = all_rate_versions(spark, root).dropna(subset=moment).groupBy(*moment).agg(
+        F.max(F.struct("Id", "ExchangeRate")).alias("best"), F.min("FilePath").alias("FirstFile")
+    )
+    numbered = assign_dense_keys(versions, "place", 0, [F.col(c) for c in ("CurrencyCode", "IssueDate", "CreatedDate")])
+    following = numbered.select(*RATE_KEY, (F.col("place") - 1).alias("place"), F.col("CreatedDate").alias("ValidTo"))
+    first = numbered.groupBy(*RATE_KEY).agg(F.min("place").alias("first"))
+    return numbered.join(following, [*RATE_KEY, "place"], "left").join(first, [*RATE_KEY]).select(
+        "CurrencyCode", "IssueDate", (F.col("place") - F.col("first") + 1).cast("int").alias("Version"),
+        F.col("CreatedDate").alias("ValidFrom"), "ValidTo", "best.Id", "best.ExchangeRate", "FirstFile",
+    )
+
+
+def rebuild_gold_rates(spark: SparkSession, root: str, env: str = "", now=SAMPLE_LOAD_NOW, lake_root: str | None = None) -> DataFrame:
+    """Build one environment's gold rates anew from the snapshot and every landed event.
+
+    No earlier gold row survives.  Gold is replaced only if the whole run
+    succeeds, and the load is audited either way.
+    """
+    lake, table = Lake(spark, lake_root), lake_table_name(GOLD, env)
+    if not lake.exists(table):
+        lake.create_empty(table, GOLD_SCHEMA)
+
+    def rebuilt() -> DataFrame:
+        order = [F.col("CurrencyCode").asc_nulls_first(), F.col("IssueDate").asc_nulls_first()]
+        keyed = assign_dense_keys(newest_versions(all_rate_versions(spark, root, env)), "ExchangeRateKey", 0, order)
+        at = instant_literal(now)
+        stamped = keyed.withColumns({
+            "IssueDateKey": F.when(F.col("IssueDate").isNotNull(), date_key(F.col("IssueDate"))), "DWHCreated": at, "DWHUpdated": at, CHANGE: F.lit("inserted"),
+        })
+        return stamped.select(*spark.createDataFrame([], GOLD_SCHEMA).columns, CHANGE)
+
+    outcome = audited_load(lake, table, rebuilt, layer=GOLD_LAYER, table_name=warehouse_table_name("snpexchangerate", env), now=now)
+    return spark.read.parquet(outcome.path)
+
+
 # ---- end to end ----------------------------------------------------------
 
 

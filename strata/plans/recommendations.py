@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.asof import known_at
 from strata.operators.dimensions import filter_by_dimensions, resolve_codes
 from strata.sources.tables import read_table
 
@@ -93,3 +94,17 @@ def rerate_report(
 ) -> DataFrame:
     """Rows of the loans holding the global top-N scores, narrowed by optional code lists afterwards."""
     return rerate(recommendations(spark, root), dimensions(spark, root), top_n, _lists(borrowers, lenders, isins, tickers))
+
+
+def recommendation_market_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Each recommendation beside the seven-day market fees reported last on or before its date."""
+    fee = F.col("VWAF7Days")
+    market = read_table(spark, root, "market_data", ["InstrumentId", "MarketDate", "VWAF7Days"]).where(fee.isNotNull() & F.col("MarketDate").isNotNull())
+    days = market.groupBy("InstrumentId", F.col("MarketDate").alias("RecommendationDate")).agg(
+        F.first("MarketDate").alias("FeeDate"), F.count(F.lit(1)).alias("Reports"), F.min(fee).alias("MinVWAF7Days"), F.max(fee).alias("MaxVWAF7Days")
+    )
+    recs = recommendations(spark, root)
+    known = known_at(days, recs, "InstrumentId", "RecommendationDate")
+    return recs.join(known, ["InstrumentId", "RecommendationDate"], "left").select(
+        *COLUMNS, "FeeDate", F.coalesce("Reports", F.lit(0)).alias("Reports"), "MinVWAF7Days", "MaxVWAF7Days"
+    )

@@ -7,7 +7,7 @@ import os
 
 TABLES = [
     "instruments", "borrowers", "lenders", "market_data", "rate_events", "rate_snapshot", "rate_gold",
-    "stats_gold", "stats_silver", "recommendations", "positions", "run_log",
+    "stats_gold", "stats_silver", "recommendations", "positions", "position_exports", "run_log",
 ]
 
 
