@@ -9,14 +9,13 @@ provider, and when was it reported?" and publishes it as a lake table.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_values, newest_day_conflicts, running_count
 from strata.operators.reconcile import reconcile, side_summary
-from strata.sources.lake import Lake, file_system
+from strata.sources.lake import TARGET_FILE_BYTES, Lake, file_count
 from strata.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,6 @@ MEASURES = [
 ]
 LATEST_TABLE = "latest_market_data"
 MARKET_TABLE = "market_data"
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def market_data(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +53,8 @@ def latest_market_values(spark: SparkSession, root: str, lake_root: str | None =
     One row per instrument and provider; a same-day conflict on the newest
     reporting day blanks that measure (see ``operators.latest``).  The source
     side of the reconcile (rows, date range) is observed while the table is
-    written, and its key count is the target's count of keys with no NULL
-    part, so the check costs no second pass over the market data.
+    written; its keys are counted in a pass of their own over the two key
+    columns, so a key lost on the way shows.
     """
     observation = Observation("market_source")
     md = market_data(spark, root).observe(
@@ -72,8 +70,11 @@ def latest_market_values(spark: SparkSession, root: str, lake_root: str | None =
         F.min(F.least(*last_updates)).alias("lo"),
         F.max(F.greatest(*last_updates)).alias("hi"),
     ).first()
-    log.info("reconcile source: rows=%s keys=%s dates=%s..%s", source["rows"], summary["keys"], source["lo"], source["hi"])
+    keys = read_table(spark, root, MARKET_TABLE, KEYS).dropna().distinct().count()
+    log.info("reconcile source: rows=%s keys=%s dates=%s..%s", source["rows"], keys, source["lo"], source["hi"])
     log.info("reconcile target: rows=%s keys=%s dates=%s..%s", summary["rows"], summary["keys"], summary["lo"], summary["hi"])
+    if keys != summary["keys"]:
+        log.warning("latest values hold %s keys, the market data %s", summary["keys"], keys)
     return target
 
 
@@ -173,11 +174,6 @@ def approx_market_key_count(spark: SparkSession, root: str, relative_sd: float =
     )
 
 
-def _bytes_under(spark: SparkSession, path: str) -> int:
-    fs, p = file_system(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
 def compact_market_data(spark: SparkSession, root: str, lake_root: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite market data as fewer files, each sorted by instrument, provider and date.
 
@@ -186,7 +182,7 @@ def compact_market_data(spark: SparkSession, root: str, lake_root: str | None =
     ranges.  The new files become the table's current version, which is then
     read back.
     """
-    files = max(1, math.ceil(_bytes_under(spark, table_path(root, MARKET_TABLE)) / target_file_bytes))
+    files = file_count(spark, table_path(root, MARKET_TABLE), target_file_bytes)
     lake = Lake(spark, lake_root)
     lake.publish(market_data(spark, root), MARKET_TABLE, files=files, sort_by=[*KEYS, ORDER])
     return lake.read(MARKET_TABLE)

@@ -46,7 +46,7 @@ from strata.operators.upsert import (
 )
 from strata.plans.audit import audited_load
 from strata.sources.events import read_event_hours, union_batches
-from strata.sources.lake import Lake
+from strata.sources.lake import Lake, file_count
 from strata.sources.tables import lake_table_name, read_table, snapshot_name, warehouse_table_name
 
 log = logging.getLogger(__name__)
@@ -278,7 +278,7 @@ def infer_body_paths(bodies: DataFrame) -> DataFrame:
     leaves = None
     cached = []
     try:
-        for _ in range(64):
+        while True:
             name = f"_strata_level_{id(level)}"
             level.createOrReplaceTempView(name)
             exploded = spark.sql(
@@ -301,8 +301,6 @@ def infer_body_paths(bodies: DataFrame) -> DataFrame:
             level = exploded.where(is_object).select(F.concat(F.col("path"), F.lit(".")).alias("prefix"), "v")
             if level.isEmpty():
                 break
-        else:
-            raise ValueError("JSON bodies nest deeper than 64 levels")
         types = F.collect_set("json_type")
         summary = leaves.groupBy(F.col("path").alias("Path")).agg(
             F.when(F.size(types) == 1, F.element_at(types, 1)).otherwise(F.lit("mixed")).alias("JsonType"),
@@ -556,18 +554,20 @@ def daily_closing_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def load_rate_snapshot(spark: SparkSession, root: str, env: str = "", lake_root: str | None = None, files: int = 1) -> DataFrame:
+def load_rate_snapshot(spark: SparkSession, root: str, env: str = "", lake_root: str | None = None, files: int | None = None) -> DataFrame:
     """Fully reload the bronze rate table from the snapshot file, count it, then compact it.
 
     ``env='sales'`` (any case) reads ``Sales_rate_snapshot`` and writes
     ``sales_bronze_exchangerate``.  Rows, columns and types are kept as read.
+    The number of files follows the size of the table unless ``files`` sets it.
     """
     snapshot = read_table(spark, root, snapshot_name("rate_snapshot", env))
     lake = Lake(spark, lake_root)
     table = lake_table_name(BRONZE_SNAPSHOT, env)
-    loaded = spark.read.parquet(lake.publish(snapshot, table))
+    path = lake.publish(snapshot, table)
+    loaded = spark.read.parquet(path)
     log.info("bronze %s holds %d rows", table, loaded.count())
-    compacted = lake.publish(loaded, table, files=files, sort_by=["CurrencyCode", "IssueDate"])
+    compacted = lake.publish(loaded, table, files=files or file_count(spark, path), sort_by=["CurrencyCode", "IssueDate"])
     return spark.read.parquet(compacted)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.asof import known_at
-from strata.operators.dimensions import filter_by_dimensions, resolve_codes
+from strata.operators.dimensions import CODE_KINDS, filter_by_dimensions, resolve_codes
 from strata.sources.tables import read_table
 
 SCORE = "PercentDeltaSGFto7VWAF"
@@ -108,3 +108,27 @@ def recommendation_market_fees(spark: SparkSession, root: str) -> DataFrame:
     return recs.join(known, ["InstrumentId", "RecommendationDate"], "left").select(
         *COLUMNS, "FeeDate", F.coalesce("Reports", F.lit(0)).alias("Reports"), "MinVWAF7Days", "MaxVWAF7Days"
     )
+
+
+# ---- the borrowers and instruments behind the highest scores ----
+
+
+def leading_codes(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> dict[str, str]:
+    """Comma lists of the borrower codes and ISINs behind the ``n`` highest-scoring rows."""
+    top, dims = top_rerate_rows(spark, root, n), dimensions(spark, root)
+    lists = {}
+    for name, (_, dimension, code, key, fact_key) in zip(("borrowers", "isins"), (k for k in CODE_KINDS if k[0] in ("borrower", "isin"))):
+        keys = [row[0] for row in top.select(fact_key).dropna().distinct().collect()]
+        codes = dims[dimension].where(F.col(key).isin(keys) & F.col(code).isNotNull()).select(code).distinct()
+        lists[name] = ",".join(sorted(row[0] for row in codes.collect()))
+    return lists
+
+
+def leading_dimension_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension rows of the borrowers and instruments behind the highest scores."""
+    return resolve_dimension_codes(spark, root, **leading_codes(spark, root))
+
+
+def leading_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Every recommendation that pairs a borrower with an instrument behind the highest scores."""
+    return recommendations_by_dimensions(spark, root, **leading_codes(spark, root))

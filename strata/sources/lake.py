@@ -19,6 +19,7 @@ retention decision left to the operator.
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import uuid
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import warehouse_dir
 
 _VERSION_PREFIX = "version-"
+#: Size of the files that a compaction aims at.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 _last_stamp = 0
 _stamp_lock = threading.Lock()
 
@@ -47,6 +50,13 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_count(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of ``target_bytes`` what lies under ``path`` would fill."""
+    fs, p = file_system(spark, path)
+    size = int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+    return max(1, math.ceil(size / target_bytes))
+
+
 class Lake:
     """A folder of versioned Parquet tables on any Hadoop-compatible file system."""
 
@@ -159,13 +169,19 @@ class Lake:
     def register(self, name: str, path: str) -> None:
         """Point the catalog table at ``path`` and refresh cached file listings.
 
+        If the columns have changed, the catalog entry is made anew.
+
         Tables live in their own database, so a temporary view of the same
         name elsewhere in the session cannot shadow them.
         """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         qualified = self.catalog_name(name)
-        if spark.catalog.tableExists(qualified):
+        known = spark.catalog.tableExists(qualified)
+        if known and spark.table(qualified).dtypes != spark.read.parquet(path).dtypes:
+            spark.sql(f"DROP TABLE {qualified}")  # the table is external: its files stay
+            known = False
+        if known:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         else:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")

@@ -194,3 +194,12 @@ def test_environment_naming():
     assert warehouse_table_name("factinstrumentstatistics", "uat") == "UatWH.factinstrumentstatistics"
     with pytest.raises(ValueError):
         lake_table_name("t", "sales; drop")
+
+
+def test_catalog_follows_changed_columns(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir, database="strata_lake_columns")
+    lake.publish(spark.range(2), "numbers")
+    lake.publish(spark.range(3).selectExpr("id", "id * 2 AS twice"), "numbers")
+    table = spark.table(lake.catalog_name("numbers"))
+    assert sorted(map(tuple, table.collect())) == [(0, 0), (1, 2), (2, 4)]
+    assert len(lake.versions("numbers")) == 2
