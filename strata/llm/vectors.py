@@ -24,7 +24,7 @@ SHARD_ROWS = 250_000
 LEAST_SHARDS = 12
 NEIGHBOURS = 12
 BEAM = 24
-#: Vectors of each block of queries that the audit compares with the whole shard, and the recall it asks for.
+#: Queries of each round that the audit compares with the whole shard, and the recall it asks of every one.
 AUDITED = 32
 LEAST_RECALL = 0.99
 _BLOCK = 256
@@ -135,19 +135,25 @@ class Graph:
 
 
 def linked(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """All (query, vector) pairs with a cosine of about ``least`` or more, and the beam that the audit asked for."""
+    """All (query, vector) pairs with a cosine of about ``least`` or more, and the beam to begin the next block with.
+
+    A query ends in the first round that leaves its beam partly unlinked.  Some of those that end are audited in
+    every round.  If one of them lacks links, the round is repeated with a wider beam.
+    """
     size = len(graph.vectors)
-    sample = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
-    wanted = (queries[sample] @ graph.vectors.T >= least).sum()
     todo, rows, nodes = np.arange(len(queries)), [], []
     width = beam
-    while len(todo) and width < _WIDE * size:
+    while len(todo) > AUDITED and width < _WIDE * size:
         found, scores = graph.search(queries[todo], width)
         hits = scores >= least
-        if len(todo) == len(queries) and np.minimum(hits[sample].sum(), wanted) < LEAST_RECALL * wanted and not hits[sample].all(1).any():
-            width = beam = 2 * width
-            continue
         full = hits.all(1)
+        ended = np.flatnonzero(~full)
+        sample = ended[:: max(1, len(ended) // AUDITED)]
+        wanted = (queries[todo[sample]] @ graph.vectors.T >= least).sum(1)
+        if (hits[sample].sum(1) < LEAST_RECALL * wanted).any():
+            width *= 2
+            beam = width if len(todo) == len(queries) else beam
+            continue
         row, place = np.nonzero(hits & ~full[:, None])
         rows.append(todo[row])
         nodes.append(found[row, place])
@@ -156,7 +162,7 @@ def linked(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[
         row, node = np.nonzero(queries[todo] @ graph.vectors.T >= least)
         rows.append(todo[row])
         nodes.append(node)
-    return np.concatenate(rows), np.concatenate(nodes), beam
+    return np.concatenate(rows), np.concatenate(nodes), max(BEAM, beam // 2)
 
 
 def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -91,3 +91,32 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     wanted = (unit @ unit.T >= 0.95).sum(1) - 1
     assert [got[i] for i in [*range(300), 1005]] == wanted.tolist()
     assert all(got[i] == 0 for i in range(1000, 1005))
+
+
+def with_hot_group(seed, count, dim=64):
+    """Unit vectors of which a third are near copies of one, in random order."""
+    random_ = np.random.default_rng(seed)
+    base = random_.normal(size=(count, dim))
+    base[: count // 3] = base[0] + random_.normal(size=(count // 3, dim)) * 0.1
+    random_.shuffle(base)
+    return (base / np.linalg.norm(base, axis=1, keepdims=True)).astype(np.float32)
+
+
+def test_graph_search_misses_few_links_beside_a_hot_group():
+    for seed in (4, 5, 6):
+        unit = with_hot_group(seed, 500)
+        found, beam = np.zeros(len(unit)), vectors.BEAM
+        for at in range(0, len(unit), 256):
+            rows, _, beam = vectors.linked(vectors.Graph(unit), unit[at : at + 256], 0.95, beam)
+            found += np.bincount(at + rows, minlength=len(unit))
+        assert (found / (unit @ unit.T >= 0.95).sum(1)).mean() >= 0.99
+
+
+def test_vector_links_of_shards_searched_by_graph(spark):
+    unit = with_hot_group(7, 1800)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_equal(rows).collect()}
+    wanted = unit @ unit.T >= 0.95
+    assert np.mean([(got[i].n_links + 1) / n for i, n in enumerate(wanted.sum(1))]) >= 0.99
+    hot = np.flatnonzero(wanted.sum(1) > 1)
+    assert {got[i].component_id for i in hot} == {hot[0]}
