@@ -200,6 +200,8 @@ def _answer(least: float):
                         shard, parts, graph = place[begin], [], None
                     parts.append((ids, weight, unit))
                     continue
+                if shard != place[begin]:  # no vector is indexed in this shard
+                    continue
                 if graph is None:
                     own, weights, units = (np.concatenate(column) for column in zip(*parts, strict=True))
                     graph, label, beam = Graph(units.astype(np.float32)), np.arange(len(own)), BEAM

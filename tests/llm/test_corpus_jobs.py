@@ -120,3 +120,10 @@ def test_vector_links_of_shards_searched_by_graph(spark):
     assert np.mean([(got[i].n_links + 1) / n for i, n in enumerate(wanted.sum(1))]) >= 0.99
     hot = np.flatnonzero(wanted.sum(1) > 1)
     assert {got[i].component_id for i in hot} == {hot[0]}
+
+
+def test_vectors_link_when_shards_are_empty(spark):
+    few = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [-1.0, 0.0]), (5, [1.0, 0.2]), (6, [1.0, 0.0, 0.0])]
+    for rows in (few[:5], few):
+        got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_equal(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+        assert got == {1: (2, 1), 2: (2, 1), 3: (0, 3), 4: (0, 4), 5: (2, 1)} | ({6: (0, 6)} if len(rows) > 5 else {})
