@@ -8,6 +8,9 @@ bucket, in shares of some fifty batches, so no task sees a whole bucket.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,10 +45,19 @@ def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[
     return [int(lengths[at]), *chosen[::-1]]
 
 
+def pieces_of(text: str | None, longest: int) -> list[str] | None:
+    """Cut a text before every ``longest``-th token; the pieces joined give the text."""
+    if text is None:
+        return None
+    # Spark's \w and \s are ASCII too.
+    starts = [token.start() for token in islice(re.finditer(TOKEN, text, re.ASCII), longest, None, longest)]
+    return [text[begin:end] for begin, end in zip([0, *starts], [*starts, None], strict=True)]
+
+
 def pack(documents: DataFrame, budget: int = 65_536, longest: int = 4_096, buckets: int = 12, step: int = 8) -> DataFrame:
-    """Return a row for each sequence: (doc_id, piece, n_tokens, bucket, share, batch).
+    """Return a row for each sequence: (doc_id, piece, n_tokens, text, bucket, share, batch).
 
-    Texts of over ``longest`` tokens give several pieces.  Sequences are padded
+    Texts of over ``longest`` tokens give several pieces, and ``text`` is that of the piece.  Sequences are padded
     to ``bucket`` tokens.  Those with the same (bucket, share, batch) form a
     batch of at most ``budget`` tokens, padding included.  Lengths are compared
     in steps of ``step`` tokens.  Texts without tokens, null ones too, give no row.
@@ -53,9 +65,11 @@ def pack(documents: DataFrame, budget: int = 65_536, longest: int = 4_096, bucke
     """
     if longest > budget or longest % step:
         raise ValueError("longest must be a multiple of step and at most the budget")
-    tokens = documents.select("doc_id", F.regexp_count("text", F.lit(TOKEN)).alias("tokens")).where("tokens > 0")
-    pieces = tokens.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.floor((F.col("tokens") - 1) / longest).cast("int"))).alias("piece"))
-    pieces = stored(pieces.select("doc_id", "piece", F.least(F.lit(longest), F.col("tokens") - F.col("piece") * longest).cast("int").alias("n_tokens")))
+    tokens = documents.select("doc_id", "text", F.regexp_count("text", F.lit(TOKEN)).alias("tokens")).where("tokens > 0")
+    cut = F.udf(lambda text: pieces_of(text, longest), "array<string>")
+    texts = F.coalesce(cut(F.when(F.col("tokens") > longest, F.col("text"))), F.array("text"))
+    pieces = tokens.select("doc_id", "tokens", F.posexplode(texts).alias("piece", "text"))
+    pieces = stored(pieces.select("doc_id", "piece", F.least(F.lit(longest), F.col("tokens") - F.col("piece") * longest).cast("int").alias("n_tokens"), "text"))
     padded = (F.ceil(F.col("n_tokens") / step) * step).cast("int")
     histogram = sorted(tuple(row) for row in pieces.groupBy(padded.alias("length")).count().collect())
     lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from strata.llm import decontamination, fixity, languages, packing, toxicity, url_filters, vectors
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -127,3 +128,14 @@ def test_vectors_link_when_shards_are_empty(spark):
     for rows in (few[:5], few):
         got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_equal(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
         assert got == {1: (2, 1), 2: (2, 1), 3: (0, 3), 4: (0, 4), 5: (2, 1)} | ({6: (0, 6)} if len(rows) > 5 else {})
+
+
+def test_batches_hold_the_text_of_each_piece(spark):
+    texts = {1: "Ein Maß,  zwei\n\tMaße: 12 💡 (x_1)! " * 9, 2: " short\n", 3: "a b c d e f g h"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = corpus_pipeline.pack_batches(spark, rows, "").collect() + packing.pack(rows, budget=64, longest=8).collect()
+    assert {r.doc_id: r.text for r in got[:3]} == texts
+    for doc_id, text in texts.items():
+        assert "".join(r.text for r in sorted(got[3:], key=lambda r: r.piece) if r.doc_id == doc_id) == text
+    counted = spark.createDataFrame([(r.text, r.n_tokens) for r in got], "text string, n_tokens int")
+    assert counted.where(f"regexp_count(text, r'{packing.TOKEN}') != n_tokens").count() == 0
