@@ -106,7 +106,7 @@ def predict(documents: DataFrame, filters: Filters) -> DataFrame:
                         counts[:, number] = sums[end] - sums[begin]
                 corrected = np.maximum(counts - (end - begin)[:, None] * filters.chance, 0) / (1 - filters.chance)
                 for i, own in enumerate(corrected):
-                    text = batch["text"][start + i].as_py() if not own.any() else "a"
+                    text = batch["text"][start + i].as_py()
                     known = len(own) and any(map(str.isalpha, text or ""))
                     names.append(filters.languages[int(own.argmax())] if known else UNKNOWN)
                     scores.append(float(own.max() / own.sum()) if known and own.any() else 0.0)

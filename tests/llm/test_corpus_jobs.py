@@ -139,3 +139,12 @@ def test_batches_hold_the_text_of_each_piece(spark):
         assert "".join(r.text for r in sorted(got[3:], key=lambda r: r.piece) if r.doc_id == doc_id) == text
     counted = spark.createDataFrame([(r.text, r.n_tokens) for r in got], "text string, n_tokens int")
     assert counted.where(f"regexp_count(text, r'{packing.TOKEN}') != n_tokens").count() == 0
+
+
+def test_long_texts_without_letters_have_no_language(spark):
+    rng = random.Random(6)
+    rows = [(i, " 12  --  34 ".join(invented(rng, ["ka", "lo", "mi"], 5) for _ in range(9)) + "    ", "aa") for i in range(20)]
+    filters = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(1, "12345 67890"), (2, "?! -- 12 -- " * 50), (3, "12345 kalomi")], "doc_id long, text string")
+    got = {r.doc_id: (r.lang_pred, r.score) for r in languages.predict(new, filters).collect()}
+    assert got == {1: ("und", 0.0), 2: ("und", 0.0), 3: ("aa", 1.0)}
