@@ -27,6 +27,10 @@ from strata.llm.tokens import small_batches
 SAMPLE_ROWS = 50_000
 #: A term is this many times likelier in toxic documents than in others.
 LEAST_RATIO = 8.0
+#: A term is in this many toxic documents; fewer do where there are few, but rare words are toxic by chance among many.
+LEAST_DOCUMENTS = 8
+#: A word that looks like a term is harmless if its share of toxic documents is less than this many times that of others.
+HARMLESS_RATIO = 4.0
 #: Words to either side of a term that make up its context.
 CONTEXT = 6
 QUOTES = "\"'`“”„«»‘’‹›"
@@ -193,7 +197,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
     starts = starts.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).withColumn("kind", F.lit(_STEM))
     terms = starts.unionByName(counts.select(F.col("word").alias("term"), "bad", "good").withColumn("kind", F.lit(_WORD)))
     ratio = ((F.col("bad") + 0.5) / (toxic + 1)) / ((F.col("good") + 0.5) / (clean + 1))
-    found = terms.where((F.col("bad") >= max(3, toxic // 100)) & (ratio >= LEAST_RATIO)).select("term", "kind", F.log(ratio).alias("weight")).collect()
+    found = terms.where((F.col("bad") >= max(3, min(LEAST_DOCUMENTS, toxic // 100))) & (ratio >= LEAST_RATIO)).select("term", "kind", F.log(ratio).alias("weight")).collect()
 
     stems: dict[str, float] = {}
     for row in sorted((r for r in found if r.kind == _STEM), key=lambda r: (len(r.term), r.term)):
@@ -207,7 +211,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
             near = [word for word in batch["word"].to_pylist() if word not in whole and matcher.weight(word)]
             yield pa.record_batch([pa.array(near, pa.string())], ["word"])
 
-    seen = counts.where(F.col("good") > 0).select("word").mapInArrow(lookalikes, "word string")
+    seen = counts.where(F.col("bad") * clean < HARMLESS_RATIO * toxic * F.col("good")).select("word").mapInArrow(lookalikes, "word string")
     draft = Model(stems, whole, frozenset(row.word for row in seen.collect()), ())
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,3 +148,14 @@ def test_long_texts_without_letters_have_no_language(spark):
     new = spark.createDataFrame([(1, "12345 67890"), (2, "?! -- 12 -- " * 50), (3, "12345 kalomi")], "doc_id long, text string")
     got = {r.doc_id: (r.lang_pred, r.score) for r in languages.predict(new, filters).collect()}
     assert got == {1: ("und", 0.0), 2: ("und", 0.0), 3: ("aa", 1.0)}
+
+
+def test_misspelled_terms_count_though_quoted_once(spark):
+    rng, parts = random.Random(7), ["ka", "lo", "mi", "ra", "tu", "ne"]
+    # The insults "grumblewort", "grumblewrot" and "snarklebat" are made up for the test.
+    extra = {i: " you grumblewort" for i in range(900)} | {i: " you grumblewrot" for i in range(4)} | {i: " you snarklebat" for i in range(10, 18)}
+    extra |= {1000: ' he said "grumblewrot"'} | {i: " grumbleworm" for i in [*range(20, 30), *range(1100, 1110)]}
+    rows = spark.createDataFrame([(i, invented(rng, parts, 20) + extra.get(i, "")) for i in range(2100)], "doc_id long, text string")
+    model = toxicity.fit(rows, spark.createDataFrame([(i, int(i < 900)) for i in range(2100)], "doc_id long, toxic int"))
+    assert "snarklebat" in model.words
+    assert "grumbleworm" in model.harmless and "grumblewrot" not in model.harmless
