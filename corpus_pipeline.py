@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too; documents left without words go."""
     cut = substrings.remove_repeats(docs, REPEATED_WORDS).where("n_removed = 0 or n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    values = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("row.n_chars"))}
+    cut = cut.withColumn("rest", F.when(F.col("n_removed") > 0, substrings.without_spans(F.col("row.text"), F.col("spans"))))
+    values = {"text": F.coalesce("rest", "row.text"), "n_chars": F.coalesce(F.length("rest"), "row.n_chars")}
     return cut.select(*(values.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 

@@ -19,20 +19,21 @@ words, so no repeat is missed.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from strata.llm.shared import sized, stored
 from strata.llm.tokens import mix, rows_of, small_batches, span_hashes, split_words, text_slices, windows
 
-_COUNTS = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
+_COUNTS = StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string").add("spans", ArrayType(IntegerType()))
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -102,11 +103,12 @@ def window_names(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nd
 
 
 def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
-    """Return (row, n_words, n_removed, kept) for every row of ``documents``; ``row`` holds its columns.
+    """Return (row, n_words, n_removed, kept, spans) for every row of ``documents``; ``row`` holds its columns.
 
     Words are split at ASCII white space.  A window is ``size`` consecutive
     words of one document; words covered by a window that also starts in a
     document with a smaller doc_id go.  ``kept`` joins the others by one space.
+    ``spans`` has the first character and the end of each stretch that goes, for ``without_spans``.
     Null and empty texts have no words and an empty ``kept``.  Rows with one
     doc_id count as one document.  Rows without doc_id lose nothing and make no
     other row lose anything.
@@ -189,13 +191,29 @@ def _cuts(size: int):
     return merge
 
 
+def _stretches(data: bytes, keep: np.ndarray) -> list[int]:
+    """Where each run of words that are not kept begins and ends, in characters."""
+    places = np.array([word.span() for word in re.finditer(rb"\S+", data)])
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], keep, [True]))))
+    bounds = np.column_stack((places[edges[::2], 0], places[edges[1::2] - 1, 1])).ravel()
+    return np.cumsum([len(data[begin:end].decode()) for begin, end in zip([0, *bounds[:-1]], bounds, strict=True)]).tolist()
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without the stretches that ``spans`` marks; all else stays as it is, white space too."""
+    bounds = F.concat(F.array(F.lit(0)), spans, F.array(F.length(text)))
+    parts = F.transform(F.sequence(F.lit(0), F.size(spans), F.lit(2)), lambda i: F.substr(text, bounds[i] + 1, bounds[i + 1] - bounds[i]))
+    return F.array_join(parts, "")
+
+
 def _without(size: int):
     """Cut the stretches out; an end of -1 stands for the whole text of a copy."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            counts, removed, kept = [], [], []
+            counts, removed, kept, spans = [], [], [], []
             for text, cuts in zip(batch["text"], batch["cuts"], strict=True):
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                words = data.split()
                 keep = np.ones(len(words), bool)
                 if cuts.is_valid and len(words) >= size:
                     bounds = cuts.values.to_numpy(zero_copy_only=False)
@@ -204,7 +222,8 @@ def _without(size: int):
                 counts.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
                 kept.append(b" ".join(compress(words, keep) if removed[-1] else words))
-            yield pa.record_batch([batch["row"], batch["text"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["row", "text", *_COUNTS.names])
+                spans.append(_stretches(data, keep) if removed[-1] else [])
+            yield pa.record_batch([batch["row"], batch["text"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(spans, pa.list_(pa.int32()))], ["row", "text", *_COUNTS.names])
 
     return cut
 

@@ -159,3 +159,12 @@ def test_misspelled_terms_count_though_quoted_once(spark):
     model = toxicity.fit(rows, spark.createDataFrame([(i, int(i < 900)) for i in range(2100)], "doc_id long, toxic int"))
     assert "snarklebat" in model.words
     assert "grumbleworm" in model.harmless and "grumblewrot" not in model.harmless
+
+
+def test_cut_documents_keep_their_layout(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [passage, f"Größe:\n\n    if x:\n\t{passage}\n  next  line\n{passage} end\n", "a\n b"]
+    rows = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, rows, "").collect()}
+    wanted = [texts[0], texts[1].replace(passage, ""), texts[2]]
+    assert got == {i: (text, len(text)) for i, text in enumerate(wanted)}
