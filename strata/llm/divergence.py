@@ -31,8 +31,7 @@ _SMOOTHING = 5
 _ROWS, _COLUMNS, _LEAF = 512, 4096, 16
 #: Letters of ASCII in lower case and all bytes beyond it; the rest separates terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_HELD_TERMS = 1 << 18
-_COUNTS = pa.schema({"lang": pa.string(), "source": pa.string(), "term": pa.string(), "times": pa.int64(), "docs": pa.int64()})
+_HELD_TERMS = 1 << 20
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
@@ -43,7 +42,8 @@ def term_counts(documents: DataFrame) -> DataFrame:
         def held() -> Iterator[pa.RecordBatch]:
             for (lang, source), own in times.items():
                 seen = docs[lang, source]
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "source": source, "term": term.decode(), "times": n, "docs": seen[term]} for term, n in own.items()], _COUNTS)
+                columns = [pa.repeat(lang, len(own)), pa.repeat(source, len(own)), pa.array(own, pa.binary()).cast(pa.string())]
+                yield pa.record_batch([*columns, pa.array(own.values(), pa.int64()), pa.array(map(seen.get, own), pa.int64())], ["lang", "source", "term", "times", "docs"])
             times.clear(), docs.clear()
 
         for batch in small_batches(batches):
