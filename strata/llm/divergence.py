@@ -35,7 +35,7 @@ _HELD_TERMS = 1 << 20
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """Return (lang, source, term, times, docs): how often a group of documents holds a term, and in how many."""
+    """Return (lang, source, term, times, docs): how often documents hold a term, and how many do; a group's counts lie in several rows."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, docs = defaultdict(Counter), defaultdict(Counter)
 
@@ -55,8 +55,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
                 yield from held()
         yield from held()
 
-    rows = documents.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term string, times long, docs long")
-    return rows.groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+    return documents.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term string, times long, docs long")
 
 
 def price(times: Column, total: Column) -> Column:
@@ -156,17 +155,22 @@ def audit(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_term
     frequent term, all distances are 0.  Repeated rows count again.
     """
     docs = documents.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counts = stored(term_counts(docs))
-    kept = stored(counts.groupBy("lang", "term").agg(F.sum("times").alias("overall"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).drop("docs"))
-    cells = counts.drop("docs").join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("overall").alias("overall_n"))
-    groups = docs.select("lang", "source").distinct().join(cells.groupBy("lang", "source").agg(F.sum("times").alias("n")), ["lang", "source"], "left")
-    total = F.coalesce("n", F.lit(0)) + _SMOOTHING * F.col("terms")
-    groups = stored(groups.join(langs, "lang", "left").select("lang", "source", "terms", total.alias("total"), (F.col("overall_n") + _SMOOTHING * F.col("terms")).alias("lang_total")))
+    # One shuffle serves both sums, as all counts of a language's term lie together.
+    counts = term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")
+    counts = counts.select("lang", "source", "term", "times", F.sum("docs").over(of_term).alias("docs"), F.sum("times").over(of_term).alias("overall"), (F.min("source").over(of_term) == F.col("source")).cast("long").alias("leads"))
+    cells = stored(counts.where(F.col("docs") >= least_documents).drop("docs"))
+
+    found = stored(cells.groupBy("lang", "source").agg(F.sum("times").alias("n"), F.sum("leads").alias("leads")))
+    langs = found.groupBy("lang").agg(F.sum("leads").alias("terms"), F.sum("n").alias("lang_n"))
+    groups = docs.select("lang", "source").distinct().join(found, ["lang", "source"], "left").join(langs, "lang", "left")
+    smoothed = {"total": F.coalesce("n", F.lit(0)) + _SMOOTHING * F.col("terms"), "lang_total": F.col("lang_n") + _SMOOTHING * F.col("terms")}
+    groups = stored(groups.select("lang", "source", "terms", *(total.alias(name) for name, total in smoothed.items())))
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / _COLUMNS)).cast("int").alias("block")
-    priced = stored(cells.join(sized(groups), ["lang", "source"]).select("lang", "source", "term", block, price(F.col("times"), F.col("total")).alias("price"), price(F.col("overall"), F.col("lang_total")).alias("lang_price")))
+    cells = cells.join(sized(groups), ["lang", "source"])
+    priced = cells.select("lang", "source", "term", block, price(F.col("times"), F.col("total")).alias("price"), price(F.col("overall"), F.col("lang_total")).alias("lang_price"))
 
-    widths = stored(kept.join(langs, "lang").groupBy("lang", block).agg(F.count("*").alias("width")))
+    widths = stored(cells.groupBy("lang", block).agg(F.sum("leads").alias("width")))
     compared = groups.where("terms > 0").select("lang", "source", price(F.lit(0), F.col("total")).alias("empty"))
     silent = groups.where("terms is null").select("lang", "source")
     same = silent.join(silent.withColumnRenamed("source", "item"), "lang").where("source != item").withColumn("value", F.lit(0).cast("long"))
