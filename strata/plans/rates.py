@@ -668,24 +668,23 @@ def events_to_gold_rates(
 
     With ``resume=True`` the start comes from the last saved checkpoint, and the
     target is the gold table of the last load, when there is one.  The
-    checkpoint is saved after gold.  A gold version is named by the hour it
-    reaches, so a run that stopped between the two is not applied twice.
+    checkpoint is saved after gold.  A gold version is named by the start and the
+    time of its run, so if the same run is repeated after a stop between the two,
+    it starts from the gold table that it had before.
     """
     lake = Lake(spark, lake_root)
     if resume:
         saved = saved_checkpoint(lake, BRONZE_EVENTS)
         if saved is not None:
             checkpoint_date, checkpoint_hour = saved
+    checkpoint_date = dt.date.fromisoformat(str(checkpoint_date)[:10])
     landed = pending_events(spark, root, checkpoint_date, checkpoint_hour, now, landing_root)
     bronze = ingest(spark, lake, landed) if landed is not None else spark.createDataFrame([], BRONZE_SCHEMA)
     silver = newest_versions(conform(bronze))
     silver_path = lake.publish(silver, SILVER)
-    current = lake.current(GOLD) if resume else None
-    tag = f"until{utc_instant(now):%Y%m%d%H}"
-    if current is not None and current.endswith(tag):
-        save_checkpoint(spark, lake, BRONZE_EVENTS, now)
-        return spark.read.parquet(current)
-    target = read_table(spark, root, "rate_gold") if current is None else spark.read.parquet(current)
+    tag = f"from{checkpoint_date:%Y%m%d}{int(checkpoint_hour):02d}until{utc_instant(now):%Y%m%d%H%M%S%f}"
+    earlier = [path for path in lake.versions(GOLD) if not path.endswith(tag)] if resume else []
+    target = spark.read.parquet(earlier[-1]) if earlier else read_table(spark, root, "rate_gold")
     outcome = load_gold_rates(lake, target, spark.read.parquet(silver_path), now, tag=tag)
     save_checkpoint(spark, lake, BRONZE_EVENTS, now)
     return spark.read.parquet(outcome.path)

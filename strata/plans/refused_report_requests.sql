@@ -12,7 +12,7 @@ tok AS (
 ),
 tokens AS (
   SELECT RunId, Kind, Value,
-         CASE WHEN Kind = 'year' AND regexp_full_match(Value, '[0-9]{1,9}') THEN CAST(Value AS INTEGER)
+         CASE WHEN Kind = 'year' AND regexp_full_match(Value, '[+-]?[0-9]+') THEN CAST(greatest(-2147483648, least(2147483647, CAST(Value AS DOUBLE))) AS INTEGER)
               WHEN Kind = 'month' AND regexp_full_match(Value, '[0-9]{4}-[0-9]{1,2}') AND CAST(split_part(Value, '-', 2) AS INTEGER) BETWEEN 1 AND 12
               THEN CAST(split_part(Value, '-', 1) AS INTEGER) END AS Year,
          CASE WHEN Kind = 'month' AND regexp_full_match(Value, '[0-9]{4}-[0-9]{1,2}') AND CAST(split_part(Value, '-', 2) AS INTEGER) BETWEEN 1 AND 12

@@ -85,3 +85,23 @@ def test_impossible_hour_folders_are_not_pending(spark):
     events = spark.createDataFrame([(path,) for path in paths], "FilePath string")
     start, end = (rates.utc_instant(f"2024-03-{day}T00:00:00Z") for day in (29, 31))
     assert {r.FilePath for r in rates.events_in_hours(events, start, end).collect()} == {paths[0], paths[2]}
+
+
+def test_a_second_run_within_the_hour_loads_what_arrived_since(spark, scratch_dir):
+    root, lake_root = f"{scratch_dir}/tables", f"{scratch_dir}/lake"
+    shutil.copytree(data_dir("sf0.001"), root)
+    os.chmod(root, 0o755)
+    run = lambda minute: rates.events_to_gold_rates(spark, root, "2024-04-01", 4, f"2024-04-01T05:{minute}:00Z", lake_root, resume=True)
+    # Made-up events, the second of which lands between two runs of one hour.
+    events = spark.read.parquet(f"{root}/rate_events.parquet")
+    os.mkdir(f"{root}/landed")
+    shutil.move(f"{root}/rate_events.parquet", f"{root}/landed/first.parquet")
+    body = '{{"Id":"{0}","CurrencyCode":"{0}","CreatedDate":"2024-04-01T05:00:00Z","Data":{{"IssueDate":"2024-04-01T05:00:00Z","ExchangeRate":2}}}}'
+    event = lambda i, code: (i, "0", "4/1/2024 5:00:00 AM", f"exchangerateevents/0/2024/04/01/05/{i}.avro", body.format(code).encode())
+    table = f"{root}/rate_events.parquet"
+    spark.createDataFrame([event(1, "AAA")], events.schema).write.parquet(table)
+    known = lambda gold: {row.CurrencyCode for row in gold.where("CurrencyCode in ('AAA', 'BBB')").collect()}
+    assert known(run(20)) == {"AAA"}
+    spark.createDataFrame([event(2, "BBB")], events.schema).write.mode("append").parquet(table)
+    assert known(run(50)) == {"AAA", "BBB"}
+    assert audit_log(Lake(spark, lake_root)).count() == 2

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import data_dir
+from strata.functions.text import parse_year
 from strata.operators import reports
 from strata.plans import gateway, statistics
 
@@ -90,3 +91,14 @@ def test_latest_logged_request_is_answered(spark):
 def test_strict_job_needs_ids(spark):
     with pytest.raises(ValueError):
         statistics.statistics_report_strict(spark, data_dir("sf0.001"), None)
+
+
+def test_any_integer_is_a_year(spark):
+    assert [parse_year(token) for token in ("-1", "+2024", "0", "9999999999", "-" + "9" * 5000)] == [-1, 2024, 0, 2**31 - 1, -(2**31)]
+    for token in ("", "-", "1.0", "2 024"):
+        with pytest.raises(ValueError):
+            parse_year(token)
+    requests = spark.createDataFrame([("a", "x", "-1, 9999999999", None), ("b", "x", "2024x", None)], "r string, p1 string, p2 string, p3 string")
+    rows = {row.r: row for row in reports.request_checks(requests, "p1", "p2", "p3").collect()}
+    assert (rows["a"].MinYear, rows["a"].MaxYear, rows["a"]._refused) == (-1, 2**31 - 1, None)
+    assert rows["b"]._refused == "years"
