@@ -84,7 +84,7 @@ def reduce_rate_source(source: DataFrame) -> DataFrame:
 
 
 def rate_upsert_parts(
-    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS
+    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS, buckets: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rewritten target rows (with ``_change``) and the source rows to insert, before keys.
 
@@ -100,6 +100,10 @@ def rate_upsert_parts(
     aggregation that feeds both joins unchanged, so its shuffle is planned
     once and reused; the touched target rows are joined row by row for the
     updates and, pre-aggregated per key, for the insert decision.
+
+    ``buckets`` is the number of buckets of a target that is bucketed by
+    currency and issue time.  The source is then dealt to as many partitions,
+    and both joins and the aggregation read the target as it is stored.
     """
     if on_stale not in ("insert", "ignore"):
         raise ValueError("on_stale must be 'insert' or 'ignore'")
@@ -107,9 +111,13 @@ def rate_upsert_parts(
     best = _newest_complete_rates(source)
     versionless = source.where(keyed & F.col(RATE_VERSION).isNull()).select(*SILVER_RATE_COLUMNS)
     unkeyed_source = source.where(~keyed).select(*SILVER_RATE_COLUMNS)
-    tgt_unkeyed = target.where(~keyed)
-    source_keys = source.where(keyed).select(*RATE_KEY)
-    tgt_keyed, untouched = split_by_source_keys(target.where(keyed), source_keys, RATE_KEY, key_limit)
+    if buckets:
+        best, versionless = (rows.repartition(buckets, *RATE_KEY) for rows in (best, versionless))
+        # Rows without a key already lie apart, so one scan takes all rows.
+        tgt_keyed, untouched, tgt_unkeyed = target, None, None
+    else:
+        tgt_unkeyed = target.where(~keyed)
+        tgt_keyed, untouched = split_by_source_keys(target.where(keyed), source.where(keyed).select(*RATE_KEY), RATE_KEY, key_limit)
 
     s = best.select(*RATE_KEY, *[F.col(c).alias(f"_s_{c}") for c in SILVER_RATE_COLUMNS if c not in RATE_KEY])
     joined = tgt_keyed.join(s, RATE_KEY, "left")
@@ -124,11 +132,12 @@ def rate_upsert_parts(
         "DWHCreated",
         F.when(changed, now).otherwise(F.col("DWHUpdated")).alias("DWHUpdated"),
         F.when(changed, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
-    ).unionByName(tgt_unkeyed.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
-    if untouched is not None:
-        existing = existing.unionByName(untouched.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
+    )
+    for rows in (tgt_unkeyed, untouched):
+        if rows is not None:
+            existing = existing.unionByName(rows.select(*GOLD_RATE_COLUMNS, F.lit("kept").alias(CHANGE)))
 
-    summary = tgt_keyed.groupBy(*RATE_KEY).agg(F.min(RATE_VERSION).alias("_t_min"), F.count(F.lit(1)).alias("_t_n"))
+    summary = tgt_keyed.where(keyed).groupBy(*RATE_KEY).agg(F.min(RATE_VERSION).alias("_t_min"), F.count(F.lit(1)).alias("_t_n"))
     is_match = F.coalesce(F.col("_t_min") <= F.col(RATE_VERSION), F.lit(False))
     keep = ~is_match if on_stale == "insert" else (~is_match & F.col("_t_n").isNull())
     # Joined separately so the reduced source keeps its key partitioning (no second shuffle).
@@ -143,22 +152,24 @@ def rate_insert_order() -> list[Column]:
 
 
 def versioned_rate_upsert(
-    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS
+    target: DataFrame, source: DataFrame, now: Column, on_stale: str = "insert", key_limit: int = BROADCAST_SOURCE_KEYS, buckets: int | None = None
 ) -> DataFrame:
     """Gold rates after a versioned upsert, with a ``_change`` column (see ``rate_upsert_parts``).
 
     Inserted rows get the keys ``max(key, 0)+1 …`` in currency, issue time,
     version, ``Id`` and rate order, with both stamps at ``now``.
     """
-    existing, inserts = rate_upsert_parts(target, source, now, on_stale, key_limit)
-    base = max_key(target, "ExchangeRateKey")
-    new_rows = assign_dense_keys(inserts, "ExchangeRateKey", base, rate_insert_order()).select(
-        *[F.col(c) for c in GOLD_RATE_COLUMNS if c not in ("DWHCreated", "DWHUpdated")],
-        now.alias("DWHCreated"),
-        now.alias("DWHUpdated"),
-        F.lit("inserted").alias(CHANGE),
-    )
-    return existing.unionByName(new_rows.select(*GOLD_RATE_COLUMNS, CHANGE))
+    existing, inserts = rate_upsert_parts(target, source, now, on_stale, key_limit, buckets)
+    new_rows = keyed_rate_inserts(inserts, max_key(target, "ExchangeRateKey"), now)
+    if buckets:
+        new_rows = new_rows.repartition(buckets, *RATE_KEY)
+    return existing.unionByName(new_rows.withColumn(CHANGE, F.lit("inserted")))
+
+
+def keyed_rate_inserts(inserts: DataFrame, base: int, now: Column) -> DataFrame:
+    """Rows to insert as gold rows, with keys from ``base + 1`` on and both stamps at ``now``."""
+    keyed = assign_dense_keys(inserts, "ExchangeRateKey", base, rate_insert_order())
+    return keyed.withColumns({"DWHCreated": now, "DWHUpdated": now}).select(*GOLD_RATE_COLUMNS)
 
 
 def change_counts(existing: DataFrame, inserts: DataFrame) -> DataFrame:

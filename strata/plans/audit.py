@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from strata.functions.dates import date_key, instant_literal, time_key, utc_instant
 from strata.operators.upsert import CHANGE
-from strata.sources.lake import Lake
+from strata.sources.lake import Buckets, Lake
 from strata.sources.tables import read_table
 
 AUDIT_TABLE = "load_audit"
@@ -87,27 +87,37 @@ def audited_load(
     table_name: str,
     now,
     tag: str | None = None,
+    buckets: Buckets | None = None,
 ) -> LoadOutcome:
     """Publish what ``changes`` returns (minus ``_change``) as the new ``table`` and audit the load.
 
     The new version becomes current only if the whole write commits.  Updated
-    and inserted counts are observed during the write itself.  On failure the
-    current version is untouched, an audit row with zero counts, error flag 1
-    and the first 500 characters of the error is appended, and the error is
-    raised again.  ``changes`` is called here because building the rows already
-    reads the sources, which can fail too.
+    and inserted counts are observed during the write itself.  ``changes`` is
+    called here because building the rows already reads the sources, which can
+    fail too; see ``audited`` for failures.
+    """
+    def load() -> tuple[str, int, int]:
+        observation = Observation(f"load_{table}")
+        counts = [F.count_if(F.col(CHANGE) == change).alias(change) for change in ("updated", "inserted")]
+        path = lake.publish(changes().observe(observation, *counts).drop(CHANGE), table, tag=tag, buckets=buckets)
+        return path, int(observation.get.get("updated", 0)), int(observation.get.get("inserted", 0))
+
+    return audited(lake, load, layer=layer, table_name=table_name, now=now)
+
+
+def audited(lake: Lake, load: Callable[[], tuple[str, int, int]], *, layer: str, table_name: str, now) -> LoadOutcome:
+    """Run ``load``, which returns the path written and the rows updated and inserted, and audit it.
+
+    On failure an audit row with zero counts, error flag 1 and the first 500
+    characters of the error is appended, and the error is raised again.
     """
     spark = lake.spark
     utc_instant(now)
-    observation = Observation(f"load_{table}")
-    counts = [F.count_if(F.col(CHANGE) == change).alias(change) for change in ("updated", "inserted")]
     try:
-        path = lake.publish(changes().observe(observation, *counts).drop(CHANGE), table, tag=tag)
-        metrics = observation.get
+        path, updated, inserted = load()
     except Exception as err:
         _append_audit(spark, lake, layer, table_name, now, 0, 0, str(err)[:ERROR_TEXT_LIMIT])
         raise
-    updated, inserted = int(metrics.get("updated", 0)), int(metrics.get("inserted", 0))
     seq = _append_audit(spark, lake, layer, table_name, now, updated, inserted, None)
     row = audit_log(lake).where(F.col("LoadSeq") == seq).select(*AUDIT_COLUMNS)
     return LoadOutcome(path, updated, inserted, row)

@@ -38,16 +38,18 @@ from strata.operators.upsert import (
     CHANGE,
     RATE_KEY,
     change_counts,
+    keyed_rate_inserts,
     rate_inserts,
     reduce_rate_source,
     rate_upsert_parts,
     stale_rates,
     versioned_rate_upsert,
 )
-from strata.plans.audit import audited_load
+from strata.plans.audit import audited, audited_load
 from strata.sources.events import read_event_hours, union_batches
-from strata.sources.lake import Lake, file_count
-from strata.sources.tables import lake_table_name, read_table, snapshot_name, warehouse_table_name
+from strata.sources.lake import Buckets, Lake, buckets_of, file_count
+from strata.sources.parts import PartedTable
+from strata.sources.tables import lake_table_name, read_table, snapshot_name, table_path, warehouse_table_name
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,7 @@ SILVER = "silver_exchangerate"
 SILVER_VALIDATED = "silver_exchangerate_validated"
 QUARANTINE = "quarantine_exchangerateevents"
 GOLD = "gold_snpexchangerate"
+GOLD_MONTHLY = "gold_snpexchangerate_monthly"
 GOLD_IGNORE_STALE = "gold_snpexchangerate_ignore_stale"
 CHECKPOINTS = "ingest_checkpoint"
 CATCH_UP_LOG = "event_catch_up_log"
@@ -453,16 +456,40 @@ def rate_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "rate_gold"), read_table(spark, root, "rate_snapshot")
 
 
-def load_gold_rates(lake: Lake, target: DataFrame, source: DataFrame, now, on_stale: str = "insert", table: str = GOLD, tag: str | None = None):
-    """Upsert ``source`` into ``target``, publish it all-or-nothing and audit the load."""
-    changes = lambda: versioned_rate_upsert(target, source, instant_literal(now), on_stale)
-    return audited_load(lake, table, changes, tag=tag, layer=GOLD_LAYER, table_name=GOLD_AUDIT_NAME, now=now)
+def load_gold_rates(lake: Lake, target: DataFrame | None, source: DataFrame, now, on_stale: str = "insert", table: str = GOLD, tag: str | None = None):
+    """Upsert ``source`` into ``target``, publish it all-or-nothing and audit the load.
+
+    Without a target it's the current gold table, whose buckets are kept.
+    """
+    buckets = buckets_of(lake.current(table)) if target is None else None
+    changes = lambda: versioned_rate_upsert(
+        lake.read(table) if target is None else target, source, instant_literal(now), on_stale, buckets=buckets and buckets.count
+    )
+    return audited_load(lake, table, changes, tag=tag, buckets=buckets, layer=GOLD_LAYER, table_name=GOLD_AUDIT_NAME, now=now)
+
+
+def bucketed_gold_rates(spark: SparkSession, root: str, buckets: int | None = None, lake_root: str | None = None) -> DataFrame:
+    """Store gold rates bucketed by currency and issue time, as the gold table that later loads start from.
+
+    Their upserts then join it without shuffling it, and write it bucketed again.
+    The number of buckets follows the size of the table unless ``buckets`` sets it.
+    """
+    gold = read_table(spark, root, "rate_gold")
+    layout = Buckets(tuple(RATE_KEY), buckets or file_count(spark, table_path(root, "rate_gold")))
+    # A null adds nothing to the hash, so only rows without a key, which share few buckets, are spread over all tasks.
+    spread = F.when(F.col("CurrencyCode").isNull() | F.col("IssueDate").isNull(), F.col("ExchangeRateKey"))
+    lake = Lake(spark, lake_root)
+    lake.publish(gold.repartition(layout.count, *RATE_KEY, spread), GOLD, buckets=layout)
+    return lake.read(GOLD)
 
 
-def upsert_exchange_rates(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None) -> DataFrame:
-    """Gold rates after the versioned upsert of the rate snapshot (older versions become extra rows)."""
+def upsert_exchange_rates(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None, resume: bool = False) -> DataFrame:
+    """Gold rates after the versioned upsert of the rate snapshot (older versions become extra rows).
+
+    With ``resume`` the target is the gold table that the last load has left.
+    """
     target, source = rate_tables(spark, root)
-    outcome = load_gold_rates(Lake(spark, lake_root), target, source, now)
+    outcome = load_gold_rates(Lake(spark, lake_root), None if resume else target, source, now)
     return spark.read.parquet(outcome.path)
 
 
@@ -474,6 +501,50 @@ def upsert_exchange_rates_ignore_stale(spark: SparkSession, root: str, now=SAMPL
     return spark.read.parquet(path)
 
 
+def issue_month(issue: Column) -> Column:
+    """The UTC month of an instant as yyyyMM."""
+    day = utc_date(issue)
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def monthly_gold_rate_load(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None, resume: bool = False) -> DataFrame:
+    """Upsert the rates of all landed events into gold rates stored by issue month, and report on every month.
+
+    A rate and the gold rows that it can match are of one month, so only months
+    that the events have rates for are read, and only those in which a row
+    changes are written.  The table starts from the gold rates under ``root``;
+    with ``resume`` it goes on from what the last load has left.
+    """
+    lake = Lake(spark, lake_root)
+    table = PartedTable(lake, GOLD_MONTHLY, "IssueMonth", "ExchangeRateKey")
+    month, at = issue_month(F.col("IssueDate")).alias("IssueMonth"), instant_literal(now)
+    changes: dict[tuple[str, int | None], int] = {}
+
+    def load() -> tuple[str, int, int]:
+        parts = table.parts() if resume else {}
+        parts = parts or table.write(read_table(spark, root, "rate_gold").withColumn("IssueMonth", month))
+        silver = dedupe_rate_events(spark, root, lake_root)
+        touched = [parts[row[0]] for row in silver.select(month).distinct().collect() if row[0] in parts]
+        empty = spark.createDataFrame([], GOLD_SCHEMA)
+        existing, inserts = rate_upsert_parts(table.read(touched) if touched else empty, silver, at)
+        highest = max((part.max_key for part in parts.values() if part.max_key is not None), default=0)
+        inserted = keyed_rate_inserts(inserts, max(highest, 0), at).withColumn(CHANGE, F.lit("inserted"))
+        rows = existing.unionByName(inserted).withColumn("IssueMonth", month)
+        counted = rows.where(F.col(CHANGE) != "kept").groupBy(CHANGE, "IssueMonth").count().collect()
+        changes.update({(change, value): count for change, value, count in counted})
+        if changes:
+            months = spark.createDataFrame([(value,) for value in {value for _, value in changes}], "month int")
+            changed = rows.join(F.broadcast(months), F.col("IssueMonth").eqNullSafe(F.col("month")), "left_semi")
+            parts = parts | table.write(changed.drop(CHANGE))
+        updated, added = (sum(count for (change, _), count in changes.items() if change == kind) for kind in ("updated", "inserted"))
+        return table.commit(parts, empty), updated, added
+
+    audited(lake, load, layer=GOLD_LAYER, table_name=f"{GOLD_AUDIT_NAME}_monthly", now=now)
+    report = [(value, part.rows, *(changes.get((kind, value), 0) for kind in ("updated", "inserted"))) for value, part in table.parts().items()]
+    months = spark.createDataFrame(report, "IssueMonth int, Rows bigint, UpdatedRows bigint, InsertedRows bigint")
+    return months.withColumn("Rewritten", F.col("UpdatedRows") + F.col("InsertedRows") > 0)
+
+
 def rate_upsert_counts(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW) -> DataFrame:
     """Gold rows a versioned rate upsert updates and source rows it inserts."""
     target, source = rate_tables(spark, root)
@@ -683,8 +754,11 @@ def events_to_gold_rates(
     silver = newest_versions(conform(bronze))
     silver_path = lake.publish(silver, SILVER)
     tag = f"from{checkpoint_date:%Y%m%d}{int(checkpoint_hour):02d}until{utc_instant(now):%Y%m%d%H%M%S%f}"
-    earlier = [path for path in lake.versions(GOLD) if not path.endswith(tag)] if resume else []
-    target = spark.read.parquet(earlier[-1]) if earlier else read_table(spark, root, "rate_gold")
+    earlier = [path for path in lake.versions(GOLD) if f"-{tag}" not in path] if resume else []
+    if earlier and earlier[-1] == lake.current(GOLD):
+        target = None
+    else:
+        target = spark.read.parquet(earlier[-1]) if earlier else read_table(spark, root, "rate_gold")
     outcome = load_gold_rates(lake, target, spark.read.parquet(silver_path), now, tag=tag)
     save_checkpoint(spark, lake, BRONZE_EVENTS, now)
     return spark.read.parquet(outcome.path)

@@ -13,6 +13,9 @@ catalog, in database ``strata_lake`` (``CREATE TABLE … LOCATION`` then
 Append-only logs (load audit, ingest checkpoints) are written with
 ``mode('append')`` into ``<root>/<table>/log``.
 
+A version may be bucketed: rows with equal values of its bucket columns then lie
+in files of one bucket, and joins on those columns read it without a shuffle.
+
 One writer per table is assumed.  Old versions are kept; removing them is a
 retention decision left to the operator.
 """
@@ -20,9 +23,11 @@ retention decision left to the operator.
 from __future__ import annotations
 
 import math
+import re
 import threading
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +36,7 @@ from strata.session import warehouse_dir
 _VERSION_PREFIX = "version-"
 #: Size of the files that a compaction aims at.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+_BUCKETS = re.compile(r"-buckets([0-9]+)-(.+)$")
 _last_stamp = 0
 _stamp_lock = threading.Lock()
 
@@ -57,6 +63,27 @@ def file_count(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_B
     return max(1, math.ceil(size / target_bytes))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows with equal values of ``columns`` lie in one of ``count`` buckets."""
+
+    columns: tuple[str, ...]
+    count: int
+
+    def __str__(self) -> str:
+        return f"buckets{self.count}-{'.'.join(self.columns)}"
+
+
+def buckets_of(path: str) -> Buckets | None:
+    """The buckets of a version, which its folder name states."""
+    found = _BUCKETS.search(path)
+    return Buckets(tuple(found[2].split(".")), int(found[1])) if found else None
+
+
+def columns_ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+
+
 class Lake:
     """A folder of versioned Parquet tables on any Hadoop-compatible file system."""
 
@@ -97,7 +124,10 @@ class Lake:
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"lake table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        if buckets_of(path) is None:
+            return self.spark.read.parquet(path)
+        self.register(name, path)  # only the catalog tells Spark about buckets
+        return self.spark.table(self.catalog_name(name))
 
     def read_log(self, name: str) -> DataFrame | None:
         fs, p = file_system(self.spark, self.log_dir(name))
@@ -117,11 +147,13 @@ class Lake:
         files: int | None = None,
         sort_by: list[str] | None = None,
         tag: str | None = None,
+        buckets: Buckets | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``name`` and make it current.
 
         ``files`` and ``sort_by`` ask for that many files, each sorted, by
         range-partitioning on the sort columns (the compaction layout).
+        ``buckets`` writes bucketed files; each task adds a file to every bucket that it has rows of.
         """
         out = df
         if sort_by:
@@ -130,16 +162,33 @@ class Lake:
         elif files:
             out = out.repartition(files)
         path = self.new_version_path(name, tag)
-        out.write.mode("errorifexists").parquet(path)
+        if buckets:
+            path += f"-{buckets}"
+            self._write_bucketed(out, path)
+        else:
+            out.write.mode("errorifexists").parquet(path)
         try:
             self.register(name, path)
         except Exception:
             # Without this the version just written would count as current although the load failed.
-            fs, written = file_system(self.spark, path)
-            fs.delete(written, True)
+            self.withdraw(path)
             raise
         return path
 
+    def withdraw(self, path: str) -> None:
+        """Remove a version that this run has written."""
+        fs, written = file_system(self.spark, path)
+        fs.delete(written, True)
+
+    def _write_bucketed(self, df: DataFrame, path: str) -> None:
+        """Write through a catalog entry of its own, which is dropped again; the files stay."""
+        entry = self.catalog_name(f"writing_{uuid.uuid4().hex}")
+        self._create(entry, df, path)
+        try:
+            df.write.insertInto(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
     def publish_version(self, df: DataFrame, name: str, version: int) -> str | None:
         """Idempotent publish under an explicit version number (stream batch ids).
 
@@ -169,20 +218,24 @@ class Lake:
     def register(self, name: str, path: str) -> None:
         """Point the catalog table at ``path`` and refresh cached file listings.
 
-        If the columns have changed, the catalog entry is made anew.
+        If the columns or buckets have changed, the catalog entry is made anew.
 
         Tables live in their own database, so a temporary view of the same
         name elsewhere in the session cannot shadow them.
         """
-        spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        qualified = self.catalog_name(name)
-        known = spark.catalog.tableExists(qualified)
-        if known and spark.table(qualified).dtypes != spark.read.parquet(path).dtypes:
+        spark, qualified, layout = self.spark, self.catalog_name(name), str(buckets_of(path))
+        stored = spark.read.parquet(path)
+        if spark.catalog.tableExists(qualified):
+            same = spark.sql(f"SHOW TBLPROPERTIES {qualified} ('layout')").first()["value"] == layout
+            if same and spark.table(qualified).dtypes == stored.dtypes:
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(qualified)
+                return
             spark.sql(f"DROP TABLE {qualified}")  # the table is external: its files stay
-            known = False
-        if known:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-        spark.catalog.refreshTable(qualified)
+        self._create(qualified, stored, path)
+
+    def _create(self, qualified: str, df: DataFrame, path: str) -> None:
+        buckets = buckets_of(path)
+        clustered = f"CLUSTERED BY ({', '.join(buckets.columns)}) INTO {buckets.count} BUCKETS" if buckets else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE TABLE {qualified} ({columns_ddl(df)}) USING parquet {clustered} LOCATION '{path}' TBLPROPERTIES ('layout' = '{buckets}')")
