@@ -139,6 +139,12 @@ def statistics_report_batch(spark: SparkSession, root: str) -> DataFrame:
     return reports.answer_requests(stats, checked_requests(spark, root), "RunId")
 
 
+def statistics_request_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and instruments of gold statistics that each logged request selects if every filter is optional."""
+    stats = read_table(spark, root, "stats_gold", ["CompositeBbgid", "InstrumentId", "YearFrom", "MonthFrom"])
+    return reports.request_sizes(stats, checked_requests(spark, root), "RunId")
+
+
 def refused_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Logged statistics requests the strict report refuses: no ids, a bad year or a bad month."""
     return checked_requests(spark, root).where(F.col("_refused").isNotNull()).select("RunId", "Caller", F.col("_refused").alias("Reason"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
@@ -183,15 +183,55 @@ def pending_event_hours(
     )
 
 
+def feed_windows(paths: DataFrame, checkpoints: DataFrame | None = None) -> DataFrame:
+    """Unbroken runs of landed hours of each feed, from event paths (FilePath).
+
+    A feed is a partition folder.  ``checkpoints`` (PartitionEventFolder,
+    CheckpointHour) leaves out a feed's hours before its checkpoint.  Rows are
+    first counted per hour, so what is ordered within a feed grows with time only.
+    """
+    landed = paths.select(
+        folder_parts(F.col("FilePath"))["PartitionEventFolder"].alias("PartitionEventFolder"), folder_hour(F.col("FilePath")).alias("hour"), "FilePath"
+    ).where("hour is not null")
+    hours = landed.groupBy("PartitionEventFolder", "hour").agg(F.count("*").alias("rows"), F.count_distinct("FilePath").alias("files"))
+    if checkpoints is not None:
+        hours = hours.join(checkpoints, "PartitionEventFolder", "left").where("CheckpointHour is null or hour >= CheckpointHour")
+    in_feed = Window.partitionBy("PartitionEventFolder")
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    # Within a run the hour and its place in the feed grow alike.
+    runs = hours.withColumn("run", number - F.row_number().over(in_feed.orderBy("hour"))).groupBy("PartitionEventFolder", "run").agg(
+        F.min("hour").alias("FirstHour"), F.max("hour").alias("LastHour"),
+        F.count("*").alias("Hours"), F.sum("rows").alias("Rows"), F.sum("files").alias("Files"),
+    )
+    before = F.lag("LastHour").over(in_feed.orderBy("FirstHour"))
+    missing = F.floor((F.unix_seconds("FirstHour") - F.unix_seconds(before)) / 3600) - 1
+    return runs.withColumn("MissingHours", missing).drop("run")
+
+
+def pending_feed_windows(spark: SparkSession, root: str, checkpoints: dict[str, str] | None = None) -> DataFrame:
+    """Unbroken runs of landed hours of every event feed since its own checkpoint, for one catch-up run over all feeds.
+
+    ``checkpoints`` maps feeds to the hour that they start from, itself
+    included; other feeds start from their first hour.
+    """
+    saved = [(feed, utc_instant(hour)) for feed, hour in (checkpoints or {}).items()]
+    table = spark.createDataFrame(saved, "PartitionEventFolder string, CheckpointHour timestamp") if saved else None
+    return feed_windows(read_table(spark, root, EVENTS, ["FilePath"]), table)
+
+
 # ---- bronze, silver ------------------------------------------------------
 
 
+def with_decoded(landed: DataFrame) -> DataFrame:
+    """Add the parsed body (_decoded) in a step of its own, so that taking several fields doesn't parse it again."""
+    return landed.withColumn("_decoded", decode_body(F.col("Body")))
+
+
 def bronze_rows(landed: DataFrame) -> DataFrame:
     """Decoded and flattened bodies with the folder parts of each row's path."""
     parts = folder_parts(F.col("FilePath"))
-    decoded = decode_body(F.col("Body"))
-    return landed.select(
-        *flatten(decoded, BODY_FIELDS),
+    return with_decoded(landed).select(
+        *flatten(F.col("_decoded"), BODY_FIELDS),
         *[parts[c].alias(c) for c in ("YearEventFolder", "MonthEventFolder", "DayEventFolder", "HourEventFolder")],
     )
 
@@ -374,8 +414,7 @@ def _blank(col: Column) -> Column:
 def rejection_reason(landed: DataFrame) -> DataFrame:
     """Landed rows with the first check each fails (NULL when valid) and their decoded columns."""
     text = body_text(F.col("Body"))
-    decoded = decode_body(F.col("Body"))
-    flat = landed.select("SequenceNumber", "FilePath", is_json_object(text).alias("_object"), *flatten(decoded, BODY_FIELDS))
+    flat = with_decoded(landed).select("SequenceNumber", "FilePath", is_json_object(text).alias("_object"), *flatten(F.col("_decoded"), BODY_FIELDS))
     reason = (
         F.when(~F.col("_object"), "body")
         .when(_blank(F.col("CurrencyCode")), "currency")
@@ -646,7 +685,7 @@ def all_rate_versions(spark: SparkSession, root: str, env: str = "") -> DataFram
     """The rates of the snapshot and of every landed event, with the FilePath of the latter."""
     snapshot = read_table(spark, root, snapshot_name("rate_snapshot", env))
     events = read_table(spark, root, EVENTS, ["FilePath", "Body"], env=env)
-    decoded = events.select("FilePath", *flatten(decode_body(F.col("Body")), BODY_FIELDS))
+    decoded = with_decoded(events).select("FilePath", *flatten(F.col("_decoded"), BODY_FIELDS))
     return union_batches([snapshot, conform(decoded, "FilePath")])
 
 

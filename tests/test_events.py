@@ -179,3 +179,34 @@ def test_catch_up_resumes_after_the_last_saved_hour(spark, scratch_dir):
     landed = spark.read.parquet(f"{root}/rate_events.parquet")
     expected = landed.where(F.col("FilePath").rlike("/2024/03/29/18/")).count()
     assert final[0].Rows == expected
+
+
+def test_feed_windows_equal_a_walk_over_the_hours(spark):
+    import random
+
+    rng = random.Random(7)
+    start = dt.datetime(2024, 2, 27, 18, tzinfo=dt.timezone.utc)
+    hours = {feed: sorted(rng.sample(range(200), 120)) for feed in ("0", "1")}
+    paths = [f"root/{feed}/{start + dt.timedelta(hours=hour):%Y/%m/%d/%H}/{i}.avro" for feed, own in hours.items() for hour in own for i in range(1 + hour % 3)]
+    odd = ["root/0/2024/02/31/00/a.avro", "root/0/2024/02/01/24/a.avro", "root/0/2024/2/01/00/a.avro", None]
+    expected = []
+    for feed, own in hours.items():
+        own = [hour for hour in own if feed == "0" or hour >= own[50]]
+        for i, hour in enumerate(own):
+            if i == 0 or own[i - 1] != hour - 1:
+                expected.append([feed, hour, hour, 0, 0, hour - own[i - 1] - 1 if i else None])
+            expected[-1][2] = hour
+            expected[-1][3] += 2 * (1 + hour % 3)
+            expected[-1][4] += 1 + hour % 3
+    checkpoints = spark.createDataFrame([("1", start + dt.timedelta(hours=hours["1"][50])), ("9", start)], "PartitionEventFolder string, CheckpointHour timestamp")
+    found = rates.feed_windows(spark.createDataFrame([(path,) for path in [*paths, *paths, *odd]], "FilePath string"), checkpoints)
+    since = lambda name: (F.unix_seconds(name) - int(start.timestamp())) / 3600
+    rows = found.select("PartitionEventFolder", since("FirstHour"), since("LastHour"), "Rows", "Files", "MissingHours", "Hours").collect()
+    assert sorted(tuple(row[:6]) for row in rows) == sorted(map(tuple, expected))
+    assert all(row[6] == row[2] - row[1] + 1 for row in rows)
+
+
+def test_a_body_is_parsed_once(spark):
+    landed = spark.createDataFrame([], "FilePath string, Body binary")
+    plan = rates.conform(rates.bronze_rows(landed))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

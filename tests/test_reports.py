@@ -102,3 +102,19 @@ def test_any_integer_is_a_year(spark):
     rows = {row.r: row for row in reports.request_checks(requests, "p1", "p2", "p3").collect()}
     assert (rows["a"].MinYear, rows["a"].MaxYear, rows["a"]._refused) == (-1, 2**31 - 1, None)
     assert rows["b"]._refused == "years"
+
+
+def test_sizes_of_requests_equal_single_reports(spark, stats):
+    more = spark.createDataFrame([(6, "D", None, None, 3, 2024, 3, "T", None, "USD"), (7, "D", "a ", 2024, None, 2024, 3, "T", None, "USD")], SCHEMA)
+    table = stats.unionByName(more)
+    lists = [(ids, years, months) for ids in (None, "A", "a,B, a", "zz") for years in (None, "2023", "2022,2024", "9999999999") for months in (None, "2024-7", "2023-11,2024-3")]
+    asked = spark.createDataFrame([(str(i), *request) for i, request in enumerate(lists)] + [("bad", None, "x", None)], "r string, p1 string, p2 string, p3 string")
+    sizes = reports.request_sizes(table, reports.request_checks(asked, "p1", "p2", "p3"), "r")
+    assert "NestedLoop" not in sizes._jdf.queryExecution().executedPlan().toString()
+    by_id = table.withColumn("InstrumentId", F.col("CompositeBbgid")).withColumn("Own", F.col("Row"))
+    expected = {}
+    for i, request in enumerate(lists):
+        rows = [row.Row for row in reports.statistics_report(by_id, *request).collect()]
+        owners = {row.InstrumentId for row in table.collect() if row.Row in rows} if rows else set()
+        expected[str(i)] = (len(rows), len(owners))
+    assert {row.r: (row.Rows, row.Instruments) for row in sizes.collect()} == expected
