@@ -54,20 +54,24 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 # ---- reading the log -----------------------------------------------------
 
 
-def summarize_runs(log: DataFrame) -> DataFrame:
-    """One row per run: start from the Triggered row, outcome from the Success or Failure row.
+def run_states(log: DataFrame) -> DataFrame:
+    """Per run its Triggered row (_t) and its Success or Failure row (_e).
 
     Copies of a (RunId, Status) row are identical, so taking the maximum of a
     struct per status is exact; the aggregation combines map-side.
     """
     trig = F.col("Status") == "Triggered"
     end = F.col("Status").isin("Success", "Failure")
-    per_run = log.groupBy("RunId").agg(
+    return log.groupBy("RunId").agg(
         F.max(F.when(trig, F.struct("Timestamp", "Caller", "ActionId"))).alias("_t"),
         F.max(F.when(end, F.struct("Status", "ReturnedRows", "RunDurationMilliSeconds", "ErrMessage", "Caller", "ActionId"))).alias("_e"),
     )
+
+
+def summary_from_states(states: DataFrame) -> DataFrame:
+    """One row per run: start from the Triggered row, outcome from the Success or Failure row."""
     started = F.col("_t").isNotNull()
-    return per_run.select(
+    return states.select(
         "RunId",
         F.when(started, F.col("_t.Caller")).otherwise(F.col("_e.Caller")).alias("Caller"),
         F.when(started, F.col("_t.ActionId")).otherwise(F.col("_e.ActionId")).alias("ActionId"),
@@ -79,6 +83,10 @@ def summarize_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def summarize_runs(log: DataFrame) -> DataFrame:
+    return summary_from_states(run_states(log))
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per gateway run with caller, action, outcome, returned rows and duration."""
     return summarize_runs(run_log(spark, root))

@@ -195,15 +195,30 @@ class Lake:
         Returns None without writing when that version, or a later one, is
         already committed, so a replayed micro-batch is applied once.
         """
+        path = self.add_version(df, name, version)
+        if path is not None:
+            try:
+                self.register(name, path)
+            except Exception:
+                self.withdraw(path)  # the replayed batch writes it again
+                raise
+        return path
+
+    def add_version(self, df: DataFrame, name: str, version: int) -> str | None:
+        """Write as ``publish_version`` does, for a table that all its versions make up together (``read_versions``)."""
         latest = self.current(name)
         label = f"{version:015d}"
         if latest is not None and latest.rsplit("/", 1)[-1][len(_VERSION_PREFIX):] >= label:
             return None
         path = f"{self.table_dir(name)}/{_VERSION_PREFIX}{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        self.register(name, path)
         return path
 
+    def read_versions(self, name: str) -> DataFrame | None:
+        """The rows of all versions; None if there are none."""
+        versions = self.versions(name)
+        return self.spark.read.parquet(*versions) if versions else None
+
     def create_empty(self, name: str, schema) -> str:
         """Publish a typed empty version of ``name`` (a table that exists before its first load)."""
         return self.publish(self.spark.createDataFrame([], schema), name)

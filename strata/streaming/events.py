@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from strata.functions.dates import instant_literal
-from strata.operators.upsert import CHANGE, versioned_rate_upsert
-from strata.plans.rates import bronze_rows, conform, newest_versions
+from strata.functions.payloads import flatten
+from strata.operators.upsert import CHANGE, split_by_source_keys, versioned_rate_upsert
+from strata.plans.rates import bronze_rows, conform, newest_versions, with_decoded
 from strata.sources.events import AVRO_FORMAT, ENVELOPE_SCHEMA
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
@@ -33,6 +34,7 @@ LANDED_SCHEMA = StructType(
 )
 
 BRONZE_STREAM = "bronze_exchangerateevents_stream"
+UNIQUE_STREAM = "bronze_exchangerateevents_unique"
 GOLD_STREAM = "gold_snpexchangerate_stream"
 SAMPLE_LOAD_NOW = "2025-01-02T00:05:07Z"
 
@@ -63,6 +65,35 @@ def stream_rate_events(spark: SparkSession, root: str, lake_root: str | None = N
     return stream_to_bronze(spark, landed_events_stream(spark, root, glob), sink, checkpoint_location(spark, "bronze-events", ident))
 
 
+def stream_unique_rate_events(spark: SparkSession, root: str, lake_root: str | None = None, glob: str = "rate_events*.parquet") -> DataFrame:
+    """Ingest every landed event once, however often and however late its body is delivered again.
+
+    The bronze table itself tells which bodies are known, so the stream holds no
+    state that grows, and no delivery is too late to be recognised.  Each batch
+    adds its new events as a version of its own; a replayed batch adds nothing.
+    """
+    lake = Lake(spark, lake_root)
+    ident = stream_id(root, glob, lake.root, "unique")
+    table = f"{UNIQUE_STREAM}_{ident}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        bodies = batch.where(F.length("Body") > 0).select("Body", F.sha2("Body", 256).alias("BodyHash")).dropDuplicates(["BodyHash"]).persist()
+        try:
+            new, stored = bodies, lake.read_versions(table)
+            if stored is not None:
+                known, _ = split_by_source_keys(stored.select("BodyHash"), bodies, ["BodyHash"])
+                new = bodies.join(known, "BodyHash", "left_anti")
+            lake.add_version(with_decoded(new).select("BodyHash", "Body", *flatten(F.col("_decoded"))), table, batch_id)
+        finally:
+            bodies.unpersist()
+
+    run_available(landed_events_stream(spark, root, glob).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_location(spark, "unique-events", ident)))
+    stored = lake.read_versions(table)
+    if stored is None:
+        return with_decoded(spark.createDataFrame([], LANDED_SCHEMA)).select("Body", *flatten(F.col("_decoded")))
+    return stored.drop("BodyHash")
+
+
 def stream_gold_rate_upsert(
     spark: SparkSession,
     root: str,

@@ -8,6 +8,9 @@ the summary table.  The aggregation state and the summary versions are both
 tied to the stream checkpoint, so a restart neither loses nor repeats a row.
 An end row arriving before its start row gives a run with no start until
 the start arrives.
+
+Overdue runs are watched with a table of open runs instead.  A run leaves it
+once its start and a timely end are known, whichever came first.
 """
 
 from __future__ import annotations
@@ -16,34 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.upsert import split_by_source_keys
-from strata.plans.gateway import RUN_LOG_SCHEMA, SUMMARY_COLUMNS
+from strata.plans.gateway import RUN_LOG_SCHEMA, SUMMARY_COLUMNS, run_states, summary_from_states
 from strata.sources.lake import Lake
 from strata.streaming.common import checkpoint_location, file_stream, run_available, stream_id
 
 SUMMARY_TABLE = "run_summary_stream"
-
-
-def run_states(log: DataFrame) -> DataFrame:
-    trig = F.col("Status") == "Triggered"
-    end = F.col("Status").isin("Success", "Failure")
-    return log.groupBy("RunId").agg(
-        F.max(F.when(trig, F.struct("Timestamp", "Caller", "ActionId"))).alias("_t"),
-        F.max(F.when(end, F.struct("Status", "ReturnedRows", "RunDurationMilliSeconds", "ErrMessage", "Caller", "ActionId"))).alias("_e"),
-    )
-
-
-def summary_from_states(states: DataFrame) -> DataFrame:
-    started = F.col("_t").isNotNull()
-    return states.select(
-        "RunId",
-        F.when(started, F.col("_t.Caller")).otherwise(F.col("_e.Caller")).alias("Caller"),
-        F.when(started, F.col("_t.ActionId")).otherwise(F.col("_e.ActionId")).alias("ActionId"),
-        F.col("_t.Timestamp").alias("StartedAt"),
-        F.col("_e.Status").alias("Outcome"),
-        F.col("_e.ReturnedRows").alias("ReturnedRows"),
-        F.col("_e.RunDurationMilliSeconds").alias("RunDurationMilliSeconds"),
-        F.col("_e.ErrMessage").alias("ErrMessage"),
-    )
+OPEN_RUNS_TABLE = "open_runs_stream"
+OVERDUE_SECONDS = 30
 
 
 def stream_run_summary(spark: SparkSession, root: str, lake_root: str | None = None, glob: str = "run_log*.parquet") -> DataFrame:
@@ -75,3 +57,45 @@ def stream_run_summary(spark: SparkSession, root: str, lake_root: str | None = N
     if not lake.exists(table):
         return spark.createDataFrame([], summary_from_states(run_states(spark.createDataFrame([], RUN_LOG_SCHEMA))).schema)
     return lake.read(table)
+
+
+def open_runs(known: DataFrame | None, log: DataFrame, limit_seconds: float) -> DataFrame:
+    """Runs without a timely end after more rows of the log: (RunId, start, EndedAt, Newest).
+
+    The row without a RunId holds the newest time of the log so far.  An end
+    whose start hasn't arrived stays too, as log rows come in any order.
+    """
+    start = F.when(F.col("Status") == "Triggered", F.struct("Timestamp", "Caller", "ActionId"))
+    end = F.when(F.col("Status").isin("Success", "Failure"), F.col("Timestamp"))
+    never = F.lit(None).cast("timestamp")
+    rows = log.where("RunId is not null").select("RunId", start.alias("start"), end.alias("EndedAt"), never.alias("Newest"))
+    newest = log.agg(F.max("Timestamp").alias("Newest")).select(F.lit(None).cast("string").alias("RunId"), F.lit(None).cast(rows.schema["start"].dataType).alias("start"), never.alias("EndedAt"), "Newest")
+    rows = rows.unionByName(newest)
+    if known is not None:
+        rows = rows.unionByName(known)
+    runs = rows.groupBy("RunId").agg(F.max("start").alias("start"), F.min("EndedAt").alias("EndedAt"), F.max("Newest").alias("Newest"))
+    return runs.where(~F.coalesce(F.col("EndedAt") <= _due(limit_seconds), F.lit(False)))
+
+
+def _due(limit_seconds: float):
+    return F.col("start.Timestamp") + F.make_dt_interval(secs=F.lit(limit_seconds))
+
+
+def stream_overdue_runs(
+    spark: SparkSession, root: str, limit_seconds: float = OVERDUE_SECONDS, lake_root: str | None = None, glob: str = "run_log*.parquet"
+) -> DataFrame:
+    """Gateway runs that had no end within ``limit_seconds`` of their start, as far as the log has come."""
+    lake = Lake(spark, lake_root)
+    ident = stream_id(root, glob, lake.root, str(limit_seconds))
+    table = f"{OPEN_RUNS_TABLE}_{ident}"
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        known = lake.read(table) if lake.exists(table) else None
+        lake.publish_version(open_runs(known, batch, limit_seconds), table, batch_id)
+
+    stream = file_stream(spark, root, RUN_LOG_SCHEMA, glob=glob)
+    run_available(stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint_location(spark, "overdue-runs", ident)))
+    runs = lake.read(table) if lake.exists(table) else open_runs(None, spark.createDataFrame([], RUN_LOG_SCHEMA), limit_seconds)
+    newest = runs.where("RunId is null").select(F.col("Newest").alias("now"))  # one row
+    overdue = runs.where("start is not null").join(F.broadcast(newest), _due(limit_seconds) < F.col("now"))
+    return overdue.select("RunId", "start.Caller", "start.ActionId", F.col("start.Timestamp").alias("StartedAt"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rowcompare import normalize_rows
 from strata.plans import gateway, positions
+from strata.streaming import events as event_streams
+from strata.streaming import runs as run_streams
 from strata.streaming.events import LANDED_SCHEMA, stream_rate_events
 from strata.streaming.runs import stream_run_summary
 
@@ -119,3 +121,41 @@ def test_statistics_stream_restart_applies_each_batch_once(spark, scratch_dir):
     assert first == [(1, "I", Decimal("5.000000")), (2, "J", Decimal("7.000000")), (3, "K", None)]
     again = sorted((r.InstrumentStatisticsKey, r.InstrumentId, r.Value) for r in stream_statistics_upsert(spark, root, lake_root=lake_root).collect())
     assert again == first
+
+
+def test_a_body_arrives_once_across_restarts(spark, scratch_dir):
+    root, lake_root = f"{scratch_dir}/tables", f"{scratch_dir}/lake"
+    # Made-up bodies; one comes again weeks later, in another folder.
+    good = b'{"Id": "a", "CurrencyCode": "EUR", "Data": {"ExchangeRate": "1.5"}}'
+    days = [[good, good, b"", None, b"broken"], [good + b" ", good, b"broken"], [b"broken"]]
+    run = lambda: event_streams.stream_unique_rate_events(spark, root, lake_root)
+    for day, bodies in enumerate(days):
+        rows = [(10 * day + i, "0", "now", f"x/0/2024/0{day + 1}/01/00/{i}.avro", body) for i, body in enumerate(bodies)]
+        spark.createDataFrame(rows, event_streams.LANDED_SCHEMA).write.parquet(f"{root}/rate_events_{day}.parquet")
+        run()
+    found = {bytes(row.Body): (row.Id, row.CurrencyCode, row.ExchangeRate and float(row.ExchangeRate)) for row in run().collect()}
+    assert run().count() == 3
+    assert found == {good: ("a", "EUR", 1.5), good + b" ": ("a", "EUR", 1.5), b"broken": (None, None, None)}
+
+
+def test_overdue_runs_in_any_order(spark, scratch_dir):
+    from itertools import permutations
+
+    at = lambda second: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    row = lambda run, status, second: (run, "me", 2, at(second), status, "", None, None, None)
+    # Made-up runs: in time, exactly in time, too late, never ended, still open, without a start.
+    parts = [
+        [row("fast", "Triggered", 0), row("limit", "Success", 30), row("late", "Triggered", 0), row("lost", "Failure", 5)],
+        [row("fast", "Failure", 1), row("limit", "Triggered", 0), row("never", "Triggered", 9)],
+        [row("late", "Success", 31), row("open", "Triggered", 10), row("lost", "Success", 40)],
+    ]
+    for order in permutations(parts):
+        state = None
+        for part in order:
+            state = run_streams.open_runs(state, spark.createDataFrame(part, gateway.RUN_LOG_SCHEMA), 30)
+        assert {row.RunId for row in state.collect()} == {None, "late", "never", "open", "lost"}
+    root = f"{scratch_dir}/tables"
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, gateway.RUN_LOG_SCHEMA).coalesce(1).write.parquet(f"{root}/run_log_{i}.parquet")
+        found = run_streams.stream_overdue_runs(spark, root, lake_root=f"{scratch_dir}/lake")
+    assert {(row.RunId, row.Caller, row.ActionId) for row in found.collect()} == {("late", "me", 2), ("never", "me", 2)}
