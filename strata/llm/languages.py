@@ -57,7 +57,9 @@ def fit(documents: DataFrame) -> Filters:
             langs = np.array(batch["lang"].to_pylist(), object)
             for lang in set(langs):
                 for _, _, data, offsets in text_slices(batch["text"].filter(pa.array(langs == lang))):
-                    grams, times = np.unique(_ngrams(data), return_counts=True)
+                    grams = _ngrams(data)
+                    seams = (offsets[1:-1, None] - np.arange(1, _SIZE)).ravel()  # where an n-gram would span two texts
+                    grams, times = np.unique(np.delete(grams, np.unique(seams[(seams >= 0) & (seams < len(grams))])), return_counts=True)
                     if lang in totals:
                         both = np.concatenate((totals[lang][0], grams))
                         grams, where = np.unique(both, return_inverse=True)
@@ -90,7 +92,10 @@ def predict(documents: DataFrame, filters: Filters) -> DataFrame:
     The score is the language's part of all corrected counts.  Null texts and
     texts without a letter are ``und`` with score 0.  Ties go to the language
     that is first by name; so do texts too short for an n-gram, with score 0.
+    Columns of these names are replaced.
     """
+    documents = documents.drop("lang_pred", "score")
+
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             names, scores = [], []

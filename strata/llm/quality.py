@@ -105,13 +105,14 @@ def fit(documents: DataFrame, ratings: DataFrame, rows: int = SAMPLE_ROWS) -> Mo
 def grade(documents: DataFrame, model: Model) -> DataFrame:
     """Return (doc_id, expected_grade, at_least) for every row.
 
-    ``at_least[k - 1]`` is the chance of grade k or better.  Null and empty texts
-    are judged by their form alone.
+    ``at_least[k - 1]`` is the chance of grade k or better.  Texts without a
+    letter or digit, null ones too, have grade 0 and no chance of a better one.
     """
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             position = np.array([model.weights[index] @ value for index, value in text_features(batch["text"])]).reshape(-1, 1)
-            chances = 1 / (1 + np.exp(-np.clip(position - model.thresholds, -40, 40)))
+            words = np.array([any(map(str.isalnum, text or "")) for text in batch["text"].to_pylist()]).reshape(-1, 1)
+            chances = words / (1 + np.exp(-np.clip(position - model.thresholds, -40, 40)))
             yield pa.record_batch([batch["doc_id"], pa.array(chances.sum(1)), pa.array(list(chances), pa.list_(pa.float64()))], ["doc_id", "expected_grade", "at_least"])
 
     return documents.select("doc_id", "text").mapInArrow(graded, "doc_id long, expected_grade double, at_least array<double>")

@@ -223,17 +223,22 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Mod
     return draft._replace(weights=_fit_logistic(table[:, 1:], table[:, 0]))
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` (0 to 1) for the whole text of each row; null and empty texts get that of a text without terms."""
+def score(documents: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """Add a score (0 to 1) for the whole text of each row; null and empty texts get that of a text without terms.
+
+    It replaces a ``column`` that the rows already have.
+    """
+    documents = documents.drop(column)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _features(model)
         for batch in small_batches(batches):
             x = features(batch["text"].to_pylist())
             scores = 1 / (1 + np.exp(-np.clip(model.weights[0] + x @ np.array(model.weights[1:]), -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, column])
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in documents.schema)
-    return documents.mapInArrow(scored, f"{schema}, score double")
+    return documents.mapInArrow(scored, f"{schema}, `{column}` double")
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
