@@ -20,7 +20,8 @@ REPEATED_WORDS = 50
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where("score < 0.5").drop("score")
+    column = "_".join(["toxicity", *docs.columns])  # no column of docs has this name
+    return toxicity.score(docs, model, column).where(F.col(column) < 0.5).drop(column)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(sized(stored(leaks.select("doc_id").distinct())), "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64(docs["doc_id"], docs["text"])  # tells rows without doc_id apart too
+    leaks = decontamination.find_leaks(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaked = sized(stored(leaks.select("doc_id").distinct()))
+    return docs.join(leaked, row == leaked["doc_id"], "left_anti")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
