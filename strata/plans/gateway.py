@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from strata.functions.dates import instant_literal, utc_date
-from strata.functions.params import ERROR_TEXT_LIMIT, PARAM_COUNT, format_parameters, logged_action, logged_param
+from strata.functions.params import ERROR_TEXT_LIMIT, PARAM_COUNT, PARAM_TEXT_LIMIT, format_parameters, logged_action, logged_param
 from strata.operators import reports
 from strata.operators.keys import running_total
 from strata.sources.lake import Lake
@@ -54,8 +54,8 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 # ---- reading the log -----------------------------------------------------
 
 
-def run_states(log: DataFrame) -> DataFrame:
-    """Per run its Triggered row (_t) and its Success or Failure row (_e).
+def run_states(log: DataFrame, more_start: tuple[str, ...] = (), more_end: tuple[str, ...] = ()) -> DataFrame:
+    """Per run its Triggered row (_t) and its Success or Failure row (_e), with more columns of each if asked for.
 
     Copies of a (RunId, Status) row are identical, so taking the maximum of a
     struct per status is exact; the aggregation combines map-side.
@@ -63,8 +63,8 @@ def run_states(log: DataFrame) -> DataFrame:
     trig = F.col("Status") == "Triggered"
     end = F.col("Status").isin("Success", "Failure")
     return log.groupBy("RunId").agg(
-        F.max(F.when(trig, F.struct("Timestamp", "Caller", "ActionId"))).alias("_t"),
-        F.max(F.when(end, F.struct("Status", "ReturnedRows", "RunDurationMilliSeconds", "ErrMessage", "Caller", "ActionId"))).alias("_e"),
+        F.max(F.when(trig, F.struct("Timestamp", "Caller", "ActionId", *more_start))).alias("_t"),
+        F.max(F.when(end, F.struct("Status", "ReturnedRows", "RunDurationMilliSeconds", "ErrMessage", "Caller", "ActionId", *more_end))).alias("_e"),
     )
 
 
@@ -337,3 +337,22 @@ def runs_in_progress(spark: SparkSession, root: str) -> DataFrame:
     moments = runs.where("end > start").select(F.explode(F.create_map(F.lit(True), "start", F.lit(False), "end")).alias("starts", "Instant"))
     changes = moments.groupBy("Instant").agg(F.count_if("starts").alias("Started"), F.count_if(~F.col("starts")).alias("Ended"))
     return running_total(changes.withColumn("change", F.col("Started") - F.col("Ended")), "change", "InProgress", "Instant").drop("change")
+
+
+def unserved_report_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Gateway calls that failed or never ended and haven't succeeded since, with their arguments as SQL text.
+
+    A call is its parameter text.  The newest of its unserved runs stands for it.
+    """
+    states = run_states(run_log(spark, root), ("RunParameters",), ("Timestamp",)).where("_t is not null")
+    text, started = F.col("call"), F.col("StartedAt")
+    elapsed = F.unix_millis("_e.Timestamp") - F.unix_millis("_t.Timestamp")
+    runs = summary_from_states(states).join(states.select("RunId", F.col("_t.RunParameters").alias("call"), elapsed.alias("ElapsedMs")), "RunId")
+    served = runs.where("Outcome = 'Success'").groupBy("call").agg(F.max("StartedAt").alias("served"))
+    unserved = runs.where("Outcome is distinct from 'Success'").join(served, "call", "left").where(F.col("served").isNull() | (started > F.col("served")))
+    newest = F.max(F.struct("StartedAt", "RunId", "Caller", "ActionId", "Outcome", "ErrMessage", "ElapsedMs")).alias("run")
+    calls = unserved.groupBy("call").agg(F.count("*").alias("Attempts"), newest)
+    quoted = (F.concat(F.lit("'"), F.replace(logged_param(text, i), F.lit("'"), F.lit("''")), F.lit("'")) for i in range(1, PARAM_COUNT + 1))
+    arguments = F.when(F.length(text) < PARAM_TEXT_LIMIT, F.concat_ws(", ", *(F.coalesce(value, F.lit("NULL")) for value in quoted)))
+    columns = ["run.RunId", "run.Caller", "run.ActionId", "run.StartedAt", "run.Outcome", "run.ErrMessage"]
+    return calls.select(*columns, "Attempts", "run.ElapsedMs", arguments.alias("Arguments"))

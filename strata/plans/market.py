@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import running_total
 from strata.operators.latest import latest_values, newest_day_conflicts, running_count
 from strata.operators.reconcile import reconcile, side_summary
 from strata.sources.lake import TARGET_FILE_BYTES, Lake, file_count
@@ -36,6 +37,12 @@ MEASURES = [
 ]
 LATEST_TABLE = "latest_market_data"
 MARKET_TABLE = "market_data"
+CLUSTERED_TABLE = "market_data_clustered"
+DAY_SUMMARIES = "market_day_summaries"
+MONTH_END_TABLE = "month_end_market_values"
+LIVE_DAYS = 30
+#: A sketch has 2^15 registers: its standard error is about 0.6 %.
+SKETCH_BITS = 15
 
 
 def market_data(spark: SparkSession, root: str) -> DataFrame:
@@ -186,3 +193,87 @@ def compact_market_data(spark: SparkSession, root: str, lake_root: str | None =
     lake = Lake(spark, lake_root)
     lake.publish(market_data(spark, root), MARKET_TABLE, files=files, sort_by=[*KEYS, ORDER])
     return lake.read(MARKET_TABLE)
+
+
+def _equal_shares(rows: DataFrame, column: str, shares: int, name: str) -> DataFrame:
+    """Cut the values of ``column``, in order, into ``shares`` ranges of about equally many rows: (column, name)."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    placed = running_total(counts, "_n", "_upto", column)
+    share = F.floor((F.col("_upto") - F.col("_n") / 2) * shares / F.lit(rows.count() or 1))
+    return placed.select(column, F.least(share, F.lit(shares - 1)).cast("int").alias(name))
+
+
+def cluster_market_data(spark: SparkSession, root: str, lake_root: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite market data in a grid of files by instrument and date, and return it with the number of each row's file.
+
+    Both columns are cut into equally many ranges with about as many rows each,
+    and every file holds one range of both.  A search by either column then reads
+    one row or column of the grid, by the least and greatest values that Parquet
+    keeps of each file.  There are at least 16 files.
+    """
+    side = 4
+    while side * side < file_count(spark, table_path(root, MARKET_TABLE), target_file_bytes):
+        side *= 2
+    market = market_data(spark, root)
+    placed = market.join(_equal_shares(market, "InstrumentId", side, "_row"), "InstrumentId", "left").join(_equal_shares(market, ORDER, side, "_column"), ORDER, "left")
+    cell = F.coalesce("_row", F.lit(0)) * side + F.coalesce("_column", F.lit(0))
+    lake = Lake(spark, lake_root)
+    lake.publish(placed.repartitionById(side * side, cell).sortWithinPartitions(*KEYS, ORDER).select(market.columns), CLUSTERED_TABLE)
+    stored = lake.read(CLUSTERED_TABLE).withColumn("_file", F.col("_metadata.file_name"))
+    numbers = stored.select("_file").distinct().withColumn("FileNo", F.row_number().over(Window.orderBy("_file")))
+    return stored.join(F.broadcast(numbers), "_file").select("FileNo", *market.columns)
+
+
+def day_summaries(market: DataFrame) -> DataFrame:
+    """Rows of each market date, with sketches of the instrument-provider pairs and of the instruments that reported."""
+    pair = F.when(F.col(KEYS[0]).isNotNull() & F.col(KEYS[1]).isNotNull(), F.xxhash64(*KEYS))
+    instrument = F.when(F.col(KEYS[0]).isNotNull(), F.xxhash64(KEYS[0]))
+    return market.where(F.col(ORDER).isNotNull()).groupBy(ORDER).agg(
+        F.count("*").alias("Rows"), F.hll_sketch_agg(pair, SKETCH_BITS).alias("Keys"), F.hll_sketch_agg(instrument, SKETCH_BITS).alias("Instruments")
+    )
+
+
+def live_market_keys(spark: SparkSession, root: str, lake_root: str | None = None, resume: bool = False) -> DataFrame:
+    """Estimate for each market date how many pairs and instruments reported in the 30 days up to it.
+
+    One summary per day is stored.  With ``resume`` only rows after the last
+    stored day are read, and older days enter by their summaries.
+    """
+    lake, market = Lake(spark, lake_root), market_data(spark, root).select(*KEYS, ORDER)
+    if resume and lake.exists(DAY_SUMMARIES):
+        stored = lake.read(DAY_SUMMARIES)
+        last = stored.agg(F.max(ORDER)).first()[0]
+        summaries = stored.unionByName(day_summaries(market if last is None else market.where(F.col(ORDER) > F.lit(last))))
+    else:
+        summaries = day_summaries(market)
+    days = spark.read.parquet(lake.publish(summaries, DAY_SUMMARIES))
+    counted = days.select(F.explode(F.sequence(ORDER, F.date_add(ORDER, LIVE_DAYS - 1))).alias(ORDER), "Keys", "Instruments")
+    live = lambda sketch: F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    estimates = counted.groupBy(ORDER).agg(live("Keys").alias("LiveKeys"), live("Instruments").alias("LiveInstruments"))
+    return days.select(ORDER, "Rows").join(estimates, ORDER)
+
+
+def month_end_market_values(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The latest known values of every instrument and provider as they stood at each month's end, also stored.
+
+    A measure reported twice on its newest day is blank, until a later day has one
+    report.  Rows are reduced to one per key and month first; what is carried
+    from month to month then grows with the calendar only.
+    """
+    market = market_data(spark, root).dropna(subset=[*KEYS, ORDER])
+    daily = market.groupBy(*KEYS, ORDER).agg(*(F.count(c).alias(f"_n_{c}") for c in MEASURES), *(F.max(c).alias(f"_v_{c}") for c in MEASURES))
+
+    def newest(measure: str) -> Column:
+        """The measure's last day of the month: its value and date, both null after a conflict."""
+        reports, once = F.col(f"_n_{measure}"), F.col(f"_n_{measure}") == 1
+        found = F.struct(F.when(once, F.col(f"_v_{measure}")).alias("value"), F.when(once, F.col(ORDER)).alias("date"))
+        return F.max_by(found, F.when(reports > 0, F.col(ORDER))).alias(measure)
+
+    monthly = daily.groupBy(*KEYS, F.last_day(ORDER).alias("MonthEnd")).agg(*map(newest, MEASURES))
+    ends = monthly.select("MonthEnd").distinct()
+    first = monthly.groupBy(*KEYS).agg(F.min("MonthEnd").alias("first"))
+    every = first.join(F.broadcast(ends), F.col("MonthEnd") >= F.col("first")).drop("first")  # one row per month of the calendar
+    so_far = Window.partitionBy(*KEYS).orderBy("MonthEnd")
+    carried = every.join(monthly, [*KEYS, "MonthEnd"], "left").select("MonthEnd", *KEYS, *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in MEASURES))
+    values = [column for c in MEASURES for column in (F.col(c)["value"].alias(c), F.col(c)["date"].alias(f"{c}LastUpdate"))]
+    return spark.read.parquet(Lake(spark, lake_root).publish(carried.select("MonthEnd", *KEYS, *values), MONTH_END_TABLE))

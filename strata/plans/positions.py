@@ -9,7 +9,7 @@ Cut-offs are literals, so the predicates reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -22,10 +22,13 @@ from pyspark.sql.types import (
 )
 
 from strata.functions.dates import cutoff, instant_literal, parse_instant, utc_date
+from strata.functions.payloads import is_json_object
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 
 EXTRACT_TABLE = "positions_extract"
+UNREADABLE_EXPORTS = "position_exports_unreadable"
+HOLDING = ["InstrumentId", "MinorCodeEntityId", "Quantity"]
 # Sample run time of the extracts (the exports run to the end of March 2024).
 SAMPLE_NOW = "2024-03-31T12:00:00Z"
 DEFAULT_DAYS = 3
@@ -199,3 +202,27 @@ def extract_positions_to_lake(
     extract = changed_since(read_position_exports(spark, export_path), now, days, copy_type)
     path = Lake(spark, lake_root).publish(extract, EXTRACT_TABLE)
     return spark.read.parquet(path)
+
+
+def is_readable(document: Column) -> Column:
+    """Whether the text is one JSON object whose _id is text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), "$._id", "variant"))
+    return is_json_object(document) & F.coalesce(kind == "STRING", F.lit(False))
+
+
+def position_history(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The successive holdings of each exported document, with the time during which each applied.
+
+    Exports that can't be read are set aside with the file they came from.
+    """
+    exports = read_table(spark, root, "position_exports")
+    readable = is_readable(F.col("Document"))
+    Lake(spark, lake_root).publish(exports.where(~readable), UNREADABLE_EXPORTS)
+    parsed = exports.where(readable).select("ExportedAt", "ExportSequence", F.from_json("Document", DOCUMENT_SCHEMA).alias("document"))
+    typed = parsed.select("ExportedAt", "ExportSequence", "document._id", F.struct(*(F.col("document")[name].alias(name) for name in HOLDING)).alias("holding"))
+    exported = typed.groupBy("_id", "ExportedAt").agg(F.max_by("holding", "ExportSequence").alias("holding"))
+    in_order = Window.partitionBy("_id").orderBy("ExportedAt")
+    placed = exported.select("*", F.row_number().over(in_order).alias("place"), F.count("*").over(Window.partitionBy("_id")).alias("all"), F.lag("holding").over(in_order).alias("before"))
+    changes = placed.where(~F.col("holding").eqNullSafe(F.col("before")))
+    until = F.coalesce(F.lead("place").over(in_order), F.col("all") + 1)
+    return changes.select("_id", F.col("ExportedAt").alias("ValidFrom"), F.lead("ExportedAt").over(in_order).alias("ValidTo"), "holding.*", (until - F.col("place")).alias("Exports"))

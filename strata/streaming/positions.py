@@ -7,12 +7,11 @@ by the batch id, so a batch replayed after a failure is applied once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from strata.functions.payloads import is_json_object
-from strata.plans.positions import DOCUMENT_SCHEMA, POSITION_SCHEMA, typed_documents
+from strata.plans.positions import DOCUMENT_SCHEMA, POSITION_SCHEMA, is_readable, typed_documents
 from strata.sources.lake import Lake
 from strata.streaming.common import checkpoint_location, file_stream, run_available, stream_id
 
@@ -28,12 +27,6 @@ EXTRACT_STREAM = "positions_extract_stream"
 UNREADABLE = "positions_unreadable"
 
 
-def is_readable(document: Column) -> Column:
-    """Whether the text is one JSON object whose _id is text."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), "$._id", "variant"))
-    return is_json_object(document) & F.coalesce(kind == "STRING", F.lit(False))
-
-
 def newest_documents(exports: DataFrame) -> DataFrame:
     """One row per document, (_id, exported, document): its newest export."""
     return exports.groupBy("_id").agg(F.max("exported").alias("exported"), F.max_by("document", "exported").alias("document"))
