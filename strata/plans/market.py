@@ -17,7 +17,7 @@ from strata.operators.keys import running_total
 from strata.operators.latest import latest_values, newest_day_conflicts, running_count
 from strata.operators.reconcile import reconcile, side_summary
 from strata.sources.lake import TARGET_FILE_BYTES, Lake, file_count
-from strata.sources.tables import read_table, table_path
+from strata.sources.tables import lake_table_name, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -45,16 +45,16 @@ LIVE_DAYS = 30
 SKETCH_BITS = 15
 
 
-def market_data(spark: SparkSession, root: str) -> DataFrame:
-    """The market-data table."""
-    return read_table(spark, root, "market_data")
+def market_data(spark: SparkSession, root: str, env: str = "") -> DataFrame:
+    """The market-data table of one environment."""
+    return read_table(spark, root, "market_data", env=env)
 
 
 def compute_latest(md: DataFrame, ties: str = "null") -> DataFrame:
     return latest_values(md, KEYS, ORDER, MEASURES, descending=True, ties=ties)
 
 
-def latest_market_values(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+def latest_market_values(spark: SparkSession, root: str, lake_root: str | None = None, env: str = "") -> DataFrame:
     """Replace the latest-values table, refresh it, reconcile it with its source and return it.
 
     One row per instrument and provider; a same-day conflict on the newest
@@ -64,12 +64,11 @@ def latest_market_values(spark: SparkSession, root: str, lake_root: str | None =
     columns, so a key lost on the way shows.
     """
     observation = Observation("market_source")
-    md = market_data(spark, root).observe(
+    md = market_data(spark, root, env).observe(
         observation, F.count(F.lit(1)).alias("rows"), F.min(ORDER).alias("lo"), F.max(ORDER).alias("hi")
     )
     lake = Lake(spark, lake_root)
-    target = spark.read.parquet(lake.publish(compute_latest(md), LATEST_TABLE))
-    source = observation.get
+    target = spark.read.parquet(lake.publish(compute_latest(md), lake_table_name(LATEST_TABLE, env)))
     last_updates = [F.col(f"{c}LastUpdate") for c in MEASURES]
     summary = target.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -77,7 +76,9 @@ def latest_market_values(spark: SparkSession, root: str, lake_root: str | None =
         F.min(F.least(*last_updates)).alias("lo"),
         F.max(F.greatest(*last_updates)).alias("hi"),
     ).first()
-    keys = read_table(spark, root, MARKET_TABLE, KEYS).dropna().distinct().count()
+    # Spark skips the observation of a table that it knows to be empty.
+    source = observation.get if summary["rows"] else {"rows": 0, "lo": None, "hi": None}
+    keys = read_table(spark, root, MARKET_TABLE, KEYS, env=env).dropna().distinct().count()
     log.info("reconcile source: rows=%s keys=%s dates=%s..%s", source["rows"], keys, source["lo"], source["hi"])
     log.info("reconcile target: rows=%s keys=%s dates=%s..%s", summary["rows"], summary["keys"], summary["lo"], summary["hi"])
     if keys != summary["keys"]:

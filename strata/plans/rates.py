@@ -490,21 +490,23 @@ def redelivered_rate_events(spark: SparkSession, root: str) -> DataFrame:
 # ---- gold ----------------------------------------------------------------
 
 
-def rate_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The gold target and the silver source of a rate load."""
-    return read_table(spark, root, "rate_gold"), read_table(spark, root, "rate_snapshot")
+def rate_tables(spark: SparkSession, root: str, env: str = "") -> tuple[DataFrame, DataFrame]:
+    """The gold target and the silver source of a rate load in one environment."""
+    return read_table(spark, root, "rate_gold", env=env), read_table(spark, root, snapshot_name("rate_snapshot", env))
 
 
-def load_gold_rates(lake: Lake, target: DataFrame | None, source: DataFrame, now, on_stale: str = "insert", table: str = GOLD, tag: str | None = None):
-    """Upsert ``source`` into ``target``, publish it all-or-nothing and audit the load.
+def load_gold_rates(lake: Lake, target: DataFrame | None, source: DataFrame, now, on_stale: str = "insert", env: str = "", tag: str | None = None):
+    """Upsert ``source`` into ``target``, publish it all-or-nothing as the environment's gold rates and audit the load.
 
     Without a target it's the current gold table, whose buckets are kept.
     """
+    table = lake_table_name(GOLD, env)
     buckets = buckets_of(lake.current(table)) if target is None else None
     changes = lambda: versioned_rate_upsert(
         lake.read(table) if target is None else target, source, instant_literal(now), on_stale, buckets=buckets and buckets.count
     )
-    return audited_load(lake, table, changes, tag=tag, buckets=buckets, layer=GOLD_LAYER, table_name=GOLD_AUDIT_NAME, now=now)
+    name = warehouse_table_name("snpexchangerate", env)
+    return audited_load(lake, table, changes, tag=tag, buckets=buckets, layer=GOLD_LAYER, table_name=name, now=now)
 
 
 def bucketed_gold_rates(spark: SparkSession, root: str, buckets: int | None = None, lake_root: str | None = None) -> DataFrame:
@@ -522,13 +524,16 @@ def bucketed_gold_rates(spark: SparkSession, root: str, buckets: int | None = No
     return lake.read(GOLD)
 
 
-def upsert_exchange_rates(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None, resume: bool = False) -> DataFrame:
+def upsert_exchange_rates(
+    spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None, resume: bool = False, env: str = ""
+) -> DataFrame:
     """Gold rates after the versioned upsert of the rate snapshot (older versions become extra rows).
 
     With ``resume`` the target is the gold table that the last load has left.
+    ``env='sales'`` loads the copies of that environment and leaves all others alone.
     """
-    target, source = rate_tables(spark, root)
-    outcome = load_gold_rates(Lake(spark, lake_root), None if resume else target, source, now)
+    target, source = rate_tables(spark, root, env)
+    outcome = load_gold_rates(Lake(spark, lake_root), None if resume else target, source, now, env=env)
     return spark.read.parquet(outcome.path)
 
 
@@ -590,10 +595,10 @@ def rate_upsert_counts(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW) -> D
     return change_counts(*rate_upsert_parts(target, source, instant_literal(now)))
 
 
-def audited_rate_load(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None) -> DataFrame:
+def audited_rate_load(spark: SparkSession, root: str, now=SAMPLE_LOAD_NOW, lake_root: str | None = None, env: str = "") -> DataFrame:
     """Run the rate upsert as one audited all-or-nothing load; returns the audit row it appended."""
-    target, source = rate_tables(spark, root)
-    return load_gold_rates(Lake(spark, lake_root), target, source, now).audit
+    target, source = rate_tables(spark, root, env)
+    return load_gold_rates(Lake(spark, lake_root), target, source, now, env=env).audit
 
 
 def new_rate_keys(spark: SparkSession, root: str) -> DataFrame:

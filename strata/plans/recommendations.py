@@ -16,14 +16,14 @@ DEFAULT_TOP_N = 30
 COLUMNS = ["LoanId", "BorrowerKey", "LenderKey", "InstrumentId", "RecommendationDate", SCORE]
 
 
-def recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """The rerate recommendation fact."""
-    return read_table(spark, root, "recommendations", COLUMNS)
+def recommendations(spark: SparkSession, root: str, env: str = "") -> DataFrame:
+    """The rerate recommendation fact of one environment."""
+    return read_table(spark, root, "recommendations", COLUMNS, env=env)
 
 
-def dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The borrower, lender and instrument dimensions by name."""
-    return {name: read_table(spark, root, name) for name in ("borrowers", "lenders", "instruments")}
+def dimensions(spark: SparkSession, root: str, env: str = "") -> dict[str, DataFrame]:
+    """The borrower, lender and instrument dimensions of one environment by name."""
+    return {name: read_table(spark, root, name, env=env) for name in ("borrowers", "lenders", "instruments")}
 
 
 def _lists(borrowers, lenders, isins, tickers) -> dict[str, str | None]:
@@ -91,9 +91,10 @@ def rerate_report(
     lenders: str | None = None,
     isins: str | None = None,
     tickers: str | None = None,
+    env: str = "",
 ) -> DataFrame:
     """Rows of the loans holding the global top-N scores, narrowed by optional code lists afterwards."""
-    return rerate(recommendations(spark, root), dimensions(spark, root), top_n, _lists(borrowers, lenders, isins, tickers))
+    return rerate(recommendations(spark, root, env), dimensions(spark, root, env), top_n, _lists(borrowers, lenders, isins, tickers))
 
 
 def recommendation_market_fees(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rowcompare import data_dir, normalize_rows
 
 from strata.functions.dates import instant_literal
 from strata.operators.upsert import rate_upsert_parts, versioned_rate_upsert
-from strata.plans import rates
+from strata.plans import market, rates, recommendations, statistics
 from strata.plans.audit import audit_log
 from strata.sources.lake import Lake, buckets_of
 from strata.sources.parts import PartedTable
@@ -89,3 +89,28 @@ def test_monthly_load_rewrites_changed_months_only(spark, scratch_dir, monkeypat
         rates.monthly_gold_rate_load(spark, root, lake_root=lake_root)
     assert stored_files(table) == after
     assert [row.IndError for row in audit_log(lake).orderBy("LoadSeq").collect()] == [0, 0, 1]
+
+
+def test_an_environment_is_loaded_and_reported_apart(spark, scratch_dir):
+    root, lake_root = f"{scratch_dir}/tables", f"{scratch_dir}/lake"
+    source = data_dir("sf0.001")
+    # The default copies hold no rows, so whatever is found comes from the sales copies.
+    for name in ("rate_gold", "stats_gold", "stats_silver", "market_data", "recommendations", "rate_snapshot", "borrowers", "lenders", "instruments"):
+        rows = read_table(spark, source, name)
+        rows.where("false").write.parquet(f"{root}/{name}.parquet")
+        rows.write.parquet(f"{root}/{'Sales' if name == 'rate_snapshot' else 'sales'}_{name}.parquet")
+    loads = [rates.upsert_exchange_rates, statistics.upsert_instrument_statistics, market.latest_market_values]
+    for load in loads:
+        load(spark, root, lake_root=lake_root)
+    lake = Lake(spark, lake_root)
+    tables = [rates.GOLD, statistics.GOLD, market.LATEST_TABLE]
+    before = [lake.current(name) for name in tables]
+    for load, name in zip(loads, tables, strict=True):
+        loaded = load(spark, root, lake_root=lake_root, env="Sales")
+        assert normalize_rows(loaded.collect()) == normalize_rows(load(spark, source, lake_root=f"{scratch_dir}/other").collect())
+        assert lake.read(f"sales_{name}").count() == loaded.count() > 0
+    assert [lake.current(name) for name in tables] == before
+    assert {row.TableName for row in audit_log(lake).collect()} == {f"{env}WH.{name}" for env in ("Main", "Sales") for name in ("snpexchangerate", "factinstrumentstatistics")}
+    for report in (statistics.statistics_report, recommendations.rerate_report):
+        assert report(spark, root).count() == 0
+        assert normalize_rows(report(spark, root, env="sales").collect()) == normalize_rows(report(spark, source).collect())
