@@ -128,6 +128,23 @@ def test_jdbc_extract_splits_by_key_and_keeps_every_row(spark, scratch_dir):
         extract_warehouse_table(spark, url, "MISSING", driver=driver, lake_root=f"{scratch_dir}/lake")
 
 
+def test_jdbc_ranges_follow_the_keys(spark):
+    import uuid
+
+    from strata.sources.warehouse import read_warehouse
+
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    # Made-up keys: crowded at the low end, with a few far outliers on both sides.
+    keys = [-(2**40), *range(5_000, 6_000), *[7_000] * 50, *range(10**12, 10**12 + 40), 2**61, None, None]
+    df = spark.createDataFrame([(key, i) for i, key in enumerate(keys)], "K bigint, V int").repartition(1)
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]}"
+    df.write.format("jdbc").option("url", url + ";create=true").option("dbtable", "SKEWED").option("driver", driver).save()
+    read = read_warehouse(spark, url, "SKEWED", partition_column="K", num_partitions=8, driver=driver)
+    sizes = [len(part) for part in read.rdd.glom().collect()]
+    assert sorted(r.V for r in read.collect()) == list(range(len(keys)))
+    assert len(sizes) == 9 and sizes[-1] == 2 and max(sizes) <= 2 * len(keys) / 8
+
+
 def test_back_to_back_publishes_keep_their_order(spark, scratch_dir):
     lake = Lake(spark, f"{scratch_dir}/lake")
     for n in range(1, 6):
