@@ -8,7 +8,7 @@ opened, down to the damaged records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shared import stored
@@ -18,12 +18,14 @@ RANGE_BYTES = 1 << 16
 FANOUT = 16
 
 
-def record_hashes(records: DataFrame) -> DataFrame:
-    """SHA-256 of each record (file, offset, payload); null payloads hash as a mark of their own.
+def payload_digest(payload: Column) -> Column:
+    """SHA-256 of a payload; null has a mark of its own."""
+    return F.coalesce(F.sha2(payload.cast("binary"), 256), F.lit("null"))
 
-    Several records at one place are hashed together, in the order of their hashes.
-    """
-    digest = F.coalesce(F.sha2(F.col("payload").cast("binary"), 256), F.lit("null"))
+
+def record_hashes(records: DataFrame) -> DataFrame:
+    """Hash of the records at each place (file, offset), several of them in the order of their digests."""
+    digest = F.col("digest") if "digest" in records.columns else payload_digest(F.col("payload"))
     hashes = records.where("file is not null and offset is not null").groupBy("file", "offset").agg(F.array_sort(F.collect_list(digest)).alias("all"))
     return hashes.select("file", "offset", F.array_join("all", " ").alias("hash"))
 
@@ -39,8 +41,10 @@ def ranges(nodes: DataFrame, width: int) -> DataFrame:
 def audit(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Return (file, offset, fault) of each place where ``copy`` differs from ``original``.
 
-    Both have the columns (file, offset, payload).  A fault is ``changed``,
-    ``missing`` or ``extra``.  Rows without file or offset are left out.
+    Both have the columns (file, offset, payload), or ``digest`` as given by
+    ``payload_digest`` in place of the payload, so that steps before the audit
+    need not move payloads.  A fault is ``changed``, ``missing`` or ``extra``.
+    Rows without file or offset are left out.
     """
     levels = [tuple(stored(record_hashes(records)) for records in (original, copy))]
     length = max(side.agg(F.max("offset")).first()[0] or 0 for side in levels[0]) + 1

@@ -38,12 +38,44 @@ def judged(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return urls.withColumn("rule", rule).withColumn("ruling", ruling)
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that ``target`` means on the page ``base``; null if that has no ``://``."""
+    site = F.regexp_extract(base, r"^[^/?#]*://[^/?#]*", 0)
+    page = F.regexp_extract(base, r"^[^?#]*", 0)
+    folder = F.concat(site, F.regexp_extract(F.substr(page, F.length(site) + 1), r"^.*/", 0))
+    joined = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"^[^/?#]*:", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(page, target))
+        .otherwise(F.concat(F.when(folder == site, F.concat(site, F.lit("/"))).otherwise(folder), target))
+    )
+    # Steps up and to the same folder, in the path alone.
+    head = F.regexp_extract(joined, r"^[^/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(F.substr(joined, F.length(head) + 1), r"^[^?#]*", 0)
+    rest = F.substr(joined, F.length(head) + F.length(path) + 1)
+    up = lambda parts: F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+    step = lambda parts, part: F.when(part == "..", up(parts)).when(part == ".", parts).otherwise(F.concat(parts, F.array(part)))
+    kept = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    folder_end = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    plain = F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(head, F.array_join(kept, "/"), folder_end, rest)).otherwise(joined)
+    return F.when(F.contains(base, F.lit("://")), plain)
+
+
 def links_in_pages(pages: DataFrame) -> DataFrame:
-    """Links (source, target) that pages declare: canonical links and refresh redirects to absolute URLs."""
-    canonical = r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([a-z]+://[^"'\s>]+)"""
-    refresh = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=["']?([a-z]+://[^"'\s>]+)"""
-    found = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (canonical, refresh)))
-    return pages.select(F.col("url").alias("source"), F.explode(found).alias("target")).where("target != ''")
+    """Links (source, target) that pages declare: canonical links and refresh redirects.
+
+    Attributes may come in any order and case; relative targets are resolved
+    against the page's URL.  Pages without URL or html declare none.
+    """
+    tags = pages.where("url is not null").select(F.col("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))).alias("tag"))
+    value = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    attribute = lambda name: F.concat(*(F.regexp_extract("tag", rf"(?i)\s{name}{value}", group) for group in (1, 2, 3)))
+    canonical = F.when(F.col("tag").rlike(r"(?i)^<link") & attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), attribute("href"))
+    refresh = F.when(F.col("tag").rlike(r"(?i)^<meta") & (F.lower(attribute("http-equiv")) == "refresh"), F.regexp_extract(attribute("content"), r"""(?i)\burl\s*=\s*["']?([^"']*)""", 1))
+    target = F.replace(F.trim(F.regexp_replace(F.coalesce(canonical, refresh), "#.*", "")), F.lit("&amp;"), F.lit("&"))
+    found = tags.select("source", target.alias("target")).where("target != ''")
+    return found.select("source", resolved(F.col("target"), F.col("source")).alias("target")).where("target is not null")
 
 
 def filter_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:

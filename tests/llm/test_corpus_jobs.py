@@ -70,6 +70,44 @@ def test_blocked_pages_block_their_aliases(spark):
     assert got == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
 
 
+def test_links_that_pages_declare(spark):
+    from urllib.parse import urljoin
+
+    base = "https://a.com/x/y.html?q=1#top"
+    targets = ["http://b.com/1", "//c.com/2", "/3", "4.html", "../5", "./6?a=../b", "?p=7", "../../../8/", "z/..", "mailto:x", "a:b/c"]
+    forms = ['<link rel="canonical" href="{}">', "<LINK HREF='{}' data-x=1 REL=canonical />", '<meta content="0; URL={}" http-equiv=Refresh>']
+    rows = [(base, f"<p>{form.format(target)}</p>") for form in forms for target in targets]
+    none = [(base, '<link rel="next" href="/n">'), (base, "<link rel=canonical>"), (base, None), (None, rows[0][1]), ("no url", rows[2][1]), (base, '<a rel="canonical" href="/n">')]
+    got = url_filters.links_in_pages(spark.createDataFrame(rows + none, "url string, html string")).collect()
+    assert sorted(r.target for r in got) == sorted(urljoin(base, target) for target in targets * 3)
+    at_root = spark.createDataFrame([("http://a.com", '<link href="b?x=1&amp;y=2#c" rel="canonical">')], "url string, html string")
+    assert [tuple(r) for r in url_filters.links_in_pages(at_root).collect()] == [("http://a.com", "http://a.com/b?x=1&y=2")]
+
+
+def test_verdicts_equal_a_walk_over_all_links(spark):
+    rng = random.Random(8)
+    hosts = ["a.net", "b.com", "example.net", "example.com", "sub.example.com", "c.org", "d.io"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['en', 'de', 'fr'])}/{i}" for i in range(150)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(90)]
+    pages = spark.createDataFrame([(i, url, f'<link href="{b}" rel="canonical">' if i % 9 == 0 else "") for i, url in enumerate(urls) for b in [urls[i // 2]]], "page_id long, url string, html string")
+    ties = {url: {url} for url in urls}
+    for a, b in links + [(urls[i], urls[i // 2]) for i in range(0, 150, 9)]:
+        joined = ties[a] | ties[b]
+        ties |= dict.fromkeys(joined, joined)
+
+    def ruling(url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [(len(rule), verdict) for rule, verdict in url_filters.RULES for name, _, begin in [rule.partition("/")] if f".{host}".endswith(f".{name}") and path.startswith(begin)]
+        return max(fits)[1] if fits else None
+
+    def verdict(url):
+        near = {ruling(other) for other in ties[url]}
+        return ruling(url) or ("block" if "block" in near and "allow" not in near else "allow")
+
+    got = url_filters.filter_urls(pages, spark.createDataFrame(links, "source string, target string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: verdict(url) for i, url in enumerate(urls)}
+
+
 def test_audit_finds_each_damaged_record(spark):
     rows = [(f"f{i % 3}", i * 9_000, f"record {i}") for i in range(400)] + [("f0", 7, None)]
     copy = [row for row in rows if row[1] != 90_000]
@@ -78,6 +116,8 @@ def test_audit_finds_each_damaged_record(spark):
     got = {tuple(r) for r in fixity.audit(*tables).collect()}
     assert got == {("f1", 90_000, "missing"), (*copy[50][:2], "changed"), ("f9", 1, "extra")}
     assert fixity.audit(tables[0], tables[0]).count() == 0
+    digests = [table.select("file", "offset", fixity.payload_digest(table.payload).alias("digest")) for table in tables]
+    assert {tuple(r) for r in fixity.audit(*digests).collect()} == got
 
 
 def test_vector_links_equal_those_of_all_pairs(spark):
