@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 
-#: Key tables of up to this many rows are sent to every executor; a row takes about 30 bytes there.
+#: Tables of up to this many narrow rows are sent to every executor; such a row takes about 30 bytes there.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -24,6 +24,10 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def sized(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if its row count allows; else joins shuffle it."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+def sized(keys: DataFrame, array: str | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is small enough; else joins shuffle it.
+
+    Its column ``array``, if any, may hold any number of values, each of which counts as a row.
+    """
+    rows = keys.count() if array is None else keys.agg(F.sum(1 + F.size(array))).first()[0] or 0
+    return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys

@@ -125,10 +125,11 @@ def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     shared = _shared_names(single, size).groupBy(*key).agg(F.collect_set("name").alias("names"))
     opened = stored(single.join(shared, key).mapInArrow(_opened(size), "doc_id long, text_key long, place int, hash long"))
     earliest = opened.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").drop("high")
+    earliest = sized(stored(earliest))  # stored, so that the join below can split a passage that very many documents share
     repeats = opened.join(earliest, "hash").where("doc_id > low").groupBy(*key).agg(F.sort_array(F.collect_set("place")).alias("places"))
     cuts = stored(repeats.mapInArrow(_cuts(size), "doc_id long, text_key long, cuts array<int>"))
     cuts = cuts.unionByName(copies.select(*key, F.array(F.lit(0), F.lit(-1)).alias("cuts")))
-    cuts = sized(stored(cuts))
+    cuts = sized(stored(cuts), "cuts")
     rows = rows.join(cuts, key, "left").select("row", "text", "cuts")
     kept = rows.mapInArrow(_without(size), StructType([*rows.schema.fields[:2], *_COUNTS.fields]))
     return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).drop("text")
