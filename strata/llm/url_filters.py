@@ -68,7 +68,7 @@ def links_in_pages(pages: DataFrame) -> DataFrame:
     Attributes may come in any order and case; relative targets are resolved
     against the page's URL.  Pages without URL or html declare none.
     """
-    tags = pages.where("url is not null").select(F.col("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))).alias("tag"))
+    tags = pages.where("url is not null").select(F.col("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\s[^>]*(?:canonical|refresh)[^>]*>"), F.lit(0))).alias("tag"))
     value = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
     attribute = lambda name: F.concat(*(F.regexp_extract("tag", rf"(?i)\s{name}{value}", group) for group in (1, 2, 3)))
     canonical = F.when(F.col("tag").rlike(r"(?i)^<link") & attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), attribute("href"))
