@@ -118,3 +118,20 @@ def test_sizes_of_requests_equal_single_reports(spark, stats):
         owners = {row.InstrumentId for row in table.collect() if row.Row in rows} if rows else set()
         expected[str(i)] = (len(rows), len(owners))
     assert {row.r: (row.Rows, row.Instruments) for row in sizes.collect()} == expected
+
+
+def test_requests_for_one_crowded_instrument_are_answered_by_several_tasks(spark):
+    rows = spark.range(5000).selectExpr("'BBG1 ' AS CompositeBbgid", "2020 + cast(id % 5 AS int) AS YearFrom", "1 AS MonthFrom", "2020 + cast(id % 5 AS int) AS YearTo", "1 AS MonthTo", "'FeeAvg' AS Type", "id AS Value", "'USD' AS Currency")
+    requests = spark.createDataFrame([(None, "bbg1", None, None), ("r1", "BBG1,bbg1,BBG2", "2021,2022", None), ("r2", "bbg1", "2021,2022", None), ("r3", "BBG1", None, "2020-02")], "RunId string, a string, b string, c string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        answered = reports.answer_requests(rows, reports.request_checks(requests, "a", "b", "c"), "RunId")
+        got = answered.groupBy("RunId").agg(F.count_distinct("Value").alias("values"), F.count("*").alias("n")).collect()
+        assert {tuple(row) for row in got} == {(None, 5000, 5000), ("r1", 2000, 2000), ("r2", 2000, 2000)}
+        assert answered.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
