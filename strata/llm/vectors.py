@@ -1,35 +1,54 @@
-"""Groups of near-equal embeddings, by small-world graphs over shards.
-
-Vectors are dealt to shards.  Each shard builds a hierarchical navigable
-small-world graph over its vectors, then answers every vector of the table.
-Searches keep a beam of the best vectors found.  The beam is widened until an
-audit against all vectors of the shard finds no loss, and further for vectors
-whose whole beam is linked.  Cosines are verified in double precision.
+"""Groups of near-equal embeddings, by a small-world graph over landmarks.
+
+A bounded sample of the vectors serves as landmarks, which a hierarchical
+navigable small-world graph connects.  Every vector of the table is led by the
+graph to its nearest landmarks, and vectors that share a landmark are compared.
+So the work of a vector hardly grows with the table.  The graph is tried with
+pairs at the very limit of being linked, and has fewer landmarks if too many of
+them share none.  Cosines are verified in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, StructType
 
 from strata.llm.components import connected_components
 from strata.llm.shared import stored
 
-#: A shard holds about so many vectors, unless that makes fewer shards than ``LEAST_SHARDS``.
-SHARD_ROWS = 250_000
-LEAST_SHARDS = 12
+#: There are so many landmarks for the square root of the number of vectors, up to a limit that is lower for long vectors.
+LANDMARKS = 2
+MOST_LANDMARKS = 2048
+_SAMPLE_NUMBERS = 2**22
+#: Landmarks that a vector hangs on, and the beam of the search for them.
+HOMES = 6
+REACH = 32
+#: Landmarks with a higher cosine than this would divide a group of near copies, so one of them is left out.
+APART = 0.9
+#: Vectors with which the landmarks are tried.
+TRIALS = 512
+#: Tasks compare about so many vectors, and hold so many numbers of a crowded landmark's vectors at once.
+TASK_ROWS = 100_000
+LEAST_TASKS = 12
+PART_NUMBERS = 2**20
 NEIGHBOURS = 12
 BEAM = 24
-#: Queries of each round that the audit compares with the whole shard, and the recall it asks of every one.
+#: Queries of each round that the audit compares with the whole graph, and the recall it asks of every one.
 AUDITED = 32
 LEAST_RECALL = 0.99
 _BLOCK = 256
-#: Beams wider than this part of a shard give way to comparing with all of it.
+#: Beams wider than this part of a graph give way to comparing with all of it.
 _WIDE = 0.25
+#: Cosines in single precision that are this near to the limit are taken again in double precision.
+_DOUBT = 1e-5
 
 
 def _spread(vectors: np.ndarray, near: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
@@ -179,48 +198,165 @@ def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
-def _answer(least: float):
-    """Build a graph from the first rows of each shard and search it with the rest."""
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts, graph = None, [], None
+def _apart(vectors: np.ndarray) -> Graph:
+    """A graph over the vectors without those that have a cosine of ``APART`` with an earlier one that stays."""
+    graph, beam, stays = Graph(vectors), BEAM, np.ones(len(vectors), bool)
+    for at in range(0, len(vectors), _BLOCK):
+        block = vectors[at : at + _BLOCK]
+        row, node, beam = linked(graph, block, APART, beam)
+        row, node = row[node < at + row], node[node < at + row]
+        order = np.argsort(row, kind="stable")
+        for i, near in enumerate(np.split(node[order], np.searchsorted(row[order], np.arange(1, len(block))))):
+            stays[at + i] = not stays[near].any()
+    return graph if stays.all() else Graph(vectors[stays])
+
+
+def homes(graph: Graph, queries: np.ndarray) -> np.ndarray:
+    """The landmarks that each query hangs on, nearest first; -1 where there are fewer."""
+    found = [graph.search(queries[at : at + _BLOCK], REACH)[0][:, :HOMES] for at in range(0, len(queries), _BLOCK)]
+    return np.concatenate(found)
+
+
+def landmarks(vectors: np.ndarray, trials: np.ndarray, least: float) -> Graph:
+    """A graph over as many of the vectors as let near-equal ones share a landmark.
+
+    Each of ``trials`` gets a twin with a cosine of ``least``, off in the
+    direction of another one.  The landmarks are halved until nearly all twins
+    share one; a single landmark has everything compared.
+    """
+    aside = np.roll(trials, 1, 0)
+    aside = aside - np.einsum("id,id->i", aside, trials)[:, None] * trials
+    twins = least * trials + np.sqrt(1 - least**2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    while True:
+        graph = _apart(vectors)
+        if len(vectors) == 1 or not len(trials):
+            return graph
+        one, other = homes(graph, trials), homes(graph, twins.astype(np.float32))
+        if ((one[:, :, None] == other[:, None, :]) & (one >= 0)[:, :, None]).any((1, 2)).mean() >= LEAST_RECALL:
+            return graph
+        vectors = vectors[: len(vectors) // 2]
+
+
+def _units(column: pa.Array) -> np.ndarray:
+    raw = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    raw /= np.abs(raw).max(1, keepdims=True)
+    return raw / np.linalg.norm(raw, axis=1, keepdims=True)
+
+
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    lengths = pc.list_value_length(rows["vector"]).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield int(length), rows.take(pa.array(np.flatnonzero(lengths == length)))
+
+
+def _fit(classes: DataFrame, least: float) -> tuple[dict[int, Graph], int]:
+    """Graphs over landmarks for each length of vector that a sample holds, and the number of ``classes``."""
+    count, longest = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not count:
+        return {}, 0
+    most = min(int(LANDMARKS * count**0.5), MOST_LANDMARKS, max(1, _SAMPLE_NUMBERS // longest))
+    place = F.pmod(F.xxhash64("key", "key2", "id"), F.lit(count))
+    sample = classes.select(place.alias("place"), "vector").where(F.col("place") < most + min(most, TRIALS)).toArrow()
+    graphs = {}
+    for length, rows in _by_length(sample.sort_by("place").combine_chunks()):
+        unit = _units(rows["vector"].combine_chunks()).astype(np.float32)
+        chosen = rows["place"].to_numpy() < most
+        if chosen.any():
+            graphs[length] = landmarks(unit[chosen], unit[~chosen], least)
+    return graphs, count
+
+
+def _hang(graphs: dict[int, Graph]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the landmarks of each vector; all vectors of a length without landmarks hang on one."""
+    def hung(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["shard"].to_numpy()
-            role = batch["role"].to_numpy()
-            cuts = np.flatnonzero((place[1:] != place[:-1]) | (role[1:] != role[:-1])) + 1
-            for begin, end in zip([0, *cuts], [*cuts, len(place)], strict=True):
-                rows = batch.slice(begin, end - begin)
-                ids, weight = rows["id"].to_numpy(), rows["weight"].to_numpy()
-                raw = rows["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(np.float64)
-                raw /= np.abs(raw).max(1, keepdims=True)
-                unit = raw / np.linalg.norm(raw, axis=1, keepdims=True)
-                if role[begin] == 0:
-                    if shard != place[begin]:
-                        if graph is not None:
-                            yield _links(own[label != np.arange(len(own))], own[label[label != np.arange(len(own))]], None)
-                        shard, parts, graph = place[begin], [], None
-                    parts.append((ids, weight, unit))
-                    continue
-                if shard != place[begin]:  # no vector is indexed in this shard
-                    continue
-                if graph is None:
-                    own, weights, units = (np.concatenate(column) for column in zip(*parts, strict=True))
-                    graph, label, beam = Graph(units.astype(np.float32)), np.arange(len(own)), BEAM
-                for at in range(0, len(ids), _BLOCK):
-                    block = unit[at : at + _BLOCK]
-                    row, node, beam = linked(graph, block.astype(np.float32), least - 1e-5, beam)
-                    true = np.concatenate([np.einsum("id,id->i", block[row[i : i + 65536]], units[node[i : i + 65536]]) for i in range(0, len(row), 65536)] or [np.zeros(0)]) >= least
-                    true &= ids[at + row] != own[node]
-                    row, node = row[true], node[true]
-                    if len(row):
-                        first = np.full(len(block), len(own))
-                        np.minimum.at(first, row, node)
-                        label = _merge(label, first[row], node)
-                        met = np.flatnonzero(first < len(own))
-                        yield _links(ids[at + met], own[first[met]], np.bincount(row, weights[node], minlength=len(block))[met])
-        if graph is not None:
-            yield _links(own[label != np.arange(len(own))], own[label[label != np.arange(len(own))]], None)
-
-    return answers
+            for length, rows in _by_length(batch):
+                found = np.full((rows.num_rows, HOMES), -1, np.int64)
+                found[:, 0] = 0
+                if length in graphs:
+                    found[:] = homes(graphs[length], _units(rows["vector"]).astype(np.float32))
+                cells = np.where(found >= 0, length * MOST_LANDMARKS + found, -1)
+                cells = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, HOMES, dtype=np.int32), cells.ravel())
+                yield pa.record_batch([*rows.columns, cells], [*rows.schema.names, "cells"])
+
+    return hung
+
+
+def _share_lower(ours: np.ndarray, theirs: np.ndarray, cell: int) -> np.ndarray:
+    """Whether each of our vectors shares a landmark before ``cell`` with each of theirs."""
+    lower = np.unique(ours[(ours >= 0) & (ours < cell)])
+    sides = []
+    for cells in (ours, theirs):
+        place = np.searchsorted(lower, cells)
+        place[np.append(lower, -2)[place] != cells] = len(lower)
+        side = np.zeros((len(cells), len(lower) + 1), np.float32)
+        side[np.arange(len(cells))[:, None], place] = 1
+        sides.append(side[:, :-1])
+    return sides[0] @ sides[1].T > 0
+
+
+class _Members:
+    """Vectors that hang on one landmark, and what is known of their components."""
+
+    def __init__(self, cell: int, stretches: list[tuple[np.ndarray, ...]], least: float):
+        self.cell, self.least = cell, least
+        self.rows = self.ids, self.weights, self.units, self.cells = tuple(np.concatenate(column) for column in zip(*stretches, strict=True))
+        self.single = self.units.astype(np.float32)
+        self.label = np.arange(len(self.ids))
+
+    def answer(self, ids: np.ndarray, weights: np.ndarray, units: np.ndarray, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A link of each vector that has any here, and the number of those that no earlier landmark counts."""
+        for at in range(0, len(ids), _BLOCK):
+            block = units[at : at + _BLOCK]
+            cosine = block.astype(np.float32) @ self.single.T
+            hits = (cosine >= self.least - _DOUBT) & (ids[at : at + _BLOCK, None] != self.ids)
+            row, node = np.flatnonzero(hits.any(1)), np.flatnonzero(hits.any(0))
+            hits, cosine = hits[np.ix_(row, node)], cosine[np.ix_(row, node)]
+            a, b = np.nonzero(hits & (cosine < self.least + _DOUBT))
+            for i in range(0, len(a), 65536):
+                x, y = a[i : i + 65536], b[i : i + 65536]
+                hits[x, y] = np.einsum("id,id->i", block[row[x]], self.units[node[y]]) >= self.least
+            row, hits = row[hits.any(1)], hits[hits.any(1)]
+            if len(row):
+                first = node[hits.argmax(1)]
+                a, b = np.nonzero(hits & (self.label[node] != self.label[first][:, None]))
+                self.label = _merge(self.label, first[a], node[b])
+                hits &= ~_share_lower(cells[at + row], self.cells[node], self.cell)
+                yield _links(ids[at + row], self.ids[first], hits @ self.weights[node].astype(np.float64))
+
+    def joined(self) -> pa.RecordBatch:
+        """Links that hold together the members of each component."""
+        moved = np.flatnonzero(self.label != np.arange(len(self.label)))
+        return _links(self.ids[moved], self.ids[self.label[moved]], None)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, tuple[np.ndarray, ...]]]:
+    """Cut batches where the landmark, its part or the role of the vectors changes."""
+    for batch in batches:
+        marks = np.stack([batch[name].to_numpy() for name in ("cell", "part", "role")], 1)
+        cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(1)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(marks)], strict=True):
+            rows = batch.slice(begin, end - begin)
+            cell, part, role = marks[begin].tolist()
+            yield (cell, part), role, (rows["id"].to_numpy(), rows["weight"].to_numpy(), _units(rows["vector"]), rows["cells"].flatten().to_numpy().reshape(-1, HOMES))
+
+
+def _compare(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare the vectors of each landmark's parts with one another, then with those of its other parts."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (cell, _), group in groupby(_stretches(batches), itemgetter(0)):
+            members = None
+            for role, stretches in groupby(group, itemgetter(1)):
+                if role == 0:
+                    members = _Members(cell, [rows for *_, rows in stretches], least)
+                    yield from members.answer(*members.rows)
+                elif members:
+                    for *_, rows in stretches:
+                        yield from members.answer(*rows)
+            if members:
+                yield members.joined()
+
+    return compared
 
 
 def _links(ids: np.ndarray, others: np.ndarray, counts: np.ndarray | None) -> pa.RecordBatch:
@@ -238,20 +374,27 @@ def near_equal(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     without vec_id.  Vectors of different length are never linked.  Equal
     vectors are searched for once.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
+    if not isinstance(embeddings.schema["embedding"].dataType.elementType, FloatType):
+        vector = vector.cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = stored(embeddings.select("vec_id", vector.alias("vector"), F.coalesce(usable & F.col("vec_id").isNotNull(), F.lit(False)).alias("usable"), F.xxhash64("embedding").alias("key"), F.hash("embedding").alias("key2")))
     key = ["key", "key2"]
     members = rows.where("usable").groupBy("vec_id", *key).agg(F.first("vector").alias("vector"))
     classes = stored(members.groupBy(*key).agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector")))
 
-    shards = max(LEAST_SHARDS, -(-classes.count() // SHARD_ROWS))
-    columns = ["id", "weight", "vector"]
-    place = lambda shard: (F.size("vector").cast("long") * shards + shard).alias("shard")
-    indexed = classes.select(place(F.pmod(F.xxhash64("id", *key), F.lit(shards))), F.lit(0).alias("role"), *columns)
-    asking = classes.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("number"), *columns).select(place(F.col("number")), F.lit(1).alias("role"), *columns)
-    dealt = indexed.unionByName(asking).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "role", "id")
-    links = stored(dealt.mapInArrow(_answer(least), "id long, other long, links long"))
+    graphs, count = _fit(classes, least)
+    tasks = max(LEAST_TASKS, -(-count * HOMES // TASK_ROWS))
+    vectors = classes.select("id", "weight", "vector").repartition(tasks)
+    hung = stored(vectors.mapInArrow(_hang(graphs), StructType([*vectors.schema, StructField("cells", ArrayType(LongType()))])))
+    placed = hung.select("*", F.explode("cells").alias("cell")).where("cell >= 0")
+    parts = F.ceil(F.sum(F.size("vector").cast("long")) / PART_NUMBERS).alias("parts")
+    crowded = placed.groupBy("cell").agg(parts).where("parts > 1")
+    placed = placed.join(F.broadcast(crowded), "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    role = (F.col("part") != F.pmod(F.xxhash64("id"), "parts")).cast("long").alias("role")
+    dealt = placed.select("cell", "part", role, "id", "weight", "vector", "cells").repartition(tasks, "cell", "part").sortWithinPartitions("cell", "part", "role")
+    links = stored(dealt.mapInArrow(_compare(least), "id long, other long, links long"))
 
     components = connected_components(links.select("id", "other"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))

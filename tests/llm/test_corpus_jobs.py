@@ -163,6 +163,27 @@ def test_vector_links_of_shards_searched_by_graph(spark):
     assert {got[i].component_id for i in hot} == {hot[0]}
 
 
+def test_near_vectors_share_a_landmark_and_others_mostly_do_not():
+    random_ = np.random.default_rng(8)
+    for lean in (0, 1):  # vectors in all directions, and vectors that lean to a common one
+        base = random_.normal(size=(6000, 64)) + lean
+        near = base[:1000] + random_.normal(size=(1000, 64)) * 0.25
+        unit = [(part / np.linalg.norm(part, axis=1, keepdims=True)).astype(np.float32) for part in (base, near)]
+        graph = vectors.landmarks(unit[0][1000:1300], unit[0][1300:1600], 0.95)
+        cells, others = (vectors.homes(graph, part) for part in unit)
+        assert (cells[:1000, :, None] == others[:, None, :]).any((1, 2)).mean() >= 0.99
+        assert (np.bincount(cells.ravel()) ** 2.0).sum() < 0.3 * len(base) ** 2
+
+
+def test_crowded_landmarks_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_NUMBERS", 64 * 50)
+    unit = with_hot_group(9, 600)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_equal(rows).collect()}
+    wanted = unit @ unit.T >= 0.95
+    assert got == {i: (int(hits.sum()) - 1, int(hits.argmax())) for i, hits in enumerate(wanted)}
+
+
 def test_vectors_link_when_shards_are_empty(spark):
     few = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [-1.0, 0.0]), (5, [1.0, 0.2]), (6, [1.0, 0.0, 0.0])]
     for rows in (few[:5], few):
