latest_value_conflicts: count reports of the newest days only

Symptom: Tasks that read market data ran out of memory for their hash tables and spilled to disk.
Evidence: Every row became one row per measure before grouping by key, measure, date and value, so almost nothing combined. Over 19.9 million rows on 6 cores with a 5.4 GB heap, the event log shows 1668 MB spilled and 8515 MB shuffled.
Fix: First find each measure's newest day per key, which takes one row per key. Then join the rows to those days by key and date, and set out only the newest reports by measure.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 321 s, shuffle 9.20 -> 1.65 GB, spill 1.37 -> 0.00 GB, read 0.58 -> 1.16 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 1074 -> 339 MB; at 6 GB of input CPU 4730 -> 1022 s, shuffle 48.90 -> 9.36 GB, spill 9.89 -> 0.00 GB, read 3.48 -> 6.96 GB, longest task 74 -> 27 s, peak JVM execution memory of a task 1913 -> 286 MB; with hot keys, at 1 GB of input CPU 954 -> 338 s, shuffle 8.38 -> 1.56 GB, spill 1.19 -> 0.00 GB, read 0.58 -> 1.15 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 1074 -> 339 MB.

@@ -103,27 +103,24 @@ def running_count(df: DataFrame, keys: list[str], order: str, measure: str) -> D
 
 
 def newest_day_conflicts(df: DataFrame, keys: list[str], order: str, measures: list[str], measure_col: str = "Measure") -> DataFrame:
-    """Key and measure pairs whose newest non-null ordering value carries two or more reports."""
-    long = df.where(_key_present(keys) & F.col(order).isNotNull()).select(
+    """Key and measure pairs whose newest non-null ordering value carries two or more reports.
+
+    Each measure's newest ordering value per key comes first, from an
+    aggregation that holds one row per key.  The rows are then joined to those
+    values, so only newest reports are set out by measure and counted.  The
+    join is on key and ordering value, which spreads a hot key over its dates.
+    """
+    rows = df.where(_key_present(keys) & F.col(order).isNotNull()).select(*keys, order, *measures)
+    newest = rows.groupBy(*keys).agg(*[F.max(F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_o_{c}") for c in measures])
+    days = newest.withColumn(order, F.explode(F.array_distinct(F.array(*[F.col(f"_o_{c}") for c in measures]))))
+    reports = rows.join(days, [*keys, order]).select(
         *keys,
         order,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).alias("v")) for c in measures])).alias("_mv"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("m"), F.when(F.col(order) == F.col(f"_o_{c}"), F.col(c)).alias("v")) for c in measures])).alias("_mv"),
     ).where(F.col("_mv.v").isNotNull())
-    per_day = long.groupBy(*keys, F.col("_mv.m").alias(measure_col), order).agg(
+    return reports.groupBy(*keys, F.col("_mv.m").alias(measure_col), order).agg(
         F.count(F.lit(1)).alias("Reports"),
         F.count_distinct(F.col("_mv.v")).alias("DistinctValues"),
         F.min("_mv.v").alias("MinValue"),
         F.max("_mv.v").alias("MaxValue"),
-    )
-    newest = per_day.groupBy(*keys, measure_col).agg(
-        F.max(F.struct(F.col(order).alias("o"), "Reports", "DistinctValues", "MinValue", "MaxValue")).alias("b")
-    )
-    return newest.where(F.col("b.Reports") >= 2).select(
-        *keys,
-        measure_col,
-        F.col("b.o").alias(order),
-        F.col("b.Reports").alias("Reports"),
-        F.col("b.DistinctValues").alias("DistinctValues"),
-        F.col("b.MinValue").alias("MinValue"),
-        F.col("b.MaxValue").alias("MaxValue"),
-    )
+    ).where(F.col("Reports") >= 2)

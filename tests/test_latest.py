@@ -73,6 +73,29 @@ def test_conflicts_report_newest_day_only(spark):
     assert [(r.k, r.Reports, r.DistinctValues) for r in out] == [("b", 2, 1)]
 
 
+def test_conflicts_of_each_measure_on_its_own_newest_day(spark):
+    rows = [
+        ("a", 1, 3, 1.0, None), ("a", 1, 3, 2.0, None), ("a", 1, 3, 2.0, None), ("a", 1, 2, 9.0, 5.0), ("a", 1, 2, 9.0, 5.0), ("a", 1, 1, 9.0, 6.0),
+        ("b", 1, 2, 1.0, None), ("b", 1, 1, 3.0, 4.0), ("b", 1, 1, 3.0, None), ("c", 1, None, 1.0, 1.0), ("c", 1, None, 1.0, 1.0),
+        (None, 1, 2, 1.0, 1.0), (None, 1, 2, 1.0, 1.0), ("d", None, 2, 1.0, 1.0), ("d", None, 2, 1.0, 1.0), ("e", 1, 2, None, None), ("e", 1, 2, None, None),
+        ("f", 1, 1, float("nan"), 0.0), ("f", 1, 1, float("nan"), -0.0),
+    ]
+    df = spark.createDataFrame([(k, p, day(d), v, w) for k, p, d, v, w in rows], f"{SCHEMA}, w double")
+    out = newest_day_conflicts(df, ["k", "p"], "d", ["v", "w"])
+    assert out.columns == ["k", "p", "Measure", "d", "Reports", "DistinctValues", "MinValue", "MaxValue"]
+    found = {(r.k, r.Measure): (r.d, r.Reports, r.DistinctValues, r.MinValue, r.MaxValue) for r in out.where("k != 'f'").collect()}
+    assert found == {("a", "v"): (day(3), 3, 2, 1.0, 2.0), ("a", "w"): (day(2), 2, 1, 5.0, 5.0)}
+    assert sorted((r.Measure, r.Reports, r.DistinctValues) for r in out.where("k = 'f'").collect()) == [("v", 2, 1), ("w", 2, 1)]
+    assert newest_day_conflicts(df.limit(0), ["k", "p"], "d", ["v", "w"]).collect() == []
+
+
+def test_conflicts_set_out_by_measure_only_newest_reports(spark):
+    """Older reports leave in the join, before each row becomes one row per measure."""
+    out = newest_day_conflicts(frame(spark, [("a", 1, 1, 1.0), ("a", 1, 2, 2.0)]), ["k", "p"], "d", ["v"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("explode(array(struct(") < plan.find("Join Inner")
+
+
 def test_stream_merge_equals_batch(spark, scratch_dir):
     from strata.plans.market import MEASURES, compute_latest
     from strata.streaming.market import MARKET_SCHEMA, stream_latest_market_values
