rate_version_history: compare neighbouring versions without two joins

Symptom: The query shuffled several times what it read, mostly the text of ids and file paths.
Evidence: All columns were shuffled four times: to group the versions, to number them, to join each with the next one, and to join each with its rate's first one.
Fix: Both joins are now one window over stretches of 100,000 numbered versions. Only versions at the start of a stretch and the rates that they belong to are broadcast, at most one row per stretch. A rate with very many versions is still spread over several tasks.
Effect: at 1 GB of input CPU 678 -> 632 s, shuffle 1.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 41 -> 53 s, peak JVM execution memory of a task 151 -> 143 MB; at 6 GB of input CPU 2443 -> 2333 s, shuffle 6.83 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 106 -> 106 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 629 -> 667 s, shuffle 1.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 151 -> 143 MB.

@@ -76,6 +76,8 @@ SAMPLE_CATCH_UP_HOUR = 18
 SAMPLE_CATCH_UP_NOW = "2024-03-30T01:30:00Z"
 # Load time of the sample gold loads (00:05:07 gives the time key 507).
 SAMPLE_LOAD_NOW = "2025-01-02T00:05:07Z"
+# The rate versions that one window may hold: few enough for any task, and stretches stay few beside the rows.
+VERSION_STRETCH = 100_000
 
 BRONZE_SCHEMA = StructType(
     [
@@ -697,19 +699,26 @@ def all_rate_versions(spark: SparkSession, root: str, env: str = "") -> DataFram
 def rate_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every exchange rate, numbered, with the time during which it was valid.
 
-    Versions are numbered over all rates at once, so a rate with very many of
-    them is spread over several tasks.
+    Versions are numbered over all rates at once and compared within stretches
+    of that order, so a rate with very many of them is spread over several
+    tasks.  Only what crosses from one stretch to the next is looked up, in
+    tables with at most one row per stretch.
     """
     moment = [*RATE_KEY, "CreatedDate"]
     versions = all_rate_versions(spark, root).dropna(subset=moment).groupBy(*moment).agg(
         F.max(F.struct("Id", "ExchangeRate")).alias("best"), F.min("FilePath").alias("FirstFile")
     )
-    numbered = assign_dense_keys(versions, "place", 0, [F.col(c) for c in ("CurrencyCode", "IssueDate", "CreatedDate")])
-    following = numbered.select(*RATE_KEY, (F.col("place") - 1).alias("place"), F.col("CreatedDate").alias("ValidTo"))
-    first = numbered.groupBy(*RATE_KEY).agg(F.min("place").alias("first"))
-    return numbered.join(following, [*RATE_KEY, "place"], "left").join(first, [*RATE_KEY]).select(
-        "CurrencyCode", "IssueDate", (F.col("place") - F.col("first") + 1).cast("int").alias("Version"),
-        F.col("CreatedDate").alias("ValidFrom"), "ValidTo", "best.Id", "best.ExchangeRate", "FirstFile",
+    places = assign_dense_keys(versions, "place", 0, [F.col(c) for c in ("CurrencyCode", "IssueDate", "CreatedDate")])
+    numbered = places.withColumn("stretch", F.floor(F.col("place") / VERSION_STRETCH))
+    starts = numbered.where(F.col("place") % VERSION_STRETCH == 0)
+    onward = starts.select(*RATE_KEY, (F.col("stretch") - 1).alias("stretch"), F.col("CreatedDate").alias("onward"))
+    crossing = F.broadcast(starts.select(*RATE_KEY).distinct())
+    first = numbered.join(crossing, RATE_KEY, "left_semi").groupBy(*RATE_KEY).agg(F.min("place").alias("first"))
+    within = Window.partitionBy(*RATE_KEY, "stretch").orderBy("place")
+    compared = numbered.withColumns({"following": F.lead("CreatedDate").over(within), "nth": F.row_number().over(within)})
+    return compared.join(F.broadcast(onward), [*RATE_KEY, "stretch"], "left").join(F.broadcast(first), RATE_KEY, "left").select(
+        "CurrencyCode", "IssueDate", F.coalesce(F.col("place") - F.col("first") + 1, "nth").cast("int").alias("Version"),
+        F.col("CreatedDate").alias("ValidFrom"), F.coalesce("following", "onward").alias("ValidTo"), "best.Id", "best.ExchangeRate", "FirstFile",
     )
 
 

@@ -1,5 +1,6 @@
 """Rate histories and gold rebuilds agree with plain-Python models over the same source rows."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -22,7 +23,9 @@ def versions(spark):
     return rates.all_rate_versions(spark, data_dir("sf0.01")).collect()
 
 
-def test_history_numbers_every_version(spark, versions):
+@pytest.mark.parametrize("stretch", [rates.VERSION_STRETCH, 3])
+def test_history_numbers_every_version(spark, versions, monkeypatch, stretch):
+    monkeypatch.setattr(rates, "VERSION_STRETCH", stretch)
     groups = defaultdict(list)
     for r in versions:
         if None not in (r.CurrencyCode, r.IssueDate, r.CreatedDate):
@@ -41,6 +44,31 @@ def test_history_numbers_every_version(spark, versions):
     assert normalize_rows(got.collect()) == normalize_rows(expected)
 
 
+def test_history_of_one_rate_crosses_stretches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rates, "VERSION_STRETCH", 4)
+    at = lambda minute: None if minute is None else dt.datetime(2024, 1, 1, 0, minute)
+    # Made-up rates: EUR has ten versions, one of them twice; the last three rows lack a part of their key.
+    rows = [("CHF", 1, 5), *(("EUR", 1, m) for m in range(10)), ("EUR", 1, 3), ("EUR", 2, 0), ("USD", 1, 7), ("USD", 1, 8), (None, 1, 1), ("USD", None, 1), ("USD", 1, None)]
+    table = spark.createDataFrame([(at(i), 20240101, at(c), code, f"{c}") for code, i, c in rows], "IssueDate timestamp, IssueDateKey int, CreatedDate timestamp, CurrencyCode string, Id string")
+    table.selectExpr("*", "cast(1 as decimal(18,6)) as ExchangeRate").write.parquet(f"{scratch_dir}/rate_snapshot.parquet")
+    spark.createDataFrame([], "FilePath string, Body binary").write.parquet(f"{scratch_dir}/rate_events.parquet")
+    history = rates.rate_version_history(spark, scratch_dir)
+    found = sorted((r.CurrencyCode, r.IssueDate.minute, r.Version, r.ValidFrom.minute, r.ValidTo and r.ValidTo.minute, r.Id) for r in history.collect())
+    expected = [("CHF", 1, 1, 5, None, "5"), *(("EUR", 1, m + 1, m, m + 1 if m < 9 else None, f"{m}") for m in range(10)), ("EUR", 2, 1, 0, None, "0"), ("USD", 1, 1, 7, 8, "7"), ("USD", 1, 2, 8, None, "8")]
+    assert found == expected
+
+
+def test_history_compares_versions_without_joining_all_of_them(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        plan = rates.rate_version_history(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "Window" in plan and "SortMergeJoin" not in plan
+
+
 def test_rebuild_replaces_gold_with_the_newest_versions(spark, scratch_dir, versions):
     groups = {}
     for r in versions:
