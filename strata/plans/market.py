month_end_market_values: repeat rows for quiet months last

Symptom: The query shuffled many times what it read.
Evidence: Market rows were shuffled by day and again by month. Then every key was filled up to one row per month, and those rows were shuffled for a join and once more to carry values on.
Fix: Rows are shuffled once by key and month, sorted, and reduced to one per key and month there. Those go to their key, where values are carried on, and each row is repeated for the months without a new one only then. Just the list of months is broadcast.
Effect: at 1 GB of input CPU 675 -> 539 s, shuffle 4.20 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.96 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1794 -> 1336 s, shuffle 18.58 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.48 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 636 -> 511 s, shuffle 3.63 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.94 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 386 -> 235 MB.

@@ -258,23 +258,26 @@ def month_end_market_values(spark: SparkSession, root: str, lake_root: str | Non
     """The latest known values of every instrument and provider as they stood at each month's end, also stored.
 
     A measure reported twice on its newest day is blank, until a later day has one
-    report.  Rows are reduced to one per key and month first; what is carried
-    from month to month then grows with the calendar only.
+    report.  Rows are dealt out and sorted by key and month, and reduced to one per
+    key and month where they lie.  Values are carried on between those rows; only
+    then is each row repeated for the months without a new one.
     """
-    market = market_data(spark, root).dropna(subset=[*KEYS, ORDER])
-    daily = market.groupBy(*KEYS, ORDER).agg(*(F.count(c).alias(f"_n_{c}") for c in MEASURES), *(F.max(c).alias(f"_v_{c}") for c in MEASURES))
+    market = market_data(spark, root).dropna(subset=[*KEYS, ORDER]).select(*KEYS, ORDER, F.last_day(ORDER).alias("MonthEnd"), *MEASURES)
+    same_day = Window.partitionBy(*KEYS, "MonthEnd", ORDER)
+    reports = market.repartition(*KEYS, "MonthEnd").select("*", *(F.count(c).over(same_day).alias(f"_n_{c}") for c in MEASURES))
 
     def newest(measure: str) -> Column:
         """The measure's last day of the month: its value and date, both null after a conflict."""
-        reports, once = F.col(f"_n_{measure}"), F.col(f"_n_{measure}") == 1
-        found = F.struct(F.when(once, F.col(f"_v_{measure}")).alias("value"), F.when(once, F.col(ORDER)).alias("date"))
-        return F.max_by(found, F.when(reports > 0, F.col(ORDER))).alias(measure)
-
-    monthly = daily.groupBy(*KEYS, F.last_day(ORDER).alias("MonthEnd")).agg(*map(newest, MEASURES))
-    ends = monthly.select("MonthEnd").distinct()
-    first = monthly.groupBy(*KEYS).agg(F.min("MonthEnd").alias("first"))
-    every = first.join(F.broadcast(ends), F.col("MonthEnd") >= F.col("first")).drop("first")  # one row per month of the calendar
-    so_far = Window.partitionBy(*KEYS).orderBy("MonthEnd")
-    carried = every.join(monthly, [*KEYS, "MonthEnd"], "left").select("MonthEnd", *KEYS, *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in MEASURES))
+        once = F.col(f"_n_{measure}") == 1
+        found = F.struct(F.when(once, F.col(measure)).alias("value"), F.when(once, F.col(ORDER)).alias("date"))
+        return F.max_by(found, F.when(F.col(measure).isNotNull(), F.col(ORDER))).alias(measure)
+
+    monthly = reports.groupBy(*KEYS, "MonthEnd").agg(*map(newest, MEASURES))
+    ends = market.select("MonthEnd").distinct()  # one row per month of the calendar
+    calendar = F.broadcast(ends.select("MonthEnd", F.row_number().over(Window.orderBy("MonthEnd")).alias("month"), F.count("*").over(Window.partitionBy()).cast("int").alias("months")))
+    so_far = Window.partitionBy(*KEYS).orderBy("month")
+    until = F.coalesce(F.lead("month").over(so_far) - 1, "months").alias("until")
+    carried = monthly.join(calendar, "MonthEnd").select(*KEYS, "month", until, *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in MEASURES))
+    every = carried.withColumn("month", F.explode(F.sequence("month", "until"))).join(calendar, "month")
     values = [column for c in MEASURES for column in (F.col(c)["value"].alias(c), F.col(c)["date"].alias(f"{c}LastUpdate"))]
-    return spark.read.parquet(Lake(spark, lake_root).publish(carried.select("MonthEnd", *KEYS, *values), MONTH_END_TABLE))
+    return spark.read.parquet(Lake(spark, lake_root).publish(every.select("MonthEnd", *KEYS, *values), MONTH_END_TABLE))

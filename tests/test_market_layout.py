@@ -1,12 +1,15 @@
 """Market data clustered for two filters, live keys from stored day summaries, and month-end snapshots."""
 
+import calendar
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from rowcompare import data_dir, normalize_rows
 
 from strata.plans import market
+from strata.sources.lake import Lake
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -55,3 +58,37 @@ def test_month_end_values_show_what_was_known(spark, scratch_dir):
         ("2024-02-29", "b", 4.0, "2024-02-29"), ("2024-03-31", "b", 4.0, "2024-02-29"), ("2024-05-31", "b", 4.0, "2024-02-29"),
     ]
     assert normalize_rows(found.collect()) == normalize_rows(expected)
+
+
+def test_month_end_values_equal_a_plain_search(spark, scratch_dir, monkeypatch):
+    """Odd rows too: missing keys and dates, repeated rows, months without rows, and a far-off date."""
+    pick = random.Random(5)
+    days = [dt.date(2023, m, d) for m in (1, 2, 3, 7, 12) for d in (1, 15, 28)] + [dt.date(2031, 2, 28), None]
+    rows = [(pick.choice(["a", "b", "", None]), pick.choice([1, 2, None]), pick.choice(days), *(pick.choice([None, None, 1.0, 2.0]) for _ in market.MEASURES)) for _ in range(120)]
+    rows += rows[:10]
+    schema = ", ".join(["InstrumentId string, ProviderKey long, MarketDate date", *(f"{c} double" for c in market.MEASURES)])
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/market_data.parquet")
+    stored, publish = [], Lake.publish
+    monkeypatch.setattr(Lake, "publish", lambda lake, frame, *others, **named: stored.append(frame) or publish(lake, frame, *others, **named))
+    found = market.month_end_market_values(spark, scratch_dir, f"{scratch_dir}/lake")
+
+    kept = [r for r in rows if None not in r[:3]]
+    end = lambda day: day.replace(day=calendar.monthrange(day.year, day.month)[1])
+    expected = []
+    for month in {end(r[2]) for r in kept}:
+        for key in {r[:2] for r in kept if r[2] <= month}:
+            values = []
+            for i in range(3, 3 + len(market.MEASURES)):
+                reports = [(r[2], r[i]) for r in kept if r[:2] == key and r[2] <= month and r[i] is not None]
+                newest = [(value, day) for day, value in reports if day == max(reports)[0]]
+                values += newest[0] if len(newest) == 1 else (None, None)
+            expected.append((month, *key, *values))
+    assert normalize_rows(found.collect()) == normalize_rows(expected)
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(InstrumentId") == 2  # by key and month, then by key
+
+
+def test_month_end_values_of_an_empty_table(spark, scratch_dir):
+    schema = ", ".join(["InstrumentId string, ProviderKey long, MarketDate date", *(f"{c} double" for c in market.MEASURES)])
+    spark.createDataFrame([(None, 1, dt.date(2024, 1, 1), *[1.0] * len(market.MEASURES))], schema).write.parquet(f"{scratch_dir}/market_data.parquet")
+    assert market.month_end_market_values(spark, scratch_dir, f"{scratch_dir}/lake").count() == 0
